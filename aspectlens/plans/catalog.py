@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aspectlens.plans import relational
+from aspectlens.plans import geo, quality, relational
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "select_cohort": relational.select_cohort,
@@ -27,4 +27,38 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "align_aspects": relational.align_aspects,
     "align_keyless_aspects": relational.align_keyless_aspects,
     "review_detail_table": relational.review_detail_table,
+    "review_count_audit": quality.review_count_audit,
+    "business_star_audit": quality.business_star_audit,
+    "orphan_reviews": quality.orphan_reviews,
+    "repeated_review_rows": quality.repeated_review_rows,
+    "reviewer_activity": quality.reviewer_activity,
+    "category_counts": quality.category_counts,
+    "city_name_variants": quality.city_name_variants,
+    "specific_categories": quality.specific_categories,
+    "clean_review_text": quality.clean_review_text,
+    "review_text_length": quality.review_text_length,
+    "ingest_business": quality.ingest_business,
+    "ingest_reviews": quality.ingest_reviews,
+    "import_aspect_labels": quality.import_aspect_labels,
+    "label_conflicts": quality.label_conflicts,
+    "label_class_balance": quality.label_class_balance,
+    "stratified_label_split": quality.stratified_label_split,
+    "confusion_matrix": quality.confusion_matrix,
+    "confusion_rates": quality.confusion_rates,
+    "validation_metrics": quality.validation_metrics,
+    "rating_argmax_check": quality.rating_argmax_check,
+    "aspect_rating_model_drift": quality.aspect_rating_model_drift,
+    "aspect_sentiment_by_month": quality.aspect_sentiment_by_month,
+    "monthly_sentiment_trend": quality.monthly_sentiment_trend,
+    "stars_vs_sentiment": quality.stars_vs_sentiment,
+    "top_businesses_by_aspect": quality.top_businesses_by_aspect,
+    "apply_review_edits": quality.apply_review_edits,
+    "refresh_scorecard_after_edits": quality.refresh_scorecard_after_edits,
+    "business_lookup": quality.business_lookup,
+    "nearby_business_counts": geo.nearby_business_counts,
+    "nearest_cohort_neighbours": geo.nearest_cohort_neighbours,
+    "similar_business_counts": geo.similar_business_counts,
+    "competitor_report": geo.competitor_report,
+    "competitor_geojson": geo.competitor_geojson,
+    "business_geo_clusters": geo.business_geo_clusters,
 }

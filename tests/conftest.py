@@ -53,7 +53,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6) + 0.0
+        return value + 0.0
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tolist"):
@@ -62,7 +62,11 @@ def _norm(value):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v).__name__), str(v)) for v in row)
+    def part(v):
+        if isinstance(v, float):
+            return (False, "float", f"{v:.5e}")
+        return (v is None, type(v).__name__, str(v))
+    return tuple(part(v) for v in row)
 
 
 def rows_of_spark(df):
@@ -77,7 +81,7 @@ def rows_of_sql(folder: str, sql: str):
         con.close()
 
 
-def assert_same_rows(actual, expected, tol=1e-6):
+def assert_same_rows(actual, expected, tol=1e-9):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for a, e in zip(actual, expected):
         assert len(a) == len(e)
