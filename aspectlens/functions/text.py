@@ -26,8 +26,8 @@ def ascii_words(text: Column) -> Column:
 
     NULL or letter-free text gives an empty array.
     """
-    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0),
-                      F.array().cast("array<string>"))
+    runs = F.regexp_extract_all(text, F.lit("[A-Za-z]+"), 0)
+    return F.coalesce(F.transform(runs, F.lower), F.array().cast("array<string>"))
 
 
 def letter_words(text: Column) -> Column:
@@ -39,8 +39,8 @@ def letter_words(text: Column) -> Column:
 def lexicon_words(text: Column) -> Column:
     """Lower-cased runs of letters and apostrophes; a curly apostrophe reads as '."""
     straight = F.translate(text, "’", "'")
-    return F.coalesce(F.regexp_extract_all(F.lower(straight), F.lit("[\\p{L}']+"), 0),
-                      F.array().cast("array<string>"))
+    runs = F.regexp_extract_all(straight, F.lit("[\\p{L}']+"), 0)
+    return F.coalesce(F.transform(runs, F.lower), F.array().cast("array<string>"))
 
 
 def remove_words(tokens: Column, words: Iterable[str]) -> Column:

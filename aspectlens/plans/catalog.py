@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aspectlens.plans import geo, quality, relational
+from aspectlens.plans import geo, quality, relational, text
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "select_cohort": relational.select_cohort,
@@ -61,4 +61,15 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "competitor_report": geo.competitor_report,
     "competitor_geojson": geo.competitor_geojson,
     "business_geo_clusters": geo.business_geo_clusters,
+    "normalize_review_tokens": text.normalize_review_tokens,
+    "detect_review_language": text.detect_review_language,
+    "english_reviews": text.english_reviews,
+    "neutral_fallback_audit": text.neutral_fallback_audit,
+    "lexicon_polarity": text.lexicon_polarity,
+    "review_polarity_scores": text.review_polarity_scores,
+    "build_vocabulary": text.build_vocabulary,
+    "idf_weights": text.idf_weights,
+    "top_terms_per_business": text.top_terms_per_business,
+    "naive_bayes_word_weights": text.naive_bayes_word_weights,
+    "approx_review_length_quantiles": text.approx_review_length_quantiles,
 }
