@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aspectlens.plans import geo, quality, relational, text
+from aspectlens.plans import geo, jobs, models, quality, relational, text
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "select_cohort": relational.select_cohort,
@@ -72,4 +72,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_terms_per_business": text.top_terms_per_business,
     "naive_bayes_word_weights": text.naive_bayes_word_weights,
     "approx_review_length_quantiles": text.approx_review_length_quantiles,
+    "train_aspect_models": models.train_aspect_models,
+    "predict_aspect_ratings": models.predict_aspect_ratings,
+    "tune_aspect_classifier": models.tune_aspect_classifier,
+    "word_embeddings": models.word_embeddings,
+    "review_topics": models.review_topics,
+    "raw_review_scorecard": jobs.raw_review_scorecard,
+    "corpus_file_roundtrip": jobs.corpus_file_roundtrip,
 }

@@ -22,7 +22,10 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "lineSep": "\n",
 }
+# An unquoted empty field is NULL and a quoted one ("") is the empty string: the
+# reader's null marker is a value no text contains, so the two never merge.
 CSV_READ_OPTIONS = {
+    "nullValue": "\u0000\u0001null",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
