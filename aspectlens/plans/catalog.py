@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aspectlens.plans import geo, jobs, models, quality, relational, text
+from aspectlens.plans import geo, jobs, models, network, quality, relational, text
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "select_cohort": relational.select_cohort,
@@ -79,4 +79,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "review_topics": models.review_topics,
     "raw_review_scorecard": jobs.raw_review_scorecard,
     "corpus_file_roundtrip": jobs.corpus_file_roundtrip,
+    "shared_reviewer_pairs": network.shared_reviewer_pairs,
+    "reviewer_business_components": network.reviewer_business_components,
+    "near_duplicate_reviews": network.near_duplicate_reviews,
+    "approx_distinct_reviewers": network.approx_distinct_reviewers,
 }
