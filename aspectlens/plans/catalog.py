@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aspectlens.plans import geo, jobs, models, network, quality, relational, text
+from aspectlens.plans import geo, jobs, models, network, quality, relational, streams, text
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "select_cohort": relational.select_cohort,
@@ -83,4 +83,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reviewer_business_components": network.reviewer_business_components,
     "near_duplicate_reviews": network.near_duplicate_reviews,
     "approx_distinct_reviewers": network.approx_distinct_reviewers,
+    "incremental_review_ingest": streams.incremental_review_ingest,
+    "stream_daily_review_counts": streams.stream_daily_review_counts,
+    "stream_business_scorecard": streams.stream_business_scorecard,
 }
