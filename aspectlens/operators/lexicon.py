@@ -31,23 +31,41 @@ def _literal_map(words: dict[str, float | None]) -> Column:
     return F.create_map(*items) if items else F.create_map().cast("map<string,double>")
 
 
+def _previous(tokens: Column, back: int) -> Column:
+    """The token ``back`` places earlier at each position (NULL before the start)."""
+    pad = F.array_repeat(F.lit(None).cast("string"), back)
+    return F.slice(F.concat(pad, tokens), 1, F.size(tokens))
+
+
 def token_valences(tokens: Column, valence: dict, boosters: dict, negators: list[str],
                    negation_scalar: float = NEGATION_SCALAR) -> Column:
-    """Per token: its adjusted valence, or NULL for a neutral (non-valence) token."""
+    """Per token: its adjusted valence, or NULL for a neutral (non-valence) token.
+
+    The one to three preceding tokens are zipped in as shifted copies of the
+    array, so the lambdas read only their arguments and each token costs a
+    constant amount of work however long the review is.
+    """
     vmap, bmap = _literal_map(valence), _literal_map(boosters)
     negs = sorted(negators)
+    ctx = F.zip_with(tokens, _previous(tokens, 1),
+                     lambda t, p: F.struct(t.alias("t"), p.alias("p1")))
+    def append(back: int):
+        fields = ["t"] + [f"p{k}" for k in range(1, back)]
+        return lambda c, p: F.struct(*[c[f].alias(f) for f in fields], p.alias(f"p{back}"))
+
+    for back in range(2, NEGATION_WINDOW + 1):
+        ctx = F.zip_with(ctx, _previous(tokens, back), append(back))
 
-    def score(t, i):
-        base = vmap[t]
-        prev = F.get(tokens, i - 1)
-        boost = F.coalesce(bmap[prev], F.lit(0.0))
+    def score(c):
+        base = vmap[c["t"]]
+        boost = F.coalesce(bmap[c["p1"]], F.lit(0.0))
         boosted = base + F.signum(base) * boost
         negated = F.lit(False)
         for back in range(1, NEGATION_WINDOW + 1):
-            negated = negated | F.coalesce(F.get(tokens, i - back).isin(negs), F.lit(False))
+            negated = negated | F.coalesce(c[f"p{back}"].isin(negs), F.lit(False))
         return F.when(negated, boosted * F.lit(negation_scalar)).otherwise(boosted)
 
-    return F.transform(tokens, score)
+    return F.transform(ctx, score)
 
 
 def polarity_scores(df: DataFrame, word_list: DataFrame, text_col: str = "text",
