@@ -164,54 +164,77 @@ def nearest_neighbours(businesses: DataFrame, k: int = 5, cell: float = 0.01,
     """The ``k`` closest other businesses of each business (Euclidean degrees,
     ties by neighbour_id): (business_id, rank, neighbour_id, distance).
 
+    The search runs per distinct location ("spot"), not per business, so a
+    crowd of businesses at one address costs one search. Every business at a
+    spot is equally far from any point, and ties go to the smaller id, so only
+    the ``k + 1`` smallest ids of a spot can ever be anyone's neighbours: the
+    candidates are thinned to those (a per-task top-k before the shuffle).
+    Each spot then keeps its ``k + 1`` nearest candidates, and each business
+    takes the first ``k`` of its spot's list other than itself.
+
     Each round searches the 3 x 3 block of grid cells around every unresolved
-    point. A point outside that block is more than one cell width away, so a
-    point whose k-th distance found is below the cell width is final, as is a
-    point that saw every other point. The rest repeat on a grid ``growth``
-    times coarser, which ends once a cell spans all points. Only the top k per
-    point survive each round (a per-task limit before the shuffle), and
-    finished rounds are checkpointed so the loop's lineage stays short.
+    spot. A candidate outside that block is more than one cell width away, so a
+    spot whose (k+1)-th distance found is below the cell width is final, as is
+    a spot that saw every candidate. The rest repeat on a grid ``growth`` times
+    coarser, which ends once a cell spans all points. Finished rounds are
+    checkpointed so the loop's lineage stays short.
     """
+    keep = k + 1
     pts = businesses.select("business_id", "latitude", "longitude")
-    n_points = pts.count()
-    want = min(k, max(n_points - 1, 0))
-    results = pts.sparkSession.createDataFrame(
+    by_id = Window.partitionBy("latitude", "longitude").orderBy("business_id")
+    cands = (pts.withColumn("_r", F.row_number().over(by_id)).where(F.col("_r") <= keep)
+             .drop("_r").checkpoint(eager=True))
+    n_cands = cands.count()
+    empty = pts.sparkSession.createDataFrame(
         [], "business_id string, rank int, neighbour_id string, distance double")
-    if want == 0:
-        return results
-    pending = pts
+    if n_cands <= 1:
+        return empty
+    spots = pts.select("latitude", "longitude").distinct()
+    spot_results = pts.sparkSession.createDataFrame(
+        [], "s_lat double, s_lon double, rank int, neighbour_id string, distance double")
+    pending = spots
     size = cell
     for _ in range(max_rounds):
         cx, cy = _cells(F.col("latitude"), F.col("longitude"), size)
-        here = (pending.select(F.col("business_id").alias("a_id"), F.col("latitude").alias("a_lat"),
-                               F.col("longitude").alias("a_lon"), cx.alias("_x"), cy.alias("_y"),
+        here = (pending.select(F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"),
+                               cx.alias("_x"), cy.alias("_y"),
                                F.explode(_neighbour_offsets()).alias("_o"))
-                .select("a_id", "a_lat", "a_lon", (F.col("_x") + F.col("_o.dx")).alias("cx"),
+                .select("s_lat", "s_lon", (F.col("_x") + F.col("_o.dx")).alias("cx"),
                         (F.col("_y") + F.col("_o.dy")).alias("cy")))
-        there = pts.select(F.col("business_id").alias("neighbour_id"), "latitude", "longitude",
-                           cx.alias("cx"), cy.alias("cy"))
-        pairs = (here.join(there, ["cx", "cy"]).where(F.col("neighbour_id") != F.col("a_id"))
-                 .withColumn("distance", F.sqrt((F.col("latitude") - F.col("a_lat")) ** 2
-                                                + (F.col("longitude") - F.col("a_lon")) ** 2)))
-        w = Window.partitionBy("a_id").orderBy("distance", "neighbour_id")
-        found = F.count(F.lit(1)).over(Window.partitionBy("a_id"))
+        there = cands.select(F.col("business_id").alias("neighbour_id"), "latitude", "longitude",
+                             cx.alias("cx"), cy.alias("cy"))
+        pairs = (here.join(there, ["cx", "cy"])
+                 .withColumn("distance", F.sqrt((F.col("latitude") - F.col("s_lat")) ** 2
+                                                + (F.col("longitude") - F.col("s_lon")) ** 2)))
+        spot_key = ["s_lat", "s_lon"]
+        w = Window.partitionBy(*spot_key).orderBy("distance", "neighbour_id")
+        found = F.count(F.lit(1)).over(Window.partitionBy(*spot_key))
         top = (pairs.withColumn("rank", F.row_number().over(w))
                .withColumn("found", found)
-               .where(F.col("rank") <= k)
-               .select(F.col("a_id").alias("business_id"), F.col("rank").cast("int"),
-                       "neighbour_id", "distance", "found")).checkpoint(eager=True)
-        status = top.groupBy("business_id").agg(F.max("found").alias("found"),
-                                                F.max("distance").alias("kth"))
+               .where(F.col("rank") <= keep)
+               .select(*spot_key, F.col("rank").cast("int"), "neighbour_id", "distance", "found")
+               ).checkpoint(eager=True)
+        status = top.groupBy(*spot_key).agg(F.max("found").alias("found"),
+                                            F.max("distance").alias("kth"))
         done = status.where(
-            (F.col("found") >= n_points - 1)
-            | ((F.col("found") >= want) & (F.col("kth") < F.lit(size / CELL_SLACK)))
-        ).select("business_id")
-        results = results.unionByName(top.join(done, "business_id", "left_semi").drop("found"))
-        pending = pending.join(done, "business_id", "left_anti").checkpoint(eager=True)
+            (F.col("found") >= n_cands)
+            | ((F.col("found") >= keep) & (F.col("kth") < F.lit(size / CELL_SLACK)))
+        ).select(*spot_key)
+        spot_results = spot_results.unionByName(top.join(done, spot_key, "left_semi").drop("found"))
+        pending = (pending.join(done.select(F.col("s_lat").alias("latitude"),
+                                            F.col("s_lon").alias("longitude")),
+                                ["latitude", "longitude"], "left_anti")
+                   .checkpoint(eager=True))
         if pending.isEmpty():
             break
         size *= growth
-    return results
+    mine = Window.partitionBy("business_id").orderBy("rank")
+    members = pts.select("business_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
+    return (members.join(spot_results, ["s_lat", "s_lon"])
+            .where(F.col("neighbour_id") != F.col("business_id"))
+            .withColumn("rank", F.row_number().over(mine).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("business_id", "rank", "neighbour_id", "distance"))
 
 
 def lookup_by_name(scorecard: DataFrame, name: str) -> DataFrame:

@@ -84,3 +84,24 @@ def test_components_equal_union_find(spark):
     expected = sorted((b, label[b], size[label[b]]) for b in label)
     got = graph.connected_components(_edges(spark))
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def test_nearest_neighbours_with_crowds_equal_brute_force(spark):
+    import math
+
+    from aspectlens.operators.geo import nearest_neighbours
+    # Made-up locations: a crowd of six at one address, a pair sharing another,
+    # equal distances in several directions and a far-away outlier.
+    pts = ([(f"c{i}", 43.65, -79.38) for i in range(6)]
+           + [("p1", 43.66, -79.38), ("p2", 43.66, -79.38), ("e1", 43.65, -79.37),
+              ("e2", 43.65, -79.39), ("e3", 43.64, -79.38), ("far", 45.0, -75.0)])
+    df = spark.createDataFrame(pts, "business_id string, latitude double, longitude double")
+    for k in (1, 3, 5, 8):
+        expected = []
+        for b, la, lo in pts:
+            others = sorted((math.sqrt((la2 - la) ** 2 + (lo2 - lo) ** 2), b2)
+                            for b2, la2, lo2 in pts if b2 != b)
+            expected += [(b, r + 1, n, d) for r, (d, n) in enumerate(others[:k])]
+        got = sorted(tuple(r) for r in nearest_neighbours(df, k=k).collect())
+        assert [g[:3] for g in got] == [e[:3] for e in sorted(expected)]
+        assert all(abs(g[3] - e[3]) < 1e-12 for g, e in zip(got, sorted(expected)))
