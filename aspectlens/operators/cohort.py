@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aspectlens.functions.text import clean_text
+from aspectlens.sources.tables import distinct_reviews
 
 DEFAULT_CITY = "Toronto"
 DEFAULT_CATEGORY = "Restaurants"
@@ -31,15 +32,30 @@ def select_cohort(business: DataFrame, city: str = DEFAULT_CITY,
     return business.where(in_category & F.col("city").contains(city))
 
 
+def cohort_rows(rows: DataFrame, cohort: DataFrame, key: str = "business_id") -> DataFrame:
+    """Rows whose ``key`` names a cohort business.
+
+    The cohort side of the semi-join is only business ids; adaptive execution
+    broadcasts it when its measured size allows and falls back to a shuffled
+    join otherwise. Narrowing a large table this way before any
+    de-duplication means only cohort rows are ever shuffled.
+    """
+    return rows.join(cohort.select(F.col("business_id").alias(key)), key, "left_semi")
+
+
+def cohort_reviews(cohort: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Distinct reviews of cohort businesses (raw rows in, copies collapsed after
+    the narrowing; equal review ids are exact copies, so the order is free)."""
+    return distinct_reviews(cohort_rows(reviews, cohort))
+
+
 def review_corpus(cohort: DataFrame, reviews: DataFrame) -> DataFrame:
     """Cleaned reviews of cohort businesses: business_id, review_id, text.
 
-    ``reviews`` should already have repeated rows collapsed. The cohort side of
-    the semi-join is only business ids; adaptive execution broadcasts it when its
-    measured size allows and falls back to a shuffled join otherwise.
+    ``reviews`` may hold repeated rows; they are collapsed after the cohort
+    semi-join.
     """
-    ids = cohort.select("business_id")
-    return (reviews.join(ids, "business_id", "left_semi")
+    return (cohort_reviews(cohort, reviews)
             .select("business_id", "review_id", clean_text(F.col("text")).alias("text")))
 
 

@@ -21,12 +21,12 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "aspect_counts": relational.aspect_counts,
     "mean_polarity": relational.mean_polarity,
     "import_polarity_scores": relational.import_polarity_scores,
-    "business_scorecard": relational.business_scorecard,
+    "business_scorecard": jobs.published_business_scorecard,
     "aspect_totals": relational.aspect_totals,
     "corpus_counts": relational.corpus_counts,
     "align_aspects": relational.align_aspects,
     "align_keyless_aspects": relational.align_keyless_aspects,
-    "review_detail_table": relational.review_detail_table,
+    "review_detail_table": jobs.published_review_detail,
     "review_count_audit": quality.review_count_audit,
     "business_star_audit": quality.business_star_audit,
     "orphan_reviews": quality.orphan_reviews,
@@ -65,7 +65,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "detect_review_language": text.detect_review_language,
     "english_reviews": text.english_reviews,
     "neutral_fallback_audit": text.neutral_fallback_audit,
-    "lexicon_polarity": text.lexicon_polarity,
+    "lexicon_polarity": jobs.written_lexicon_polarity,
     "review_polarity_scores": text.review_polarity_scores,
     "build_vocabulary": text.build_vocabulary,
     "idf_weights": text.idf_weights,

@@ -53,7 +53,7 @@ def review_corpus_job(spark: SparkSession, business_path: str, review_path: str,
     business = read_input(spark, business_path, schemas.BUSINESS, fmt)
     review = read_input(spark, review_path, schemas.REVIEW, fmt)
     corpus = cohort_ops.review_corpus(cohort_ops.select_cohort(business, city, category),
-                                      distinct_reviews(review))
+                                      review)
     corpus.write.mode("overwrite").parquet(f"{out_dir}/corpus.parquet")
     stored = spark.read.parquet(f"{out_dir}/corpus.parquet")
     write_csv(stored, f"{out_dir}/corpus_csv", header=False, mode="overwrite")
@@ -66,8 +66,10 @@ def business_scorecard_job(spark: SparkSession, business: DataFrame, scores: Dat
                            polarity: DataFrame, out_dir: str, published: str) -> DataFrame:
     """Scorecard written as JSON Lines and published keyed by business_id
     (rows of businesses present are replaced; others are kept)."""
-    card = score_ops.business_scorecard(cohort_ops.select_cohort(business),
-                                        distinct_aspect_scores(scores), distinct_polarity(polarity))
+    cohort = cohort_ops.select_cohort(business)
+    card = score_ops.business_scorecard(
+        cohort, distinct_aspect_scores(cohort_ops.cohort_rows(scores, cohort)),
+        distinct_polarity(cohort_ops.cohort_rows(polarity, cohort, "id")))
     card.write.mode("overwrite").parquet(f"{out_dir}/scorecard.parquet")
     stored = spark.read.parquet(f"{out_dir}/scorecard.parquet")
     write_json(stored, f"{out_dir}/scorecard_json", mode="overwrite")
@@ -76,8 +78,10 @@ def business_scorecard_job(spark: SparkSession, business: DataFrame, scores: Dat
 
 def review_detail_job(spark: SparkSession, t: Tables, out_dir: str, published: str) -> DataFrame:
     """Detail table written as header-less CSV and published keyed by review_id."""
-    detail = score_ops.review_detail(cohort_ops.select_cohort(t.business), t.reviews,
-                                     score_ops.parse_aspect_scores(t.aspect_scores))
+    cohort = cohort_ops.select_cohort(t.business)
+    detail = score_ops.review_detail(
+        cohort, cohort_ops.cohort_reviews(cohort, t.review),
+        score_ops.parse_aspect_scores(distinct_aspect_scores(cohort_ops.cohort_rows(t.aspect_score, cohort))))
     detail.write.mode("overwrite").parquet(f"{out_dir}/detail.parquet")
     stored = spark.read.parquet(f"{out_dir}/detail.parquet")
     write_csv(stored, f"{out_dir}/detail_csv", header=False, mode="overwrite")
@@ -168,7 +172,7 @@ def raw_review_scorecard_job(spark: SparkSession, data_dir: str, out_dir: str) -
     from aspectlens.plans import models as model_plans
     t = Tables(spark, data_dir)
     cohort = cohort_ops.select_cohort(t.business)
-    corpus = cohort_ops.review_corpus(cohort, t.reviews)
+    corpus = cohort_ops.review_corpus(cohort, t.review)
     corpus.write.mode("overwrite").parquet(f"{out_dir}/corpus.parquet")
     corpus = spark.read.parquet(f"{out_dir}/corpus.parquet")
     model_plans.train_models(spark, data_dir, out_dir).collect()
@@ -180,6 +184,31 @@ def raw_review_scorecard_job(spark: SparkSession, data_dir: str, out_dir: str) -
     return publish_table(stored, f"{out_dir}/published_scorecard", ["business_id"], mode="sync")
 
 
+def published_business_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Toronto restaurant scorecard, written as JSON Lines and published as a
+    table keyed by business_id under a fresh output folder."""
+    t = Tables(spark, data_dir)
+    out = scratch_path(spark, "business_scorecard")
+    return business_scorecard_job(spark, t.business, t.aspect_score, t.polarity_score, out,
+                                  f"{out}/published")
+
+
+def published_review_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review detail table, written as header-less CSV and published as a
+    table keyed by review_id under a fresh output folder."""
+    out = scratch_path(spark, "review_detail_table")
+    return review_detail_job(spark, Tables(spark, data_dir), out, f"{out}/published")
+
+
+def written_lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon scores of every corpus review, written as JSON Lines and CSV."""
+    t = Tables(spark, data_dir)
+    corpus = cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.review)
+    stored = polarity_job(spark, corpus, t.word_list, scratch_path(spark, "lexicon_polarity"))
+    return stored.select("review_id", F.col("id").alias("business_id"), "negative", "neutral",
+                         "positive", "composite")
+
+
 def raw_review_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Toronto restaurant scorecard computed from raw reviews with trained
     models and the lexicon scorer."""
@@ -191,7 +220,7 @@ def corpus_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     the declared schema, and return the CSV copy; raises if either copy differs."""
     out = scratch_path(spark, "corpus_file_roundtrip")
     t = Tables(spark, data_dir)
-    corpus = cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.reviews)
+    corpus = cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.review)
     corpus.write.parquet(f"{out}/corpus.parquet")
     stored = spark.read.parquet(f"{out}/corpus.parquet")
     write_csv(stored, f"{out}/csv", header=True)

@@ -69,7 +69,7 @@ def corpus_for_scoring(t: Tables) -> DataFrame:
     """Corpus reviews with their cleaned text and the ``scored`` flag: English by
     stop words (detected on the review text) and not blank."""
     cohort = cohort_ops.select_cohort(t.business)
-    reviews = t.reviews.join(cohort.select("business_id"), "business_id", "left_semi")
+    reviews = cohort_ops.cohort_reviews(cohort, t.review)
     detected = language.with_language(reviews.select("review_id", "business_id", "text"), t.word_list)
     return detected.select("review_id", "business_id",
                            F.coalesce(clean_text(F.col("text")), F.lit("")).alias("text"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aspectlens.operators import cohort as cohort_ops
 from aspectlens.operators import scores as score_ops
-from aspectlens.sources.tables import Tables
+from aspectlens.sources.tables import Tables, distinct_aspect_scores, distinct_polarity
 
 
 def select_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def business_reviews(spark: SparkSession, data_dir: str, business_id: str | None
 def review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reviews of Toronto restaurants: business_id, review_id, text."""
     t = Tables(spark, data_dir)
-    return cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.reviews)
+    return cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.review)
 
 
 def review_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -88,11 +88,19 @@ def import_polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_ops.polarity_rows(t.polarity)
 
 
+def cohort_score_rows(t: Tables, cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classifier and lexicon rows of cohort businesses, repeated rows collapsed
+    after the narrowing so only cohort rows are shuffled."""
+    scores = distinct_aspect_scores(cohort_ops.cohort_rows(t.aspect_score, cohort))
+    polarity = distinct_polarity(cohort_ops.cohort_rows(t.polarity_score, cohort, "id"))
+    return scores, polarity
+
+
 def business_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per Toronto restaurant: aspect rating counts and mean lexicon sentiment."""
     t = Tables(spark, data_dir)
     cohort = cohort_ops.select_cohort(t.business)
-    return score_ops.business_scorecard(cohort, t.aspect_scores, t.polarity)
+    return score_ops.business_scorecard(cohort, *cohort_score_rows(t, cohort))
 
 
 def aspect_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +114,9 @@ def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = cohort_ops.select_cohort(t.business)
     parts = {
         "cohort_businesses": cohort,
-        "corpus_reviews": cohort_ops.review_corpus(cohort, t.reviews),
+        "corpus_reviews": cohort_ops.review_corpus(cohort, t.review),
         "reviewed_businesses": cohort_ops.reviewed_businesses(cohort, t.review),
-        "scorecard_businesses": score_ops.business_scorecard(cohort, t.aspect_scores, t.polarity),
+        "scorecard_businesses": score_ops.business_scorecard(cohort, *cohort_score_rows(t, cohort)),
     }
     counted = None
     for name, df in parts.items():
@@ -134,5 +142,6 @@ def review_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored cohort reviews with location, name, text and per-aspect results."""
     t = Tables(spark, data_dir)
     cohort = cohort_ops.select_cohort(t.business)
-    parsed = score_ops.parse_aspect_scores(t.aspect_scores)
-    return score_ops.review_detail(cohort, t.reviews, parsed)
+    scores, _ = cohort_score_rows(t, cohort)
+    return score_ops.review_detail(cohort, cohort_ops.cohort_reviews(cohort, t.review),
+                                   score_ops.parse_aspect_scores(scores))

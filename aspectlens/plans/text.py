@@ -16,7 +16,7 @@ from aspectlens.sources.tables import Tables
 def corpus_documents(t: Tables) -> DataFrame:
     """Corpus reviews with classifier tokens of their review text."""
     cohort = cohort_ops.select_cohort(t.business)
-    docs = t.reviews.join(cohort.select("business_id"), "business_id", "left_semi")
+    docs = cohort_ops.cohort_reviews(cohort, t.review)
     return words.with_tokens(docs.select("review_id", "business_id", "text"), t.word_list)
 
 
@@ -50,7 +50,7 @@ def neutral_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon sentiment of every corpus review."""
     t = Tables(spark, data_dir)
-    corpus = cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.reviews)
+    corpus = cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.review)
     return (lexicon.polarity_scores(corpus, t.word_list)
             .select("review_id", "business_id", "negative", "neutral", "positive", "composite"))
 
