@@ -62,6 +62,30 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     return df
 
 
+def read_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    """A scorecard written as JSON Lines, read with its fixed 20-column schema."""
+    from aspectlens.sources.schemas import SCORECARD
+    return read_json(spark, path, SCORECARD)
+
+
+def read_labels(spark: SparkSession, path: str) -> DataFrame:
+    """A labelled CSV set (with header): ``label`` and ``text`` picked by name.
+
+    Every column is read as text and ``label`` is converted with ``try_cast``,
+    so a stray value becomes NULL instead of failing the job.
+    """
+    df = spark.read.options(**CSV_READ_OPTIONS).option("header", "true").csv(path)
+    return df.select(F.col("label").try_cast("int").alias("label"), F.col("text"))
+
+
+def read_shards(spark: SparkSession, directory: str, schema: T.StructType,
+                pattern: str = "*.json") -> DataFrame:
+    """Every JSON Lines file in ``directory`` matching ``pattern`` in one scan,
+    with ``shard`` naming the file each row came from."""
+    df = spark.read.schema(schema).option("pathGlobFilter", pattern).json(directory)
+    return df.withColumn("shard", F.col("_metadata.file_name"))
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
     (df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", str(header).lower())
      .csv(path))

@@ -111,3 +111,26 @@ def test_ingest_jobs_quarantine_with_reasons(spark):
     assert bad.where(F.col("reason").isNull()).count() == 0
     bflags = jobs.ingest_business_job(spark, f"{raw}/business", f"{work}/business")
     assert bflags.where(~F.col("valid") & F.col("reason").isNull()).count() == 0
+
+
+def test_labelled_sets_scorecard_and_shards_read_back(spark):
+    from aspectlens.operators import labels as label_ops
+    from aspectlens.sources.files import read_labels, read_scorecard, read_shards
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    work = tempfile.mkdtemp(prefix="readers-")
+    dropped = jobs.import_labels_job(spark, t.aspect_label, work)
+    assert dropped.count() >= 0
+    cleaned = label_ops.clean_labels(t.aspect_label)
+    for aspect in ("food", "price", "service"):
+        got = read_labels(spark, f"{work}/labels/{aspect}")
+        want = cleaned.where(F.col("aspect") == aspect).select("label", "text")
+        assert _rows(got) == _rows(want)
+    card = score_ops.business_scorecard(cohort_ops.select_cohort(t.business), t.aspect_scores, t.polarity)
+    write_json(card, f"{work}/card")
+    assert _rows(read_scorecard(spark, f"{work}/card")) == _rows(card)
+    corpus = cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.review)
+    corpus.repartition(3, "review_id").write.json(f"{work}/shards")
+    back = read_shards(spark, f"{work}/shards", schemas.CORPUS, "part-*.json")
+    assert _rows(back.drop("shard")) == _rows(corpus)
+    assert back.select("shard").distinct().count() == 3
