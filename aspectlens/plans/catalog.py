@@ -60,6 +60,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "similar_business_counts": geo.similar_business_counts,
     "competitor_report": geo.competitor_report,
     "competitor_geojson": geo.competitor_geojson,
+    "competitor_sentiment_gap": geo.competitor_sentiment_gap,
     "business_geo_clusters": geo.business_geo_clusters,
     "normalize_review_tokens": text.normalize_review_tokens,
     "detect_review_language": text.detect_review_language,

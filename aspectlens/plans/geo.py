@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectlens.operators import cohort as cohort_ops
-from aspectlens.operators import geo
+from aspectlens.operators import competition, geo
 from aspectlens.plans.relational import business_scorecard
 from aspectlens.sources.tables import Tables
 
@@ -37,6 +37,13 @@ def competitor_report(spark: SparkSession, data_dir: str, degrees: float = 0.05)
     return geo.competitor_pairs(business_scorecard(spark, data_dir), degrees)
 
 
+def competitor_sentiment_gap(spark: SparkSession, data_dir: str, degrees: float = 0.05) -> DataFrame:
+    """Per scorecard business with competitors: its sentiment and positive
+    shares against its competitors' in the box, and the gaps."""
+    card = business_scorecard(spark, data_dir)
+    return competition.sentiment_gap(card, geo.competitor_pairs(card, degrees))
+
+
 def competitor_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scorecard business with competitors: a GeoJSON FeatureCollection."""
     return geo.competitor_geojson(competitor_report(spark, data_dir))
