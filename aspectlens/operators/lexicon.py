@@ -31,41 +31,41 @@ def _literal_map(words: dict[str, float | None]) -> Column:
     return F.create_map(*items) if items else F.create_map().cast("map<string,double>")
 
 
-def _previous(tokens: Column, back: int) -> Column:
-    """The token ``back`` places earlier at each position (NULL before the start)."""
-    pad = F.array_repeat(F.lit(None).cast("string"), back)
-    return F.slice(F.concat(pad, tokens), 1, F.size(tokens))
+def _previous(values: Column, back: int, fill: Column) -> Column:
+    """The value ``back`` places earlier at each position (``fill`` before the start)."""
+    return F.slice(F.concat(F.array_repeat(fill, back), values), 1, F.size(values))
+
+
+def _lookup(words: dict[str, float | None]):
+    """token -> weight, NULL for other tokens. A hashed membership test runs
+    first, so only listed words reach the (small) literal map."""
+    listed = sorted(w for w, v in words.items() if v is not None)
+    weights = _literal_map(words)
+    if not listed:
+        return lambda t: F.lit(None).cast("double")
+    return lambda t: F.when(t.isin(listed), weights[t])
 
 
 def token_valences(tokens: Column, valence: dict, boosters: dict, negators: list[str],
                    negation_scalar: float = NEGATION_SCALAR) -> Column:
     """Per token: its adjusted valence, or NULL for a neutral (non-valence) token.
 
-    The one to three preceding tokens are zipped in as shifted copies of the
-    array, so the lambdas read only their arguments and each token costs a
-    constant amount of work however long the review is.
+    Three per-token arrays (valence, booster weight, negator flag) are built
+    from the tokens; the context rules then read shifted copies of them, so
+    every lambda sees only scalar arguments and each token costs a constant
+    amount of work however long the review is.
     """
-    vmap, bmap = _literal_map(valence), _literal_map(boosters)
     negs = sorted(negators)
-    ctx = F.zip_with(tokens, _previous(tokens, 1),
-                     lambda t, p: F.struct(t.alias("t"), p.alias("p1")))
-    def append(back: int):
-        fields = ["t"] + [f"p{k}" for k in range(1, back)]
-        return lambda c, p: F.struct(*[c[f].alias(f) for f in fields], p.alias(f"p{back}"))
-
+    base = F.transform(tokens, _lookup(valence))
+    boost = F.transform(tokens, lambda t: F.coalesce(_lookup(boosters)(t), F.lit(0.0)))
+    is_neg = F.transform(tokens, lambda t: F.coalesce(t.isin(negs), F.lit(False)) if negs else F.lit(False))
+    boosted = F.zip_with(base, _previous(boost, 1, F.lit(0.0)),
+                         lambda v, b: v + F.signum(v) * b)
+    negated = _previous(is_neg, 1, F.lit(False))
     for back in range(2, NEGATION_WINDOW + 1):
-        ctx = F.zip_with(ctx, _previous(tokens, back), append(back))
-
-    def score(c):
-        base = vmap[c["t"]]
-        boost = F.coalesce(bmap[c["p1"]], F.lit(0.0))
-        boosted = base + F.signum(base) * boost
-        negated = F.lit(False)
-        for back in range(1, NEGATION_WINDOW + 1):
-            negated = negated | F.coalesce(c[f"p{back}"].isin(negs), F.lit(False))
-        return F.when(negated, boosted * F.lit(negation_scalar)).otherwise(boosted)
-
-    return F.transform(ctx, score)
+        negated = F.zip_with(negated, _previous(is_neg, back, F.lit(False)), lambda x, y: x | y)
+    return F.zip_with(boosted, negated,
+                      lambda v, n: F.when(n, v * F.lit(negation_scalar)).otherwise(v))
 
 
 def polarity_scores(df: DataFrame, word_list: DataFrame, text_col: str = "text",
