@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 def reviewer_edges(reviews: DataFrame, business: DataFrame) -> DataFrame:
     """Distinct (user_id, business_id) links of known businesses and known users.
 
+    ``reviews`` may hold repeated rows: a copy has the same link, so the
+    distinct below absorbs it and no separate de-duplication shuffle is needed.
+
     The distinct runs as a partial aggregate inside each scan task, so a user
     or business with many reviews contributes one row per task before the
     shuffle.
