@@ -40,10 +40,11 @@ def expected_scored(language_col: str = "language", text_col: str = "text"):
 def neutral_fallback_audit(parsed_scores: DataFrame, languages: DataFrame) -> DataFrame:
     """Predictions breaking the fallback rule: (shard, aspect, row_index, review_id, problem).
 
-    ``languages`` holds review_id, text and language of every known review;
-    predictions of unknown reviews are expected to be unscored.
+    ``languages`` holds review_id and ``expected`` (see ``expected_scored``) of
+    every known review; predictions of unknown reviews are expected to be
+    unscored.
     """
-    known = languages.select("review_id", expected_scored().alias("_expected"))
+    known = languages.select("review_id", F.col("expected").alias("_expected"))
     rows = (parsed_scores.where(F.col("review_id").isNotNull())
             .join(known, "review_id", "left")
             .withColumn("_expected", F.coalesce("_expected", F.lit(False))))

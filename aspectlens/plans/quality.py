@@ -9,7 +9,7 @@ from aspectlens.functions.text import clean_text, text_length
 from aspectlens.operators import audits, edits, evaluation, labels, trends
 from aspectlens.operators import cohort as cohort_ops
 from aspectlens.operators import scores as score_ops
-from aspectlens.sources.tables import Tables
+from aspectlens.sources.tables import Tables, distinct_reviews
 
 
 def review_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text length of each review in code points."""
     t = Tables(spark, data_dir)
-    return t.reviews.select("review_id", text_length(F.col("text")).cast("int").alias("n_chars"))
+    return distinct_reviews(
+        t.review.select("review_id", text_length(F.col("text")).cast("int").alias("n_chars")))
 
 
 def ingest_business(spark: SparkSession, data_dir: str) -> DataFrame:

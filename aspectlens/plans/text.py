@@ -10,7 +10,7 @@ from aspectlens.operators import cohort as cohort_ops
 from aspectlens.operators import language, lexicon, vocabulary, words
 from aspectlens.operators import labels as label_ops
 from aspectlens.operators import scores as score_ops
-from aspectlens.sources.tables import Tables
+from aspectlens.sources.tables import Tables, distinct_reviews
 
 
 def corpus_documents(t: Tables) -> DataFrame:
@@ -29,8 +29,18 @@ def normalize_review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_review_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each review from the stop words it contains."""
     t = Tables(spark, data_dir)
-    return (language.with_language(t.reviews, t.word_list)
-            .select("review_id", "language", "n_en", "n_fr", "n_es", "n_de"))
+    return review_languages(t)
+
+
+def review_languages(t: Tables) -> DataFrame:
+    """review_id, language and stop-word counts, one row per distinct review.
+
+    Detection runs on the raw rows and copies are collapsed afterwards (a copy
+    gives the same result), so the de-duplication shuffle carries a few small
+    columns instead of the review text.
+    """
+    return distinct_reviews(language.with_language(t.review, t.word_list)
+                            .select("review_id", "language", "n_en", "n_fr", "n_es", "n_de"))
 
 
 def english_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +53,9 @@ def english_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def neutral_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imported predictions that break the neutral fallback rule."""
     t = Tables(spark, data_dir)
-    langs = language.with_language(t.reviews, t.word_list).select("review_id", "text", "language")
-    return language.neutral_fallback_audit(score_ops.parse_aspect_scores(t.aspect_scores), langs)
+    expected = distinct_reviews(language.with_language(t.review, t.word_list)
+                                .select("review_id", language.expected_scored().alias("expected")))
+    return language.neutral_fallback_audit(score_ops.parse_aspect_scores(t.aspect_scores), expected)
 
 
 def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +102,8 @@ def naive_bayes_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of review length per language."""
     t = Tables(spark, data_dir)
-    rows = language.with_language(t.reviews, t.word_list).select(
-        "language", text_length(F.col("text")).alias("n"))
+    rows = distinct_reviews(language.with_language(t.review, t.word_list).select(
+        "review_id", "language", text_length(F.col("text")).alias("n")))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], 10000)
     return (rows.where(F.col("n").isNotNull()).groupBy("language")
             .agg(F.count(F.lit(1)).alias("n_reviews"), q.alias("q"))
