@@ -85,7 +85,8 @@ def ingest_business(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews flagged usable or not, with the first failing reason."""
     t = Tables(spark, data_dir)
-    return audits.review_flags(t.reviews, t.business).select("review_id", "valid", "reason")
+    flags = audits.review_flags(t.review, t.business).select("review_id", "valid", "reason")
+    return distinct_reviews(flags)
 
 
 def import_aspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from aspectlens.plans import catalog
+from aspectlens.plans import catalog, relational
 from tests.conftest import data_dir
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
@@ -29,7 +29,7 @@ def test_plan_has_no_pair_loops_or_python_rows(spark, name):
 
 
 def test_scorecard_scan_prunes_columns_and_pushes_filters(spark):
-    plan = _plan(catalog.QUERIES["business_scorecard"](spark, data_dir("sf0.001")))
+    plan = _plan(relational.business_scorecard(spark, data_dir("sf0.001")))
     business_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "categories" in line]
     assert business_scan and "address" not in business_scan[0]
     assert "PushedFilters" in plan and "IsNotNull(categories)" in plan
