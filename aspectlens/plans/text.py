@@ -10,7 +10,7 @@ from aspectlens.operators import cohort as cohort_ops
 from aspectlens.operators import language, lexicon, vocabulary, words
 from aspectlens.operators import labels as label_ops
 from aspectlens.operators import scores as score_ops
-from aspectlens.sources.tables import Tables, distinct_reviews
+from aspectlens.sources.tables import Tables, distinct_reviews, spread
 
 
 def corpus_documents(t: Tables) -> DataFrame:
@@ -39,7 +39,7 @@ def review_languages(t: Tables) -> DataFrame:
     gives the same result), so the de-duplication shuffle carries a few small
     columns instead of the review text.
     """
-    return distinct_reviews(language.with_language(t.review, t.word_list)
+    return distinct_reviews(language.with_language(spread(t.review), t.word_list)
                             .select("review_id", "language", "n_en", "n_fr", "n_es", "n_de"))
 
 
@@ -53,7 +53,7 @@ def english_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def neutral_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imported predictions that break the neutral fallback rule."""
     t = Tables(spark, data_dir)
-    expected = distinct_reviews(language.with_language(t.review, t.word_list)
+    expected = distinct_reviews(language.with_language(spread(t.review), t.word_list)
                                 .select("review_id", language.expected_scored().alias("expected")))
     return language.neutral_fallback_audit(score_ops.parse_aspect_scores(t.aspect_scores), expected)
 
@@ -102,7 +102,7 @@ def naive_bayes_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of review length per language."""
     t = Tables(spark, data_dir)
-    rows = distinct_reviews(language.with_language(t.review, t.word_list).select(
+    rows = distinct_reviews(language.with_language(spread(t.review), t.word_list).select(
         "review_id", "language", text_length(F.col("text")).alias("n")))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], 10000)
     return (rows.where(F.col("n").isNotNull()).groupBy("language")

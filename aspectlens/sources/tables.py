@@ -20,6 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when its scan yields
+    fewer tasks than that, so per-row CPU work (tokenising, detection) is not
+    confined to a few tasks. A large input already scans in many tasks and is
+    returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def distinct_reviews(review: DataFrame) -> DataFrame:
     """Collapse repeated review rows: equal ``review_id`` means an exact copy.
 
