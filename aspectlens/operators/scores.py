@@ -222,3 +222,30 @@ def polarity_rows(polarity: DataFrame) -> DataFrame:
     valid = ~(F.coalesce(out_of_range, F.lit(False)) | bad_composite | F.coalesce(bad_sum, F.lit(False)))
     return polarity.select(F.col("id").alias("business_id"), "review_id", "negative", "neutral",
                            "positive", "composite", valid.alias("valid"))
+
+
+def positive_share_intervals(scorecard: DataFrame, z: float = 1.96, aspects=ASPECTS) -> DataFrame:
+    """Per scorecard business and aspect: rating count, positive share and its
+    Wilson score interval at ``z`` standard errors.
+
+    A business with three ratings gets a wide interval, so ranking on the lower
+    bound does not reward small samples. Computed row by row from the
+    scorecard counts; the aspects are unpivoted with one ``inline``.
+    """
+    rows = []
+    for aspect in aspects:
+        p = ASPECT_PREFIX.get(aspect, aspect[:1])
+        n = sum((F.col(f"{p}_{name}") for name in RATING_CLASSES.values()), F.lit(0))
+        rows.append(F.struct(F.lit(aspect).alias("aspect"), n.cast("long").alias("n_ratings"),
+                             F.col(f"{p}_positive").cast("long").alias("n_positive")))
+    long = scorecard.select("business_id", F.inline(F.array(*rows)))
+    n = F.col("n_ratings").cast("double")
+    share = F.try_divide(F.col("n_positive").cast("double"), n)
+    z2 = z * z
+    denom = F.lit(1.0) + F.lit(z2) / n
+    centre = (F.col("positive_share") + F.lit(z2) / (F.lit(2.0) * n)) / denom
+    half = (F.lit(z) * F.sqrt(F.col("positive_share") * (F.lit(1.0) - F.col("positive_share")) / n
+                              + F.lit(z2) / (F.lit(4.0) * n * n)) / denom)
+    return (long.where(F.col("n_ratings") > 0).withColumn("positive_share", share)
+            .select("business_id", "aspect", "n_ratings", "n_positive", "positive_share",
+                    (centre - half).alias("wilson_low"), (centre + half).alias("wilson_high")))

@@ -52,6 +52,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_sentiment_trend": quality.monthly_sentiment_trend,
     "stars_vs_sentiment": quality.stars_vs_sentiment,
     "top_businesses_by_aspect": quality.top_businesses_by_aspect,
+    "aspect_share_confidence": quality.aspect_share_confidence,
     "apply_review_edits": quality.apply_review_edits,
     "refresh_scorecard_after_edits": quality.refresh_scorecard_after_edits,
     "business_lookup": quality.business_lookup,

@@ -172,6 +172,12 @@ def top_businesses_by_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.top_businesses_by_aspect(business_scorecard(spark, data_dir), k=10, min_ratings=20)
 
 
+def aspect_share_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scorecard restaurant and aspect: positive share with a Wilson interval."""
+    from aspectlens.plans.relational import business_scorecard
+    return score_ops.positive_share_intervals(business_scorecard(spark, data_dir))
+
+
 def apply_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every review after edits and deletions."""
     t = Tables(spark, data_dir)
