@@ -63,6 +63,23 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
                  F.max("date").alias("last_date")))
 
 
+def reviewer_bias(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: reviews with stars, mean stars given, and the mean gap
+    between the stars given and the reviewed business's mean review stars.
+
+    ``reviews`` have repeated rows collapsed. Business means are one grouped
+    aggregate, joined back on business_id (adaptive execution broadcasts the
+    per-business table when its measured size allows, or splits the hot
+    business's partition), then one aggregate per reviewer.
+    """
+    rated = reviews.where(F.col("stars").isNotNull()).select("user_id", "business_id", "stars")
+    means = rated.groupBy("business_id").agg(F.avg("stars").alias("business_mean"))
+    return (rated.where(F.col("user_id").isNotNull()).join(means, "business_id")
+            .groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars"),
+                 F.avg(F.col("stars") - F.col("business_mean")).alias("mean_gap")))
+
+
 def business_categories(business: DataFrame) -> DataFrame:
     """(business_id, category) pairs: non-empty pieces of the ', ' list, each once."""
     pieces = F.array_distinct(F.filter(F.split(F.col("categories"), ", "), lambda x: x != ""))

@@ -32,6 +32,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "orphan_reviews": quality.orphan_reviews,
     "repeated_review_rows": quality.repeated_review_rows,
     "reviewer_activity": quality.reviewer_activity,
+    "reviewer_bias": quality.reviewer_bias,
     "category_counts": quality.category_counts,
     "city_name_variants": quality.city_name_variants,
     "specific_categories": quality.specific_categories,

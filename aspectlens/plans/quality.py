@@ -42,6 +42,13 @@ def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reviewer_activity(t.reviews)
 
 
+def reviewer_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: how far their stars sit from the businesses' mean stars."""
+    t = Tables(spark, data_dir)
+    return audits.reviewer_bias(distinct_reviews(t.review.select("review_id", "user_id",
+                                                                  "business_id", "stars")))
+
+
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses and reviews per category."""
     t = Tables(spark, data_dir)
