@@ -42,3 +42,21 @@ def drop_deleted_review_rows(rows: DataFrame, current_reviews: DataFrame) -> Dat
     return (rows.join(present, "review_id", "left")
             .where(F.col("review_id").isNull() | F.col("_present"))
             .drop("_present"))
+
+
+def edited_texts(reviews: DataFrame, edits: DataFrame) -> DataFrame:
+    """Reviews whose text was changed by an edit and that were not deleted:
+    review_id, business_id, stars before and after, text before and after.
+
+    The edit summary is one aggregate per review id; ``reviews`` (raw rows) are
+    narrowed to the edited ids before their copies are collapsed.
+    """
+    changed = (edit_summary(edits)
+               .where(F.col("_text").isNotNull() & (F.coalesce(F.col("_deleted"), F.lit(0)) == 0)))
+    ids = changed.select("review_id")
+    current = (reviews.join(ids, "review_id", "left_semi").dropDuplicates(["review_id"])
+               .select("review_id", "business_id", "stars", "text"))
+    return current.join(changed, "review_id").select(
+        "review_id", "business_id", F.col("stars").alias("old_stars"),
+        F.coalesce("_stars", "stars").alias("new_stars"),
+        F.col("text").alias("old_text"), F.col("_text").alias("new_text"))

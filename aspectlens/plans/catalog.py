@@ -56,6 +56,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "aspect_share_confidence": quality.aspect_share_confidence,
     "apply_review_edits": quality.apply_review_edits,
     "refresh_scorecard_after_edits": quality.refresh_scorecard_after_edits,
+    "edited_review_sentiment_shift": quality.edited_review_sentiment_shift,
     "business_lookup": quality.business_lookup,
     "nearby_business_counts": geo.nearby_business_counts,
     "nearest_cohort_neighbours": geo.nearest_cohort_neighbours,

@@ -191,6 +191,22 @@ def apply_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return edits.apply_review_edits(t.reviews, t.review_edit)
 
 
+def edited_review_sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review whose text was edited: lexicon compound score before and after."""
+    from aspectlens.operators import lexicon
+    t = Tables(spark, data_dir)
+    pairs = edits.edited_texts(t.review, t.review_edit)
+    before = (lexicon.polarity_scores(pairs, t.word_list, text_col="old_text")
+              .withColumnRenamed("composite", "old_composite")
+              .drop("negative", "neutral", "positive"))
+    after = (lexicon.polarity_scores(before, t.word_list, text_col="new_text")
+             .withColumnRenamed("composite", "new_composite"))
+    return after.select("review_id", "business_id", "old_stars", "new_stars", "old_composite",
+                        "new_composite",
+                        F.round(F.col("new_composite") - F.col("old_composite"), 4)
+                        .alias("composite_shift"))
+
+
 def refresh_scorecard_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard without score rows of deleted or unknown reviews."""
     t = Tables(spark, data_dir)

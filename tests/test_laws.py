@@ -144,3 +144,50 @@ def test_models_beat_the_majority_class_and_predictions_obey_the_rules(spark):
     langs = text.detect_review_language(spark, path).select("review_id", "language")
     joined = preds.join(langs, "review_id", "left").where(F.col("scored") & (F.col("language") != "en"))
     assert joined.count() == 0
+
+
+def _reference_compound(text, valence, boosters, negators):
+    """The lexicon rules written out directly, one token at a time."""
+    import regex
+    tokens = [t.lower() for t in regex.findall(r"[\p{L}']+", (text or "").replace("’", "'"))]
+    total = 0.0
+    for i, tok in enumerate(tokens):
+        v = valence.get(tok)
+        if v is None:
+            continue
+        if i >= 1 and tokens[i - 1] in boosters:
+            v += (1.0 if v > 0 else -1.0 if v < 0 else 0.0) * boosters[tokens[i - 1]]
+        if any(i - b >= 0 and tokens[i - b] in negators for b in (1, 2, 3)):
+            v *= -0.74
+        total += v
+    return total / math.sqrt(total * total + 15) if tokens else 0.0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_edited_review_sentiment_shift(spark, folder):
+    path = data_dir(folder)
+    t = Tables(spark, path)
+    words = defaultdict(dict)
+    for r in t.word_list.where(F.col("lang") == "en").collect():
+        if r["weight"] is not None:
+            words[r["kind"]][r["word"]] = r["weight"]
+    negators = set(words["negator"]) | {r["word"] for r in t.word_list.where(
+        (F.col("lang") == "en") & (F.col("kind") == "negator")).collect()}
+    reviews = {r["review_id"]: r["text"] for r in t.review.select("review_id", "text").collect()}
+    edits = defaultdict(list)
+    for r in t.review_edit.collect():
+        edits[r["review_id"]].append(r)
+    expected = {}
+    for rid, rows in edits.items():
+        if rid not in reviews or any(r["action"].strip().lower() == "delete" for r in rows):
+            continue
+        texts = sorted((r for r in rows if r["text"] is not None), key=lambda r: (r["edited_at"], r["edit_id"]))
+        if texts:
+            expected[rid] = (reviews[rid], texts[-1]["text"])
+    got = quality.edited_review_sentiment_shift(spark, path).collect()
+    assert {r["review_id"] for r in got} == set(expected)
+    for r in got:
+        old, new = expected[r["review_id"]]
+        assert abs(r["old_composite"] - _reference_compound(old, words["valence"], words["booster"], negators)) <= 1.01e-4
+        assert abs(r["new_composite"] - _reference_compound(new, words["valence"], words["booster"], negators)) <= 1.01e-4
+        assert abs(r["composite_shift"] - (r["new_composite"] - r["old_composite"])) < 1e-9
