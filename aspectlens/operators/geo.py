@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aspectlens.session import checkpointed
+
 # Generic category entries that say nothing about what a business competes on.
 GENERIC_CATEGORIES = ("Food", "Restaurants")
 # Length of the category prefix used as an equi-join key.
@@ -183,7 +185,7 @@ def nearest_neighbours(businesses: DataFrame, k: int = 5, cell: float = 0.01,
     pts = businesses.select("business_id", "latitude", "longitude")
     by_id = Window.partitionBy("latitude", "longitude").orderBy("business_id")
     cands = (pts.withColumn("_r", F.row_number().over(by_id)).where(F.col("_r") <= keep)
-             .drop("_r").checkpoint(eager=True))
+             .drop("_r").transform(checkpointed))
     n_cands = cands.count()
     empty = pts.sparkSession.createDataFrame(
         [], "business_id string, rank int, neighbour_id string, distance double")
@@ -213,7 +215,7 @@ def nearest_neighbours(businesses: DataFrame, k: int = 5, cell: float = 0.01,
                .withColumn("found", found)
                .where(F.col("rank") <= keep)
                .select(*spot_key, F.col("rank").cast("int"), "neighbour_id", "distance", "found")
-               ).checkpoint(eager=True)
+               ).transform(checkpointed)
         status = top.groupBy(*spot_key).agg(F.max("found").alias("found"),
                                             F.max("distance").alias("kth"))
         done = status.where(
@@ -224,7 +226,7 @@ def nearest_neighbours(businesses: DataFrame, k: int = 5, cell: float = 0.01,
         pending = (pending.join(done.select(F.col("s_lat").alias("latitude"),
                                             F.col("s_lon").alias("longitude")),
                                 ["latitude", "longitude"], "left_anti")
-                   .checkpoint(eager=True))
+                   .transform(checkpointed))
         if pending.isEmpty():
             break
         size *= growth

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aspectlens.session import checkpointed
+
 
 def reviewer_edges(reviews: DataFrame, business: DataFrame) -> DataFrame:
     """Distinct (user_id, business_id) links of known businesses and known users.
@@ -92,7 +94,7 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     lineage never grows with the number of rounds.
     """
     labels = edges.select("business_id").distinct().withColumn("label", F.col("business_id"))
-    labels = labels.checkpoint(eager=True)
+    labels = labels.transform(checkpointed)
     for _ in range(max_iter):
         user_min = (edges.join(labels, "business_id").groupBy("user_id")
                     .agg(F.min("label").alias("label")))
@@ -101,7 +103,7 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         updated = (labels.join(pulled, "business_id", "left")
                    .select("business_id", F.least("label", F.coalesce("candidate", "label")).alias("label"),
                            (F.coalesce("candidate", "label") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
+        updated = updated.transform(checkpointed)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

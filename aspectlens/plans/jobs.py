@@ -16,7 +16,7 @@ from aspectlens.operators import audits, edits as edit_ops, labels as label_ops,
 from aspectlens.operators import cohort as cohort_ops
 from aspectlens.operators import scores as score_ops
 from aspectlens.operators.scores import ASPECTS
-from aspectlens.session import scratch_path
+from aspectlens.session import checkpointed, scratch_path
 from aspectlens.sources import schemas
 from aspectlens.sources.files import (publish_table, read_csv, read_json, write_csv, write_json,
                                       write_text_pairs)
@@ -148,7 +148,7 @@ def merge_review_edits(spark: SparkSession, table_path: str, review_edit: DataFr
         previous = stored.select("review_id", F.col("last_edited_at").alias("_prev"))
         merged = (merged.join(previous, "review_id", "left")
                   .withColumn("last_edited_at", F.coalesce("last_edited_at", "_prev")).drop("_prev"))
-    merged = merged.checkpoint(eager=True)
+    merged = merged.transform(checkpointed)
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 

@@ -13,7 +13,7 @@ from aspectlens.functions.text import clean_text
 from aspectlens.operators import cohort as cohort_ops
 from aspectlens.operators import evaluation, labels as label_ops, language, models, words
 from aspectlens.operators.scores import ASPECTS
-from aspectlens.session import scratch_path
+from aspectlens.session import checkpointed, scratch_path
 from aspectlens.sources.files import write_csv
 from aspectlens.sources.tables import Tables
 
@@ -33,7 +33,7 @@ def labelled_splits(t: Tables) -> DataFrame:
     once in the checkpoint folder: every aspect's fit and evaluation reads it."""
     cleaned = label_ops.clean_labels(t.aspect_label)
     split = label_ops.stratified_split(cleaned, fraction=0.2, seed=2)
-    return split.select("label_id", "review_id", "aspect", "label", "text", "split").checkpoint(eager=True)
+    return split.select("label_id", "review_id", "aspect", "label", "text", "split").transform(checkpointed)
 
 
 def train_models(spark: SparkSession, data_dir: str, out_dir: str,
@@ -51,7 +51,7 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str,
         part = (models.predicted_label(model.transform(rows), aspect)
                 .select("aspect", "split", "label", "predicted"))
         scored_parts = part if scored_parts is None else scored_parts.unionByName(part)
-    scored_parts = scored_parts.checkpoint(eager=True)
+    scored_parts = scored_parts.transform(checkpointed)
     validation_pairs = (scored_parts.where(F.col("split") == "validation")
                         .select("aspect", "predicted", F.col("label").alias("actual")))
     matrix = evaluation.confusion_matrix(validation_pairs, aspects)
@@ -118,7 +118,7 @@ def tune_aspect_classifier(spark: SparkSession, data_dir: str, grid=TUNING_GRID,
         models.require_all_labels(train, aspect)
         encoder = Pipeline(stages=models.encoder_stages(aspect, stops)).fit(train)
         feats = encoder.transform(rows).select("split", "label", "class_index", f"{aspect}_features")
-        feats = feats.checkpoint(eager=True)
+        feats = feats.transform(checkpointed)
         for order, (name, setting) in enumerate(grid):
             clf = models._classifier(aspect, setting).fit(feats.where(F.col("split") == "train"))
             val = models.predicted_label(clf.transform(feats.where(F.col("split") == "validation")), aspect)
@@ -152,7 +152,7 @@ def review_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int
     from aspectlens.plans.text import corpus_documents
     docs = corpus_documents(Tables(spark, data_dir))
     cv = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=2.0, vocabSize=10000).fit(docs)
-    counted = cv.transform(docs).checkpoint(eager=True)
+    counted = cv.transform(docs).transform(checkpointed)
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="tf",
               topicDistributionCol="mixture").fit(counted.where(F.size("tokens") > 0))
     vocab = cv.vocabulary

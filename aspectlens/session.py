@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime statistics, splits skewed join partitions
@@ -68,3 +68,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/aspectlens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Used as ``df.transform(checkpointed)``. Reliable checkpoints survive lost
+    executors; the folder comes from the session (see ``checkpoint_root``).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

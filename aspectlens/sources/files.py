@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aspectlens.session import checkpointed
+
 # CSV options that survive any text: RFC 4180 quoting (a quote is doubled),
 # fields may span lines, and blanks at either end are kept.
 CSV_WRITE_OPTIONS = {
@@ -128,7 +130,7 @@ def publish_table(df: DataFrame, path: str, keys: list[str], mode: str = "upsert
             merged = df
         else:
             kept = current.join(df.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(df).checkpoint(eager=True)
+            merged = kept.unionByName(df).transform(checkpointed)
     else:
         raise ValueError(f"unknown publish mode: {mode!r}")
     merged.write.mode("overwrite").format(format).options(**writer_opts).save(path)
