@@ -90,3 +90,13 @@ def test_lookup_binds_names_with_quotes(spark):
     assert [(r["business_id"], r["overall_sentiment"], r["reviews_analysed"]) for r in hit] == [("b1", "0.10", 3)]
     assert lookup_by_name(card, "' OR 1=1 --").first()["overall_sentiment"] is None
     assert lookup_by_name(card, "joe's \"diner\"").count() == 0
+
+
+def test_spread_only_repartitions_narrow_inputs(spark):
+    from aspectlens.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(0, 100, 1, cores * 2)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(wide) is wide
+    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(100))

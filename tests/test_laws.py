@@ -146,7 +146,7 @@ def test_models_beat_the_majority_class_and_predictions_obey_the_rules(spark):
     assert joined.count() == 0
 
 
-def _reference_compound(text, valence, boosters, negators):
+def _rule_by_rule_compound(text, valence, boosters, negators):
     """The lexicon rules written out directly, one token at a time."""
     import regex
     tokens = [t.lower() for t in regex.findall(r"[\p{L}']+", (text or "").replace("’", "'"))]
@@ -188,6 +188,6 @@ def test_edited_review_sentiment_shift(spark, folder):
     assert {r["review_id"] for r in got} == set(expected)
     for r in got:
         old, new = expected[r["review_id"]]
-        assert abs(r["old_composite"] - _reference_compound(old, words["valence"], words["booster"], negators)) <= 1.01e-4
-        assert abs(r["new_composite"] - _reference_compound(new, words["valence"], words["booster"], negators)) <= 1.01e-4
+        assert abs(r["old_composite"] - _rule_by_rule_compound(old, words["valence"], words["booster"], negators)) <= 1.01e-4
+        assert abs(r["new_composite"] - _rule_by_rule_compound(new, words["valence"], words["booster"], negators)) <= 1.01e-4
         assert abs(r["composite_shift"] - (r["new_composite"] - r["old_composite"])) < 1e-9
