@@ -23,6 +23,11 @@ from aspectlens.sources.files import (publish_table, read_csv, read_json, write_
 from aspectlens.sources.tables import Tables, distinct_aspect_scores, distinct_polarity, distinct_reviews
 
 
+# Hash buckets of the published review detail table: a refresh rewrites only
+# the buckets holding changed reviews.
+DETAIL_BUCKETS = 32
+
+
 def read_input(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
     """Read one input with its declared schema, as JSON Lines, Parquet or CSV (with header)."""
     if fmt == "json":
@@ -85,7 +90,7 @@ def review_detail_job(spark: SparkSession, t: Tables, out_dir: str, published: s
     detail.write.mode("overwrite").parquet(f"{out_dir}/detail.parquet")
     stored = spark.read.parquet(f"{out_dir}/detail.parquet")
     write_csv(stored, f"{out_dir}/detail_csv", header=False, mode="overwrite")
-    return publish_table(stored, published, ["review_id"], mode="upsert")
+    return publish_table(stored, published, ["review_id"], mode="upsert", buckets=DETAIL_BUCKETS)
 
 
 def ingest_business_job(spark: SparkSession, business_path: str, out_dir: str,

@@ -109,8 +109,12 @@ def read_table_if_exists(spark: SparkSession, path: str, schema: T.StructType) -
         raise
 
 
+BUCKET_COLUMN = "key_bucket"
+
+
 def publish_table(df: DataFrame, path: str, keys: list[str], mode: str = "upsert",
-                  format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+                  format: str = "parquet", options: dict[str, str] | None = None,
+                  buckets: int | None = None) -> DataFrame:
     """Publish ``df`` at ``path`` keyed by ``keys``.
 
     ``mode="overwrite"`` replaces the table. ``mode="upsert"`` replaces the rows
@@ -119,19 +123,36 @@ def publish_table(df: DataFrame, path: str, keys: list[str], mode: str = "upsert
     same input leaves the table unchanged. The merged rows are checkpointed to
     the session's checkpoint folder before the overwrite, so the write never
     reads the files it replaces. Returns the published table as stored.
+
+    With ``buckets`` the table is partitioned by a hash of the key into that
+    many folders. An upsert then reads and rewrites only the folders holding a
+    changed key (dynamic partition overwrite), so refreshing a few rows of a
+    large table does not rewrite all of it. Only the bucket numbers, at most
+    ``buckets`` integers, reach the driver.
     """
     spark = df.sparkSession
     writer_opts = dict(options or {})
-    if mode in ("overwrite", "sync"):
+    if buckets:
+        df = df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    schema = df.schema
+    current = None
+    if mode == "upsert" and format == "parquet":
+        current = read_table_if_exists(spark, path, schema)
+    if mode not in ("overwrite", "sync", "upsert"):
+        raise ValueError(f"unknown publish mode: {mode!r}")
+    if current is None:
         merged = df
-    elif mode == "upsert":
-        current = read_table_if_exists(spark, path, df.schema) if format == "parquet" else None
-        if current is None:
-            merged = df
-        else:
-            kept = current.join(df.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(df).transform(checkpointed)
     else:
-        raise ValueError(f"unknown publish mode: {mode!r}")
-    merged.write.mode("overwrite").format(format).options(**writer_opts).save(path)
-    return spark.read.schema(df.schema).format(format).options(**writer_opts).load(path)
+        if buckets:
+            touched = [r[0] for r in df.select(BUCKET_COLUMN).distinct().collect()]
+            current = current.where(F.col(BUCKET_COLUMN).isin(touched))
+        kept = current.join(df.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(df).transform(checkpointed)
+    writer = merged.write.mode("overwrite").format(format).options(**writer_opts)
+    if buckets:
+        partial = mode == "upsert" and current is not None
+        writer = (writer.partitionBy(BUCKET_COLUMN)
+                  .option("partitionOverwriteMode", "dynamic" if partial else "static"))
+    writer.save(path)
+    stored = spark.read.schema(schema).format(format).options(**writer_opts).load(path)
+    return stored.drop(BUCKET_COLUMN) if buckets else stored

@@ -134,3 +134,24 @@ def test_labelled_sets_scorecard_and_shards_read_back(spark):
     back = read_shards(spark, f"{work}/shards", schemas.CORPUS, "part-*.json")
     assert _rows(back.drop("shard")) == _rows(corpus)
     assert back.select("shard").distinct().count() == 3
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
+    import glob
+    import os
+    work = tempfile.mkdtemp(prefix="publish-buckets-")
+    path = f"{work}/t"
+    base = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "k string, v int")
+    publish_table(base, path, ["k"], mode="upsert", buckets=8)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/key_bucket=*/*.parquet")}
+    change = spark.createDataFrame([("k7", -7), ("new", 1)], "k string, v int")
+    got = publish_table(change, path, ["k"], mode="upsert", buckets=8)
+    expected = sorted([(f"k{i}", i) for i in range(200) if i != 7] + [("k7", -7), ("new", 1)])
+    assert _rows(got) == expected
+    after = set(glob.glob(f"{path}/key_bucket=*/*.parquet"))
+    kept = [f for f in before if f in after]
+    assert kept, "untouched buckets keep their files"
+    assert all(os.path.getmtime(f) == before[f] for f in kept)
+    assert _rows(publish_table(change, path, ["k"], mode="upsert", buckets=8)) == expected
+    synced = publish_table(change, path, ["k"], mode="sync", buckets=8)
+    assert _rows(synced) == [("k7", -7), ("new", 1)]
