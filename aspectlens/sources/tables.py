@@ -26,10 +26,12 @@ def spread(df: DataFrame) -> DataFrame:
     confined to a few tasks. A large input already scans in many tasks and is
     returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as is
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def distinct_reviews(review: DataFrame) -> DataFrame:
