@@ -113,3 +113,16 @@ def test_stream_queries_over_stored_tables(spark):
     assert _rows(card) == _rows(expected)
     counts = streams.stream_daily_review_counts(spark, folder)
     assert counts.agg(F.sum("n_reviews")).first()[0] == t.reviews.count()
+
+
+def test_change_log_keeps_latest_row_per_key_and_replays_idempotently(spark, work):
+    from aspectlens.streaming.sinks import compact, write_changes
+    path = f"{work}/log"
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int")
+    second = spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int")
+    write_changes(first, 0, path)
+    write_changes(second, 1, path)
+    write_changes(second, 1, path)  # a replayed batch rewrites its own folder
+    latest = [("a", 1), ("b", 2), ("c", 2)]
+    assert _rows(read_latest(spark, path, ["k"])) == latest
+    assert _rows(compact(spark, path, ["k"], f"{work}/snapshot")) == latest
