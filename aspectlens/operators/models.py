@@ -79,7 +79,7 @@ def model_path(model_dir: str, aspect: str) -> str:
 
 def save_model(model: PipelineModel, model_dir: str, aspect: str) -> str:
     path = model_path(model_dir, aspect)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path
 
 

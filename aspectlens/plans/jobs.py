@@ -59,11 +59,11 @@ def review_corpus_job(spark: SparkSession, business_path: str, review_path: str,
     review = read_input(spark, review_path, schemas.REVIEW, fmt)
     corpus = cohort_ops.review_corpus(cohort_ops.select_cohort(business, city, category),
                                       review)
-    corpus.write.mode("overwrite").parquet(f"{out_dir}/corpus.parquet")
+    corpus.write.parquet(f"{out_dir}/corpus.parquet")
     stored = spark.read.parquet(f"{out_dir}/corpus.parquet")
-    write_csv(stored, f"{out_dir}/corpus_csv", header=False, mode="overwrite")
-    write_json(stored, f"{out_dir}/corpus_json", mode="overwrite")
-    write_text_pairs(stored, "business_id", "text", f"{out_dir}/corpus_text", mode="overwrite")
+    write_csv(stored, f"{out_dir}/corpus_csv", header=False)
+    write_json(stored, f"{out_dir}/corpus_json")
+    write_text_pairs(stored, "business_id", "text", f"{out_dir}/corpus_text")
     return stored.count()
 
 
@@ -75,9 +75,9 @@ def business_scorecard_job(spark: SparkSession, business: DataFrame, scores: Dat
     card = score_ops.business_scorecard(
         cohort, distinct_aspect_scores(cohort_ops.cohort_rows(scores, cohort)),
         distinct_polarity(cohort_ops.cohort_rows(polarity, cohort, "id")))
-    card.write.mode("overwrite").parquet(f"{out_dir}/scorecard.parquet")
+    card.write.parquet(f"{out_dir}/scorecard.parquet")
     stored = spark.read.parquet(f"{out_dir}/scorecard.parquet")
-    write_json(stored, f"{out_dir}/scorecard_json", mode="overwrite")
+    write_json(stored, f"{out_dir}/scorecard_json")
     return publish_table(stored, published, ["business_id"], mode="upsert")
 
 
@@ -87,9 +87,9 @@ def review_detail_job(spark: SparkSession, t: Tables, out_dir: str, published: s
     detail = score_ops.review_detail(
         cohort, cohort_ops.cohort_reviews(cohort, t.review),
         score_ops.parse_aspect_scores(distinct_aspect_scores(cohort_ops.cohort_rows(t.aspect_score, cohort))))
-    detail.write.mode("overwrite").parquet(f"{out_dir}/detail.parquet")
+    detail.write.parquet(f"{out_dir}/detail.parquet")
     stored = spark.read.parquet(f"{out_dir}/detail.parquet")
-    write_csv(stored, f"{out_dir}/detail_csv", header=False, mode="overwrite")
+    write_csv(stored, f"{out_dir}/detail_csv", header=False)
     return publish_table(stored, published, ["review_id"], mode="upsert", buckets=DETAIL_BUCKETS)
 
 
@@ -98,10 +98,10 @@ def ingest_business_job(spark: SparkSession, business_path: str, out_dir: str,
     """Valid business rows to ``clean``, invalid rows with their reason to
     ``quarantine``; returns (business_id, valid, reason)."""
     flagged = audits.business_flags(read_input(spark, business_path, schemas.BUSINESS, fmt))
-    flagged.write.mode("overwrite").parquet(f"{out_dir}/flagged.parquet")
+    flagged.write.parquet(f"{out_dir}/flagged.parquet")
     stored = spark.read.parquet(f"{out_dir}/flagged.parquet")
-    stored.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    stored.where("NOT valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    stored.where("valid").drop("valid", "reason").write.parquet(f"{out_dir}/clean")
+    stored.where("NOT valid").drop("valid").write.parquet(f"{out_dir}/quarantine")
     return stored.select("business_id", "valid", "reason")
 
 
@@ -112,10 +112,10 @@ def ingest_reviews_job(spark: SparkSession, review_path: str, business_path: str
     reviews = distinct_reviews(read_input(spark, review_path, schemas.REVIEW, fmt))
     business = read_input(spark, business_path, schemas.BUSINESS, fmt)
     flagged = audits.review_flags(reviews, business)
-    flagged.write.mode("overwrite").parquet(f"{out_dir}/flagged.parquet")
+    flagged.write.parquet(f"{out_dir}/flagged.parquet")
     stored = spark.read.parquet(f"{out_dir}/flagged.parquet")
-    stored.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    stored.where("NOT valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    stored.where("valid").drop("valid", "reason").write.parquet(f"{out_dir}/clean")
+    stored.where("NOT valid").drop("valid").write.parquet(f"{out_dir}/quarantine")
     return stored.select("review_id", "valid", "reason")
 
 
@@ -125,7 +125,7 @@ def import_labels_job(spark: SparkSession, aspect_label: DataFrame, out_dir: str
     cleaned = label_ops.clean_labels(aspect_label)
     for aspect in ASPECTS:
         write_csv(cleaned.where(F.col("aspect") == aspect).select("label_id", "review_id", "label", "text"),
-                  f"{out_dir}/labels/{aspect}", header=True, mode="overwrite")
+                  f"{out_dir}/labels/{aspect}", header=True)
     return label_ops.dropped_label_reasons(aspect_label)
 
 
@@ -134,10 +134,10 @@ def polarity_job(spark: SparkSession, corpus: DataFrame, word_list: DataFrame, o
     polarity file layout (``id`` is the business id)."""
     scored = lexicon.polarity_scores(corpus, word_list).select(
         F.col("business_id").alias("id"), "review_id", "negative", "neutral", "positive", "composite")
-    scored.write.mode("overwrite").parquet(f"{out_dir}/polarity.parquet")
+    scored.write.parquet(f"{out_dir}/polarity.parquet")
     stored = spark.read.parquet(f"{out_dir}/polarity.parquet")
-    write_json(stored, f"{out_dir}/polarity_json", mode="overwrite")
-    write_csv(stored, f"{out_dir}/polarity_csv", header=True, mode="overwrite")
+    write_json(stored, f"{out_dir}/polarity_json")
+    write_csv(stored, f"{out_dir}/polarity_csv", header=True)
     return stored
 
 
@@ -178,13 +178,13 @@ def raw_review_scorecard_job(spark: SparkSession, data_dir: str, out_dir: str) -
     t = Tables(spark, data_dir)
     cohort = cohort_ops.select_cohort(t.business)
     corpus = cohort_ops.review_corpus(cohort, t.review)
-    corpus.write.mode("overwrite").parquet(f"{out_dir}/corpus.parquet")
+    corpus.write.parquet(f"{out_dir}/corpus.parquet")
     corpus = spark.read.parquet(f"{out_dir}/corpus.parquet")
     model_plans.train_models(spark, data_dir, out_dir).collect()
     preds = model_plans.predict_with_models(spark, data_dir, f"{out_dir}/models", out_dir)
     polarity = polarity_job(spark, corpus, t.word_list, out_dir)
     card = score_ops.business_scorecard(cohort, preds, polarity)
-    card.write.mode("overwrite").parquet(f"{out_dir}/scorecard.parquet")
+    card.write.parquet(f"{out_dir}/scorecard.parquet")
     stored = spark.read.parquet(f"{out_dir}/scorecard.parquet")
     return publish_table(stored, f"{out_dir}/published_scorecard", ["business_id"], mode="sync")
 

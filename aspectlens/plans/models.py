@@ -55,7 +55,7 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str,
     validation_pairs = (scored_parts.where(F.col("split") == "validation")
                         .select("aspect", "predicted", F.col("label").alias("actual")))
     matrix = evaluation.confusion_matrix(validation_pairs, aspects)
-    matrix.write.mode("overwrite").partitionBy("aspect").option("header", "true") \
+    matrix.write.partitionBy("aspect").option("header", "true") \
         .csv(f"{out_dir}/validation_confusion")
     return models.split_metrics(scored_parts).select("aspect", "split", "n_rows", "accuracy", "majority_rate")
 
@@ -84,11 +84,11 @@ def predict_with_models(spark: SparkSession, data_dir: str, model_dir: str, out_
     loaded = models.load_models(model_dir, aspects)
     preds = models.predict_long(corpus_for_scoring(t), loaded)
     stage = f"{out_dir}/predictions.parquet"
-    preds.write.mode("overwrite").partitionBy("aspect").parquet(stage)
+    preds.write.partitionBy("aspect").parquet(stage)
     stored = spark.read.parquet(stage)
     for aspect in aspects:
         write_csv(stored.where(F.col("aspect") == aspect).drop("aspect"),
-                  f"{out_dir}/predictions_csv/{aspect}", header=True, mode="overwrite")
+                  f"{out_dir}/predictions_csv/{aspect}", header=True)
     return stored.select("review_id", "business_id", "aspect", "rating", "prob_pos", "prob_neu",
                          "prob_neg", "scored")
 

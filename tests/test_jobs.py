@@ -71,7 +71,7 @@ def test_scorecard_job_writes_json_and_upserts_the_published_table(spark):
     assert published_rows == _rows(card.unionByName(other))
     assert _rows(read_json(spark, f"{work}/out/scorecard_json", schemas.SCORECARD)) == _rows(card)
     again = jobs.business_scorecard_job(spark, t.business, t.aspect_score, t.polarity_score,
-                                        f"{work}/out", published)
+                                        f"{work}/out_again", published)
     assert _rows(again) == published_rows
 
 
