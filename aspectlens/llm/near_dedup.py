@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aspectlens.llm.components import connected_components
+from aspectlens.llm.membership import bitmap_of, in_bitmap
 from aspectlens.llm.shingles import mixed, shingle_set
 from aspectlens.llm.storage import stored
 
@@ -83,13 +84,20 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """(id, shingles) of the documents named by ``ids``."""
+    """(id, shingles) of the documents named by ``ids``.
+
+    A bitmap of the ids picks the texts where they are read, so none is shuffled.
+    """
+    named = bitmap_of(ids)
+
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[in_bitmap(named, batch["id"])]
             yield pd.DataFrame({"id": batch["id"],
                                 "shingles": [shingle_set(t, width).tobytes() for t in batch["text"]]})
 
-    return docs.join(ids, "id", "left_semi").mapInPandas(shingles, "id long, shingles binary")
+    return (docs.where(F.col("id").isNotNull()).mapInPandas(shingles, "id long, shingles binary")
+            .join(ids, "id", "left_semi"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
