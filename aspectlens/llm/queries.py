@@ -6,16 +6,54 @@ The folder holds ``documents``, ``labels``, ``embeddings``, ``pages``, ``benchma
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aspectlens.llm import near_dedup
+from aspectlens.llm import compression_quality, decontamination, language_id, line_dedup, near_dedup
 from aspectlens.sources.tables import table_path
 
+#: Documents scoring at least this much count as good.
+GOOD = 0.3
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def fold(folds: int) -> Column:
+    """A fixed number from 0 to ``folds`` - 1 per document, for held-out evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, verbatim or with other names, numbers or units."""
+    return decontamination.benchmark_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of four folds in five."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    model = compression_quality.fit_quality(docs, labels.where(fold(5) != 0))
+    scored = compression_quality.score_quality(docs.select("doc_id", "text"), model, score_col="score")
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: lines before and lost, and a digest of the text without repeated lines."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return (line_dedup.drop_repeated_lines(docs)
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of every document, by shingles of four words."""
     return near_dedup.near_duplicate_groups(read(spark, data_dir, "documents"), width=4)
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the languages given in three folds in four."""
+    docs = read(spark, data_dir, "documents")
+    model = language_id.fit_language_model(docs.where(fold(4) != 2))
+    return (language_id.identify_language(docs.select("doc_id", "text"), model)
+            .select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")))
