@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aspectlens.llm import compression_quality, decontamination, language_id, line_dedup, near_dedup
+from aspectlens.llm import (compression_quality, decontamination, html_text, language_id, line_dedup, mixing,
+                            near_dedup, vector_search)
 from aspectlens.sources.tables import table_path
 
 #: Documents scoring at least this much count as good.
@@ -25,6 +26,12 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    vectors = read(spark, data_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other names, numbers or units."""
     return decontamination.benchmark_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
@@ -39,6 +46,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page and its length."""
+    pages = html_text.extract_main_text(read(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def balanced_document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn so that large sources, languages and topics weigh less than before."""
+    return mixing.sample_mix(read(spark, data_dir, "documents")).select("doc_id", "source", "lang", "chance")
+
+
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: lines before and lost, and a digest of the text without repeated lines."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
