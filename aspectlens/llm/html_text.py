@@ -114,6 +114,8 @@ class _Lines(HTMLParser):
             self._pieces.append(data)
 
     def close(self) -> None:
+        if self.rawdata.startswith("<!--"):  # a comment that never ends is no text
+            self.rawdata = ""
         super().close()
         self._end_line()
 
