@@ -36,34 +36,32 @@ UNITS = frozenset(
     "dollar dollars euro euros percent degree degrees kmh mph w kw v".split())
 
 #: A word, a number with its decimals, a currency or percent sign, or the end of a sentence.
-_TOKEN = re.compile(r"\d+(?:[.,:]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)*|[%$£€°]|[.!?\n]")
+_TOKEN = re.compile(r"\d+(?:[.,:]\d+)*|\w+|[%$£€°.!?\n]")
 _PLAIN, _NUMBER, _NAME, _UNIT, _END = range(5)
-_PLACEHOLDER = {_NUMBER: "<number>", _NAME: "<name>", _UNIT: "<unit>"}
+_HASHES = word_hashes(["", "<number>", "<name>", "<unit>", ""])
 
 
-def template(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, kinds, hashes) of a text; placeholders of one kind share a hash.
 
     A number starts with a digit. A name is a capitalised word inside a sentence. A unit is
-    a word of ``UNITS`` beside a number.
+    a word of ``UNITS`` beside a number. A capitalised word that starts a sentence stays a word.
     """
     words = _TOKEN.findall(text or "")
-    lower = [x.lower() for x in words]
+    lower = np.empty(len(words), dtype=object)
+    lower[:] = [x.lower() for x in words]
     first = [x[0] for x in words]
     kinds = np.array([_END if x in ".!?\n" else _NUMBER if x.isdigit() else _PLAIN for x in first], dtype=np.int8)
     capital = np.array([x.isupper() for x in first], dtype=bool)
     inside = np.concatenate([[False], kinds[:-1] != _END])[:len(kinds)]
     kinds[capital & inside & (kinds == _PLAIN)] = _NAME
-    number = np.concatenate([[False], kinds == _NUMBER, [False]])
-    for at in np.flatnonzero((number[:-2] | number[2:]) & (kinds == _PLAIN)):
-        if lower[at] in UNITS:
-            kinds[at] = _UNIT
-    kept = np.flatnonzero(kinds != _END)
-    hashes = word_hashes(lower)[kept] if len(kept) else np.empty(0, np.uint64)
-    kinds = kinds[kept]
-    for kind, placeholder in _PLACEHOLDER.items():
-        hashes[kinds == kind] = word_hashes([placeholder])[0]
-    return [lower[i] for i in kept], kinds, hashes
+    for number in np.flatnonzero(kinds == _NUMBER):
+        for at in (number - 1, number + 1):
+            if 0 <= at < len(words) and kinds[at] == _PLAIN and lower[at] in UNITS:
+                kinds[at] = _UNIT
+    kept = kinds != _END
+    lower, kinds = lower[kept], kinds[kept]
+    return lower, kinds, np.where(kinds == _PLAIN, word_hashes(lower), _HASHES[kinds])
 
 
 def _template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:

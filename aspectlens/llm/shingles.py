@@ -14,7 +14,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def word_hashes(words: list) -> np.ndarray:
+def word_hashes(words: list | np.ndarray) -> np.ndarray:
     """One stable 64-bit hash per word; equal on every machine and in every run."""
     column = np.empty(len(words), dtype=object)
     column[:] = words
