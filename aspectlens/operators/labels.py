@@ -15,6 +15,12 @@ def normalised_aspect(col: str = "aspect"):
     return F.lower(F.trim(F.col(col)))
 
 
+def _labelled_review():
+    """The review a label belongs to; a label without one stands for itself, so that
+    such labels do not gather in one window."""
+    return F.coalesce(F.concat(F.lit("r"), "review_id"), F.concat(F.lit("l"), F.col("label_id").cast("string")))
+
+
 def clean_labels(aspect_label: DataFrame, aspects=ASPECTS) -> DataFrame:
     """Cleaned labels: aspect trimmed and lower-cased; invalid rows dropped;
     a review labelled more than once for an aspect keeps its lowest label_id
@@ -22,7 +28,7 @@ def clean_labels(aspect_label: DataFrame, aspects=ASPECTS) -> DataFrame:
     rows = aspect_label.withColumn("aspect", normalised_aspect())
     rows = rows.where(F.col("aspect").isin(*aspects) & F.col("label").isin(*LABELS)
                       & F.col("text").isNotNull())
-    w = Window.partitionBy("review_id", "aspect")
+    w = Window.partitionBy(_labelled_review(), "aspect")
     keyed = (rows.withColumn("_lo", F.min("label").over(w))
              .withColumn("_hi", F.max("label").over(w))
              .withColumn("_first", F.min("label_id").over(w)))
@@ -34,7 +40,7 @@ def clean_labels(aspect_label: DataFrame, aspects=ASPECTS) -> DataFrame:
 def dropped_label_reasons(aspect_label: DataFrame, aspects=ASPECTS) -> DataFrame:
     """Counts of dropped label rows per reason, for the cleaning report."""
     a = normalised_aspect()
-    w = Window.partitionBy("review_id", "aspect_n")
+    w = Window.partitionBy(_labelled_review(), "aspect_n")
     rows = aspect_label.withColumn("aspect_n", a)
     valid = rows.aspect_n.isin(*aspects) & F.col("label").isin(*LABELS) & F.col("text").isNotNull()
     rows = (rows.withColumn("_valid", valid)
