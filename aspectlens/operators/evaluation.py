@@ -49,8 +49,11 @@ def confusion_rates(matrix: DataFrame) -> DataFrame:
 
 
 def validation_metrics(pairs: DataFrame) -> DataFrame:
-    """Per aspect: pairs, accuracy, mean log loss and the majority-label rate."""
-    loss = -F.log(F.greatest(F.col("p_actual") / 100, F.lit(1e-15)))
+    """Per aspect: pairs, accuracy, mean log loss and the majority-label rate.
+
+    Pairs without a probability of the actual label take no part in the log loss.
+    """
+    loss = F.when(F.col("p_actual").isNotNull(), -F.log(F.greatest(F.col("p_actual") / 100, F.lit(1e-15))))
     per_label = pairs.groupBy("aspect", "actual").agg(F.count(F.lit(1)).alias("n_label"))
     majority = per_label.groupBy("aspect").agg(F.max("n_label").alias("n_major"))
     stats = pairs.groupBy("aspect").agg(

@@ -9,7 +9,9 @@ from aspectlens.operators.scores import ASPECT_PREFIX, ASPECTS, RATING_CLASSES
 
 
 def month_of(ts_col: str = "date"):
-    return F.trunc(F.col(ts_col), "month").cast("date")
+    """First day of the month in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")
 
 
 def with_review_dates(rows: DataFrame, reviews: DataFrame) -> DataFrame:
