@@ -162,7 +162,7 @@ def nearby_counts(businesses: DataFrame, degrees: float = 0.05) -> DataFrame:
 
 
 def nearest_neighbours(businesses: DataFrame, k: int = 5, cell: float = 0.01,
-                       growth: float = 4.0, max_rounds: int = 16) -> DataFrame:
+                       growth: float = 4.0) -> DataFrame:
     """The ``k`` closest other businesses of each business (Euclidean degrees,
     ties by neighbour_id): (business_id, rank, neighbour_id, distance).
 
@@ -196,7 +196,7 @@ def nearest_neighbours(businesses: DataFrame, k: int = 5, cell: float = 0.01,
         [], "s_lat double, s_lon double, rank int, neighbour_id string, distance double")
     pending = spots
     size = cell
-    for _ in range(max_rounds):
+    while True:
         cx, cy = _cells(F.col("latitude"), F.col("longitude"), size)
         here = (pending.select(F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"),
                                cx.alias("_x"), cy.alias("_y"),
@@ -264,7 +264,7 @@ def _nearest_centre(centres: list[tuple[float, float]]) -> Column:
     return F.array_min(F.array(*cands))["i"]
 
 
-def geo_clusters(points: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 200) -> DataFrame:
+def geo_clusters(points: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """Partition points into at most ``k`` clusters that are a Lloyd fixed point:
     every centre is the mean of its members and every point sits with its
     nearest centre (ties to the lower cluster id).
@@ -277,7 +277,7 @@ def geo_clusters(points: DataFrame, k: int = 20, seed: int = 7, max_iter: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    pts = points.select("business_id", "latitude", "longitude").cache()
+    pts = points.select("business_id", "latitude", "longitude").transform(checkpointed)
     n = pts.count()
     if n == 0:
         return pts.sparkSession.createDataFrame(
@@ -292,13 +292,12 @@ def geo_clusters(points: DataFrame, k: int = 20, seed: int = 7, max_iter: int =
                 .orderBy("c").collect())
         return [(r["a"], r["b"]) for r in rows]
 
-    for _ in range(max_iter):
+    stable = False
+    while not stable:
         new = means(centres)
         stable = len(new) == len(centres) and \
-            pts.where(_nearest_centre(centres) != _nearest_centre(new)).limit(1).count() == 0
+            pts.where(_nearest_centre(centres) != _nearest_centre(new)).isEmpty()
         centres = new
-        if stable:
-            break
     assigned = pts.withColumn("cluster_id", _nearest_centre(centres).cast("int"))
     table = pts.sparkSession.createDataFrame(
         [(i, a, b) for i, (a, b) in enumerate(centres)],

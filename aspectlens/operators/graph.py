@@ -84,26 +84,32 @@ def shared_reviewer_pairs(edges: DataFrame, min_shared: int = 3,
             .where(F.col("n_shared") >= min_shared))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(business_id, component_id, component_size) over the business-reviewer graph.
 
     Minimum-label propagation on the bipartite graph: every reviewer takes the
     smallest label among its businesses, then every business the smallest
-    label among its reviewers, until no label changes. Each round is two
-    grouped joins over the links; labels are checkpointed every round, so the
-    lineage never grows with the number of rounds.
+    label among its reviewers and then the label of that label, until nothing
+    changes. The last step halves the way that is left, so long chains take few
+    rounds. Links are stored once and labels every round, so neither the scan of
+    the reviews nor the lineage grows with the number of rounds.
     """
+    edges = edges.transform(checkpointed)
     labels = edges.select("business_id").distinct().withColumn("label", F.col("business_id"))
     labels = labels.transform(checkpointed)
-    for _ in range(max_iter):
+    while True:
         user_min = (edges.join(labels, "business_id").groupBy("user_id")
                     .agg(F.min("label").alias("label")))
         pulled = (edges.join(user_min, "user_id").groupBy("business_id")
                   .agg(F.min("label").alias("candidate")))
-        updated = (labels.join(pulled, "business_id", "left")
-                   .select("business_id", F.least("label", F.coalesce("candidate", "label")).alias("label"),
-                           (F.coalesce("candidate", "label") < F.col("label")).alias("_changed")))
-        updated = updated.transform(checkpointed)
+        lowered = labels.join(pulled, "business_id", "left").select(
+            "business_id", F.col("label").alias("_old"),
+            F.least("label", F.coalesce("candidate", "label")).alias("_near"))
+        further = labels.select(F.col("business_id").alias("_near"), F.col("label").alias("_far"))
+        updated = (lowered.join(further, "_near")
+                   .select("business_id", F.least("_near", "_far").alias("label"),
+                           (F.least("_near", "_far") < F.col("_old")).alias("_changed"))
+                   .transform(checkpointed))
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

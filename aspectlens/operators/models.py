@@ -35,8 +35,11 @@ def _classifier(aspect: str, setting: dict):
 
 
 def encoder_stages(aspect: str, stop_words: list[str], text_col: str = "text",
-                   min_df: float = 2.0, vocab_size: int = 10000) -> list:
-    """Tokenizer, stop words, term counts and IDF, all named after the aspect."""
+                   min_df: float = 2.0, vocab_size: int = 1 << 18) -> list:
+    """Tokenizer, stop words, term counts and IDF, all named after the aspect.
+
+    Every word of two or more labelled texts counts; ``vocab_size`` only bounds the model.
+    """
     return [
         RegexTokenizer(inputCol=text_col, outputCol=f"{aspect}_words", pattern="[A-Za-z]+",
                        gaps=False, toLowercase=True, minTokenLength=1),

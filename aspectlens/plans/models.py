@@ -14,7 +14,6 @@ from aspectlens.operators import cohort as cohort_ops
 from aspectlens.operators import evaluation, labels as label_ops, language, models, words
 from aspectlens.operators.scores import ASPECTS
 from aspectlens.session import checkpointed, scratch_path
-from aspectlens.sources.files import write_csv
 from aspectlens.sources.tables import Tables
 
 # Settings tried per aspect by the tuning job, in grid order.
@@ -28,6 +27,9 @@ TUNING_GRID = [
 ]
 
 
+REVIEWS_PER_PART = 20_000
+
+
 def labelled_splits(t: Tables) -> DataFrame:
     """Cleaned labels with their stratified 80/20 split (seed 2), materialised
     once in the checkpoint folder: every aspect's fit and evaluation reads it."""
@@ -78,17 +80,17 @@ def corpus_for_scoring(t: Tables) -> DataFrame:
 
 def predict_with_models(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str,
                         aspects=ASPECTS) -> DataFrame:
-    """Score every corpus review for each aspect; write a Parquet stage and one
-    CSV folder per aspect (with header) under ``out_dir``; return the stage."""
+    """Score every corpus review for each aspect; write a Parquet stage and the
+    prediction files of each aspect under ``out_dir``; return the stage."""
+    from aspectlens.plans.jobs import write_prediction_files
     t = Tables(spark, data_dir)
     loaded = models.load_models(model_dir, aspects)
-    preds = models.predict_long(corpus_for_scoring(t), loaded)
+    preds = models.predict_long(corpus_for_scoring(t), loaded, keep=("review_id", "business_id", "text"))
     stage = f"{out_dir}/predictions.parquet"
     preds.write.partitionBy("aspect").parquet(stage)
     stored = spark.read.parquet(stage)
-    for aspect in aspects:
-        write_csv(stored.where(F.col("aspect") == aspect).drop("aspect"),
-                  f"{out_dir}/predictions_csv/{aspect}", header=True)
+    numbered = stored.withColumns({"row_index": F.monotonically_increasing_id(), "shard": F.lit("predictions")})
+    write_prediction_files(numbered, f"{out_dir}/predictions_csv", aspects)
     return stored.select("review_id", "business_id", "aspect", "rating", "prob_pos", "prob_neu",
                          "prob_neg", "scored")
 
@@ -136,24 +138,25 @@ def word_embeddings(spark: SparkSession, data_dir: str, size: int = 50, min_coun
     """Word vectors learned from the corpus tokens (MLlib Word2Vec): word, vector."""
     from aspectlens.plans.text import corpus_documents
     docs = corpus_documents(Tables(spark, data_dir)).where(F.size("tokens") > 0)
-    parts = max(1, min(spark.sparkContext.defaultParallelism, 64))
+    # One part per so many reviews: the vectors depend on the corpus, not on the cluster.
+    parts = 1 + docs.count() // REVIEWS_PER_PART
     model = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="tokens",
                      outputCol="vec", numPartitions=parts, maxIter=1).fit(docs)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-def review_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 20,
+def review_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 10,
                   seed: int = 5, top_words: int = 10) -> DataFrame:
-    """Topics of corpus reviews (MLlib online LDA on term counts).
+    """Topics of corpus reviews (MLlib online LDA on term counts), learned from all of them.
 
     One row per corpus review: its topic mixture, dominant topic, that topic's
     weight and top words. The topic word lists are ``k`` short rows.
     """
     from aspectlens.plans.text import corpus_documents
     docs = corpus_documents(Tables(spark, data_dir))
-    cv = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=2.0, vocabSize=10000).fit(docs)
+    cv = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=2.0, vocabSize=1 << 18).fit(docs)
     counted = cv.transform(docs).transform(checkpointed)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="tf",
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="tf",
               topicDistributionCol="mixture").fit(counted.where(F.size("tokens") > 0))
     vocab = cv.vocabulary
     topics = lda.describeTopics(top_words).collect()

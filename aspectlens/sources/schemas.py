@@ -44,11 +44,12 @@ WORD_LIST = _struct(("word", S), ("kind", S), ("lang", S), ("weight", D))
 # Review-level corpus as the scoring jobs read it.
 CORPUS = _struct(("business_id", S), ("review_id", S), ("text", S))
 
-# One aspect's classifier output file: row index inside the file, review and
-# business ids, the rating and three probability texts.
+# One aspect's classifier output file: row index inside the file, business id,
+# the words that were classified, the rating, three probability texts and the
+# review id.
 PREDICTION_FILE = _struct(
-    ("row_index", S), ("review_id", S), ("business_id", S), ("rating", I),
-    ("prob_pos", S), ("prob_neu", S), ("prob_neg", S))
+    ("row_index", S), ("business_id", S), ("text", S), ("rating", I),
+    ("prob_pos", S), ("prob_neu", S), ("prob_neg", S), ("review_id", S))
 
 # Lexicon score file as written by the polarity job; ``id`` is the business id.
 POLARITY_FILE = _struct(
