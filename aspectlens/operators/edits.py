@@ -21,27 +21,35 @@ def edit_summary(edits: DataFrame) -> DataFrame:
         F.max("edited_at").alias("last_edited_at"))
 
 
-def apply_review_edits(reviews: DataFrame, edits: DataFrame) -> DataFrame:
-    """Current state of every review that has not been deleted.
+def merge_edits(reviews: DataFrame, edits: DataFrame) -> DataFrame:
+    """``reviews`` with edited stars and texts and without deleted reviews.
 
-    ``reviews`` must have repeated rows collapsed. Edits naming unknown reviews
-    fall away in the left join; applying the same edits again changes nothing.
+    All columns stay, and ``last_edited_at`` is added or moved on. ``reviews``
+    must have repeated rows collapsed. Edits naming unknown reviews fall away in
+    the left join; applying the same edits again changes nothing.
     """
-    summary = edit_summary(edits)
-    merged = reviews.join(summary, "review_id", "left")
+    merged = reviews.join(edit_summary(edits).withColumnRenamed("last_edited_at", "_edited"), "review_id", "left")
+    edited = F.greatest("last_edited_at", "_edited") if "last_edited_at" in reviews.columns else F.col("_edited")
     return (merged.where(F.coalesce(F.col("_deleted"), F.lit(0)) == 0)
-            .select("review_id", "business_id", "user_id",
-                    F.coalesce("_stars", "stars").alias("stars"),
-                    F.coalesce("_text", "text").alias("text"),
-                    "date", "last_edited_at"))
+            .withColumns({"stars": F.coalesce("_stars", "stars"), "text": F.coalesce("_text", "text"),
+                          "last_edited_at": edited})
+            .drop("_deleted", "_stars", "_text", "_edited"))
+
+
+def apply_review_edits(reviews: DataFrame, edits: DataFrame) -> DataFrame:
+    """Current state of every review that has not been deleted."""
+    return merge_edits(reviews, edits).select("review_id", "business_id", "user_id", "stars", "text",
+                                              "date", "last_edited_at")
 
 
 def drop_deleted_review_rows(rows: DataFrame, current_reviews: DataFrame) -> DataFrame:
-    """Keep rows whose review_id is NULL or names a current review."""
-    present = current_reviews.select("review_id").withColumn("_present", F.lit(True))
-    return (rows.join(present, "review_id", "left")
-            .where(F.col("review_id").isNull() | F.col("_present"))
-            .drop("_present"))
+    """Keep rows whose review_id is NULL or names a current review.
+
+    Rows without an id never enter the join, where they would share one task.
+    """
+    named = rows.where(F.col("review_id").isNotNull())
+    return (named.join(current_reviews.select("review_id"), "review_id", "left_semi").select(rows.columns)
+            .unionByName(rows.where(F.col("review_id").isNull())))
 
 
 def edited_texts(reviews: DataFrame, edits: DataFrame) -> DataFrame:

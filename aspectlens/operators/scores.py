@@ -19,7 +19,7 @@ RATING_CLASSES = {1: "positive", 2: "neutral", 3: "negative"}
 POLARITY_SCORES = ("composite", "positive", "neutral", "negative")
 
 
-def parse_aspect_scores(aspect_score: DataFrame) -> DataFrame:
+def parse_aspect_scores(aspect_score: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed long predictions: numeric probabilities and a ``scored`` flag.
 
     ``scored`` is true when the three parsed probabilities (NULL as 0) sum above
@@ -28,7 +28,7 @@ def parse_aspect_scores(aspect_score: DataFrame) -> DataFrame:
     probs = {c: parse_probability(F.col(c)) for c in ("prob_pos", "prob_neu", "prob_neg")}
     total = sum((F.coalesce(v, F.lit(0.0)) for v in probs.values()), F.lit(0.0))
     return aspect_score.select(
-        "shard", "aspect", "row_index", "review_id", "business_id", "rating",
+        "shard", "aspect", "row_index", "review_id", "business_id", *extra, "rating",
         *[v.alias(k) for k, v in probs.items()],
         (total > 0).alias("scored"))
 

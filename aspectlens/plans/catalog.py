@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aspectlens.plans import geo, jobs, models, network, quality, relational, streams, text
+from aspectlens.plans import geo, insights, jobs, models, network, quality, relational, streams, text
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "select_cohort": relational.select_cohort,
     "select_cohort_token_mode": relational.select_cohort_token_mode,
     "reviewed_cohort_businesses": relational.reviewed_cohort_businesses,
     "business_reviews": relational.business_reviews,
-    "review_corpus": relational.review_corpus,
+    "review_corpus": jobs.written_review_corpus,
     "review_preview": relational.review_preview,
     "import_aspect_scores": relational.import_aspect_scores,
     "scored_predictions": relational.scored_predictions,
@@ -38,9 +38,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "specific_categories": quality.specific_categories,
     "clean_review_text": quality.clean_review_text,
     "review_text_length": quality.review_text_length,
-    "ingest_business": quality.ingest_business,
-    "ingest_reviews": quality.ingest_reviews,
-    "import_aspect_labels": quality.import_aspect_labels,
+    "ingest_business": jobs.ingested_business,
+    "ingest_reviews": jobs.ingested_reviews,
+    "import_aspect_labels": jobs.imported_aspect_labels,
     "label_conflicts": quality.label_conflicts,
     "label_class_balance": quality.label_class_balance,
     "stratified_label_split": quality.stratified_label_split,
@@ -54,8 +54,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stars_vs_sentiment": quality.stars_vs_sentiment,
     "top_businesses_by_aspect": quality.top_businesses_by_aspect,
     "aspect_share_confidence": quality.aspect_share_confidence,
-    "apply_review_edits": quality.apply_review_edits,
-    "refresh_scorecard_after_edits": quality.refresh_scorecard_after_edits,
+    "apply_review_edits": jobs.edited_review_table,
+    "refresh_scorecard_after_edits": jobs.refreshed_scorecard,
     "edited_review_sentiment_shift": quality.edited_review_sentiment_shift,
     "business_lookup": quality.business_lookup,
     "nearby_business_counts": geo.nearby_business_counts,
@@ -90,4 +90,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "incremental_review_ingest": streams.incremental_review_ingest,
     "stream_daily_review_counts": streams.stream_daily_review_counts,
     "stream_business_scorecard": streams.stream_business_scorecard,
+    "prediction_file_exchange": jobs.prediction_file_exchange,
+    "publish_result_tables": jobs.publish_result_tables,
+    "restaurant_review_lookup": jobs.restaurant_review_lookup,
+    "review_version_history": insights.review_version_history,
+    "erase_reviewer_data": insights.erase_reviewer_data,
+    "rating_turning_points": insights.rating_turning_points,
+    "error_corrected_scorecard": insights.error_corrected_scorecard,
+    "star_drivers": insights.star_drivers,
+    "praise_and_complaint_phrases": insights.praise_and_complaint_phrases,
+    "next_reviews_to_label": insights.next_reviews_to_label,
 }

@@ -18,14 +18,18 @@ from aspectlens.operators import scores as score_ops
 from aspectlens.operators.scores import ASPECTS
 from aspectlens.session import checkpointed, scratch_path
 from aspectlens.sources import schemas
-from aspectlens.sources.files import (publish_table, read_csv, read_json, write_csv, write_json,
+from aspectlens.operators.words import normalized_tokens
+from aspectlens.sources.files import (CSV_WRITE_OPTIONS, publish_table, read_csv, read_json, write_csv, write_json,
                                       write_text_pairs)
-from aspectlens.sources.tables import Tables, distinct_aspect_scores, distinct_polarity, distinct_reviews
+from aspectlens.sources.tables import (Tables, distinct_aspect_scores, distinct_polarity, distinct_reviews,
+                                        table_path)
 
 
 # Hash buckets of the published review detail table: a refresh rewrites only
 # the buckets holding changed reviews.
 DETAIL_BUCKETS = 32
+# Scorecard columns that only repeat the business table.
+BUSINESS_FIELDS = ("name", "latitude", "longitude", "categories", "stars", "review_count")
 
 
 def read_input(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
@@ -39,16 +43,45 @@ def read_input(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     raise ValueError(f"unknown input format {fmt!r}")
 
 
+def write_prediction_files(predictions: DataFrame, out_dir: str, aspects=ASPECTS) -> dict[str, str]:
+    """Predictions as CSV files with a header, one folder per aspect and in it one
+    per ``shard``. Returns the folder of each aspect.
+
+    ``predictions`` holds the columns of the file layout, ``aspect`` and ``shard``.
+    """
+    columns = [F.col(f.name).cast(f.dataType) for f in schemas.PREDICTION_FILE]
+    for aspect in aspects:
+        rows = predictions.where(F.col("aspect") == aspect).select(*columns, "shard").repartition("shard")
+        (rows.write.options(**CSV_WRITE_OPTIONS).option("header", "true").partitionBy("shard")
+         .csv(f"{out_dir}/{aspect}"))
+    return {aspect: f"{out_dir}/{aspect}" for aspect in aspects}
+
+
 def read_prediction_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Classifier output CSV files (header, declared schema, one folder per aspect)
-    as one long table; each row records the file it came from as ``shard``."""
+    as one long table. ``shard`` names where each row came from: the shard it was
+    written under or, for files from elsewhere, the file."""
     frames = None
     for aspect, path in paths.items():
-        df = read_csv(spark, path, schemas.PREDICTION_FILE, header=True, with_file_name=True)
-        df = df.withColumn("aspect", F.lit(aspect))
+        df = read_csv(spark, path, schemas.PREDICTION_FILE, header=True)
+        source = F.col("shard").cast("string") if "shard" in df.columns else F.col("_metadata.file_name")
+        df = df.withColumn("shard", source).withColumn("aspect", F.lit(aspect))
         frames = df if frames is None else frames.unionByName(df)
-    return frames.select("row_index", "review_id", "business_id", "aspect", "rating",
-                         "prob_pos", "prob_neu", "prob_neg", "shard")
+    return frames
+
+
+def prediction_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imported predictions written as the CSV files that other tools exchange, with
+    the words the classifier read, and imported again from those files."""
+    t = Tables(spark, data_dir)
+    scores = distinct_aspect_scores(t.aspect_score)
+    read_words = normalized_tokens(distinct_reviews(t.review.select("review_id", "text")), t.word_list)
+    named = (scores.where(F.col("review_id").isNotNull())
+             .join(read_words.select("review_id", F.col("tokens_text").alias("text")), "review_id", "left"))
+    rows = named.unionByName(scores.where(F.col("review_id").isNull()), allowMissingColumns=True)
+    paths = write_prediction_files(rows.withColumn("text", F.coalesce("text", F.lit(""))),
+                                   scratch_path(spark, "prediction_files"))
+    return score_ops.parse_aspect_scores(read_prediction_files(spark, paths), extra=("text",))
 
 
 def review_corpus_job(spark: SparkSession, business_path: str, review_path: str, out_dir: str,
@@ -143,17 +176,10 @@ def polarity_job(spark: SparkSession, corpus: DataFrame, word_list: DataFrame, o
 
 def merge_review_edits(spark: SparkSession, table_path: str, review_edit: DataFrame) -> DataFrame:
     """Merge edits into the stored review table at ``table_path`` by review_id:
-    edited reviews are updated and deleted ones removed. The merged table is
-    checkpointed before it replaces the stored files, and running the same
-    edits again leaves the table unchanged."""
-    stored = spark.read.parquet(table_path)
-    merged = edit_ops.apply_review_edits(stored.select(*[c for c in stored.columns if c != "last_edited_at"]),
-                                         review_edit)
-    if "last_edited_at" in stored.columns:
-        previous = stored.select("review_id", F.col("last_edited_at").alias("_prev"))
-        merged = (merged.join(previous, "review_id", "left")
-                  .withColumn("last_edited_at", F.coalesce("last_edited_at", "_prev")).drop("_prev"))
-    merged = merged.transform(checkpointed)
+    edited reviews are updated, deleted ones removed and all columns kept. The
+    merged table is checkpointed before it replaces the stored files, and running
+    the same edits again leaves the table unchanged."""
+    merged = edit_ops.merge_edits(spark.read.parquet(table_path), review_edit).transform(checkpointed)
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 
@@ -162,12 +188,14 @@ def refresh_scorecard_job(spark: SparkSession, t: Tables, published: str) -> Dat
     """Recompute the scorecard without deleted reviews and sync the published
     table: changed rows replaced, businesses that no longer qualify removed."""
     current = edit_ops.apply_review_edits(t.reviews, t.review_edit)
+    cohort = cohort_ops.select_cohort(t.business)
     card = score_ops.business_scorecard(
-        cohort_ops.select_cohort(t.business),
-        edit_ops.drop_deleted_review_rows(t.aspect_scores, current),
-        edit_ops.drop_deleted_review_rows(t.polarity, current))
-    card = card.drop("name", "latitude", "longitude", "categories", "stars", "review_count")
-    return publish_table(card, published, ["business_id"], mode="sync")
+        cohort,
+        edit_ops.drop_deleted_review_rows(
+            distinct_aspect_scores(cohort_ops.cohort_rows(t.aspect_score, cohort)), current),
+        edit_ops.drop_deleted_review_rows(
+            distinct_polarity(cohort_ops.cohort_rows(t.polarity_score, cohort, "id")), current))
+    return publish_table(card.drop(*BUSINESS_FIELDS), published, ["business_id"], mode="sync")
 
 
 def raw_review_scorecard_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -189,6 +217,81 @@ def raw_review_scorecard_job(spark: SparkSession, data_dir: str, out_dir: str) -
     return publish_table(stored, f"{out_dir}/published_scorecard", ["business_id"], mode="sync")
 
 
+def written_review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews of Toronto restaurants, written as Parquet, CSV, JSON Lines and text."""
+    out = scratch_path(spark, "review_corpus")
+    review_corpus_job(spark, table_path(data_dir, "business"), table_path(data_dir, "review"), out, "parquet")
+    return spark.read.schema(schemas.CORPUS).parquet(f"{out}/corpus.parquet")
+
+
+def ingested_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business rows flagged usable or not, split into a clean and a quarantine table."""
+    return ingest_business_job(spark, table_path(data_dir, "business"), scratch_path(spark, "ingest_business"), "parquet")
+
+
+def ingested_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviews flagged usable or not, split into a clean and a quarantine table."""
+    return ingest_reviews_job(spark, table_path(data_dir, "review"), table_path(data_dir, "business"),
+                              scratch_path(spark, "ingest_reviews"), "parquet")
+
+
+def imported_aspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned hand labels, written as one labelled CSV set per aspect with a report of
+    the dropped rows beside them."""
+    t, out = Tables(spark, data_dir), scratch_path(spark, "import_aspect_labels")
+    write_json(import_labels_job(spark, t.aspect_label, out), f"{out}/dropped_rows")
+    return label_ops.clean_labels(t.aspect_label)
+
+
+def edited_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every review after edits and deletions were merged into a stored
+    copy of the review table."""
+    t, stored = Tables(spark, data_dir), f"{scratch_path(spark, 'apply_review_edits')}/review"
+    t.reviews.write.parquet(stored)
+    return merge_review_edits(spark, stored, t.review_edit).select(
+        "review_id", "business_id", "user_id", "stars", "text", "date", "last_edited_at")
+
+
+def refreshed_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published scorecard after deleted reviews stopped counting: changed businesses
+    are replaced and those that no longer qualify removed."""
+    t, published = Tables(spark, data_dir), f"{scratch_path(spark, 'refresh_scorecard')}/scorecard"
+    cohort = cohort_ops.select_cohort(t.business)
+    before = score_ops.business_scorecard(cohort, distinct_aspect_scores(cohort_ops.cohort_rows(t.aspect_score, cohort)),
+                                          distinct_polarity(cohort_ops.cohort_rows(t.polarity_score, cohort, "id")))
+    publish_table(before.drop(*BUSINESS_FIELDS), published, ["business_id"], mode="overwrite")
+    return refresh_scorecard_job(spark, t, published)
+
+
+def publish_result_tables(spark: SparkSession, data_dir: str, scorecard_name: str = "business_combined",
+                          detail_name: str = "review_sample", format: str = "parquet",
+                          options: dict[str, str] | None = None) -> DataFrame:
+    """Publish the scorecard and the review detail table under names that other tools can
+    query, and report what the named tables hold. Publishing again replaces their rows."""
+    from aspectlens.plans import relational
+    counts = None
+    for name, rows, key in ((scorecard_name, relational.business_scorecard(spark, data_dir), "business_id"),
+                            (detail_name, relational.review_detail_table(spark, data_dir), "review_id")):
+        rows.write.mode("overwrite").format(format).options(**(options or {})).saveAsTable(name)
+        spark.catalog.refreshTable(name)
+        one = spark.table(name).agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct(key).alias("n_keys"))
+        one = one.select(F.lit(name).alias("table_name"), "n_rows", "n_keys")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
+def restaurant_review_lookup(spark: SparkSession, data_dir: str, name: str = "Lakeshore Noodle Hall") -> DataFrame:
+    """Scored reviews of every cohort restaurant with exactly this name, from the detail table.
+
+    The businesses are narrowed by name first, so only their reviews are read on.
+    """
+    t = Tables(spark, data_dir)
+    cohort = cohort_ops.select_cohort(t.business).where(F.col("name") == F.lit(name))
+    scores = distinct_aspect_scores(cohort_ops.cohort_rows(t.aspect_score, cohort))
+    return score_ops.review_detail(cohort, cohort_ops.cohort_reviews(cohort, t.review),
+                                   score_ops.parse_aspect_scores(scores))
+
+
 def published_business_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Toronto restaurant scorecard, written as JSON Lines and published as a
     table keyed by business_id under a fresh output folder."""

@@ -100,9 +100,10 @@ def write_text_pairs(df: DataFrame, key: str, value: str, path: str,
         .write.mode(mode).text(path)
 
 
-def read_table_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_table_if_exists(spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet",
+                         options: dict[str, str] | None = None) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(format).options(**(options or {})).load(path)
     except Exception as exc:  # missing path
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
@@ -136,8 +137,8 @@ def publish_table(df: DataFrame, path: str, keys: list[str], mode: str = "upsert
         df = df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     schema = df.schema
     current = None
-    if mode == "upsert" and format == "parquet":
-        current = read_table_if_exists(spark, path, schema)
+    if mode == "upsert":
+        current = read_table_if_exists(spark, path, schema, format, writer_opts)
     if mode not in ("overwrite", "sync", "upsert"):
         raise ValueError(f"unknown publish mode: {mode!r}")
     if current is None:
