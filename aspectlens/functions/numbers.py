@@ -22,11 +22,6 @@ def argmax_class(*values: Column) -> Column:
     return F.array_position(arr, F.array_max(arr)).cast("int")
 
 
-def round_half_away(value: Column, digits: int) -> Column:
-    """Round half away from zero on the decimal value of a double."""
-    return F.round(value, digits)
-
-
 def ten_thousandths(value: Column) -> Column:
     """A score with at most four decimals as an exact integer count of 1e-4."""
     return F.round(value * 10000).cast("long")

@@ -43,11 +43,14 @@ def orphan_reviews(business: DataFrame, reviews: DataFrame) -> DataFrame:
 def repeated_review_rows(review: DataFrame) -> DataFrame:
     """Review ids with two or more raw rows; ``identical`` when all rows are equal.
 
-    Equality of every row is tested as min(row) <=> max(row) over the group, a
-    streaming aggregate: no group is ever collected.
+    Ids are counted first, so only rows of repeated ids are compared. Equality of
+    every row is tested as min(row) <=> max(row) over the group, a streaming
+    aggregate: no group is ever collected.
     """
     row = F.struct(*[F.col(c) for c in review.columns])
-    return (review.groupBy("review_id")
+    counts = review.groupBy("review_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    same_id = review["review_id"].eqNullSafe(counts["review_id"])
+    return (review.join(counts, same_id, "left_semi").groupBy("review_id")
             .agg(F.count(F.lit(1)).alias("n_copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
             .where(F.col("n_copies") >= 2)
             .select("review_id", "n_copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))

@@ -50,14 +50,18 @@ def competitor_pairs(businesses: DataFrame, degrees: float | None = 0.05,
     ``degrees`` is None, lies within ``degrees`` in both latitude and longitude
     (bounds included). The join key is (grid cell, category prefix): targets
     emit their nine neighbouring cells per specific category, candidates their
-    own cell per prefix of length 1 to 3 of their categories string.
+    own cell per prefix of length 1 to 3 of their categories string. A category
+    that starts with another one of the target's adds nothing and is dropped
+    first, so that no pair is found twice.
     """
     k = PREFIX_KEY_LENGTH
     pts = located(businesses) if degrees is not None else businesses
     targets = pts.select(
         F.col("business_id").alias("target_id"), F.col("name").alias("t_name"),
         F.col("latitude").alias("t_lat"), F.col("longitude").alias("t_lon"),
-        F.explode(F.array_distinct(specific_category_list(F.col("categories"), generic))).alias("t_cat"))
+        F.array_distinct(specific_category_list(F.col("categories"), generic)).alias("cs"))
+    shortest = F.filter("cs", lambda c: ~F.exists("cs", lambda o: (o != c) & c.startswith(o)))
+    targets = targets.withColumn("t_cat", F.explode(shortest)).drop("cs")
     targets = targets.withColumn("key", F.substring("t_cat", 1, k))
     prefixes = F.array_distinct(F.array(*[F.substring("categories", 1, n) for n in range(1, k + 1)]))
     cands = pts.where(F.col("categories").isNotNull()).select(
@@ -81,8 +85,7 @@ def competitor_pairs(businesses: DataFrame, degrees: float | None = 0.05,
         cond = cond & (F.abs(F.col("latitude") - F.col("t_lat")) <= degrees) \
                     & (F.abs(F.col("longitude") - F.col("t_lon")) <= degrees)
     return (joined.where(cond)
-            .select("target_id", "competitor_id", "competitor_name", "latitude", "longitude")
-            .dropDuplicates(["target_id", "competitor_id"]))
+            .select("target_id", "competitor_id", "competitor_name", "latitude", "longitude"))
 
 
 def competitor_geojson(pairs: DataFrame) -> DataFrame:

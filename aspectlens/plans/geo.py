@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aspectlens.operators import cohort as cohort_ops
 from aspectlens.operators import competition, geo
 from aspectlens.plans.relational import business_scorecard
+from aspectlens.session import checkpointed
 from aspectlens.sources.tables import Tables
 
 
@@ -28,19 +29,19 @@ def nearest_cohort_neighbours(spark: SparkSession, data_dir: str, k: int = 5) ->
 def similar_business_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scorecard business: differently named scorecard businesses sharing a
     specific category, anywhere in the cohort."""
-    return geo.similar_counts(business_scorecard(spark, data_dir))
+    return geo.similar_counts(business_scorecard(spark, data_dir).transform(checkpointed))
 
 
 def competitor_report(spark: SparkSession, data_dir: str, degrees: float = 0.05) -> DataFrame:
     """Per scorecard business: nearby, differently named businesses sharing a
     specific category, as map points."""
-    return geo.competitor_pairs(business_scorecard(spark, data_dir), degrees)
+    return geo.competitor_pairs(business_scorecard(spark, data_dir).transform(checkpointed), degrees)
 
 
 def competitor_sentiment_gap(spark: SparkSession, data_dir: str, degrees: float = 0.05) -> DataFrame:
     """Per scorecard business with competitors: its sentiment and positive
     shares against its competitors' in the box, and the gaps."""
-    card = business_scorecard(spark, data_dir)
+    card = business_scorecard(spark, data_dir).transform(checkpointed)
     return competition.sentiment_gap(card, geo.competitor_pairs(card, degrees))
 
 

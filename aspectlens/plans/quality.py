@@ -9,7 +9,7 @@ from aspectlens.functions.text import clean_text, text_length
 from aspectlens.operators import audits, edits, evaluation, labels, trends
 from aspectlens.operators import cohort as cohort_ops
 from aspectlens.operators import scores as score_ops
-from aspectlens.sources.tables import Tables, distinct_reviews
+from aspectlens.sources.tables import Tables, distinct_aspect_scores, distinct_polarity, distinct_reviews
 
 
 def review_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,17 +154,25 @@ def aspect_rating_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         score_ops.parse_aspect_scores(t.aspect_scores), t.reviews, labels.clean_labels(t.aspect_label))
 
 
+def _review_dates(t: Tables) -> DataFrame:
+    """The date of every review; score rows may name reviews of any business."""
+    return distinct_reviews(t.review.select("review_id", "date"))
+
+
 def aspect_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rating counts per aspect over Toronto restaurants."""
     t = Tables(spark, data_dir)
-    return trends.aspect_sentiment_by_month(t.aspect_scores, t.reviews,
-                                            cohort_ops.select_cohort(t.business))
+    cohort = cohort_ops.select_cohort(t.business)
+    scores = distinct_aspect_scores(cohort_ops.cohort_rows(t.aspect_score, cohort))
+    return trends.aspect_sentiment_by_month(scores, _review_dates(t), cohort)
 
 
 def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean composite per restaurant and month with a three-month rolling mean."""
     t = Tables(spark, data_dir)
-    return trends.monthly_sentiment_trend(t.polarity, t.reviews, cohort_ops.select_cohort(t.business))
+    cohort = cohort_ops.select_cohort(t.business)
+    polarity = distinct_polarity(cohort_ops.cohort_rows(t.polarity_score, cohort, "id"))
+    return trends.monthly_sentiment_trend(polarity, _review_dates(t), cohort)
 
 
 def stars_vs_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,4 +229,4 @@ def business_lookup(spark: SparkSession, data_dir: str, name: str = "Lakeshore N
     """Dashboard figures of one scorecard business found by exact name."""
     from aspectlens.operators.geo import lookup_by_name
     from aspectlens.plans.relational import business_scorecard
-    return lookup_by_name(business_scorecard(spark, data_dir), name)
+    return lookup_by_name(business_scorecard(spark, data_dir, name), name)

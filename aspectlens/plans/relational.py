@@ -96,10 +96,15 @@ def cohort_score_rows(t: Tables, cohort: DataFrame) -> tuple[DataFrame, DataFram
     return scores, polarity
 
 
-def business_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per Toronto restaurant: aspect rating counts and mean lexicon sentiment."""
+def business_scorecard(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Per Toronto restaurant: aspect rating counts and mean lexicon sentiment.
+
+    With a ``name`` only restaurants of exactly that name are computed.
+    """
     t = Tables(spark, data_dir)
     cohort = cohort_ops.select_cohort(t.business)
+    if name is not None:
+        cohort = cohort.where(F.col("name") == F.lit(name))
     return score_ops.business_scorecard(cohort, *cohort_score_rows(t, cohort))
 
 
