@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from aspectlens.session import checkpointed
 
 
+#: Links that one task handles, so that the many passes over few links stay small.
+LINKS_PER_PART = 100_000
+
+
 def _with_smallest(links: DataFrame) -> DataFrame:
     """(node, other, least): every link beside the smallest end of its node's links."""
     least = links.groupBy("node").agg(F.min("other").alias("_least"))
@@ -15,19 +19,18 @@ def _with_smallest(links: DataFrame) -> DataFrame:
             .select("node", "other", F.least("node", "_least").alias("least")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, parts: int) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node it can see."""
     both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    return (_with_smallest(both).where(F.col("other") > F.col("node"))
-            .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
+    return (_with_smallest(both.coalesce(parts)).where(F.col("other") > F.col("node"))
+            .select(F.col("other").alias("node"), F.col("least").alias("other")).coalesce(parts).distinct())
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, parts: int) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
-    stars = _with_smallest(links)
     ends = F.array(F.col("node"), F.col("other"))
-    return (stars.select(F.explode(ends).alias("node"), F.col("least").alias("other"))
-            .where(F.col("node") > F.col("other")).distinct())
+    return (_with_smallest(links.coalesce(parts)).select(F.explode(ends).alias("node"), F.col("least").alias("other"))
+            .where(F.col("node") > F.col("other")).coalesce(parts).distinct())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = tuple(stars.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(node, other))")).first())
         if state == before or state[0] == 0:
             break
-        before = state
-        stars = _small_star(_large_star(stars)).transform(checkpointed)
+        before, parts = state, 1 + state[0] // LINKS_PER_PART
+        stars = _small_star(_large_star(stars, parts), parts).coalesce(parts).transform(checkpointed)
     roots = stars.select("other").distinct().select(F.col("other").alias("node"), F.col("other").alias("root"))
     return stars.select("node", F.col("other").alias("root")).unionByName(roots)
