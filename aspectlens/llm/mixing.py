@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aspectlens.llm.shingles import word_hashes
 from aspectlens.llm.storage import stored
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -27,14 +28,23 @@ SPARE = 0.02
 TOPIC_BITS = 2
 
 
+def _word_balance(text: str) -> list[float]:
+    words = word_hashes(text.encode("utf-8", "surrogatepass").split())
+    bits = np.arange(TOPIC_BITS, dtype=np.uint64)[:, None]
+    balance = 1 - 2 * ((words >> bits) & np.uint64(1)).mean(axis=1) if len(words) else np.zeros(TOPIC_BITS)
+    return [float(x) for x in balance]
+
+
 def word_scores(text: Column) -> Column:
     """``TOPIC_BITS`` numbers per text, each the balance of two fixed random halves of all words.
 
     Texts on one subject share words and so lean the same way.
     """
-    halves = F.transform(F.split(text, r"\s+"), lambda word: F.crc32(word))
-    score = lambda bit: F.aggregate(halves, F.lit(0.0), lambda total, h: total + 1.0 - 2.0 * F.getbit(h, F.lit(bit)))
-    return F.array(*[score(bit) / F.greatest(F.size(halves), F.lit(1)) for bit in range(TOPIC_BITS)])
+    @F.pandas_udf("array<double>")
+    def scores(texts: pd.Series) -> pd.Series:
+        return texts.map(_word_balance)
+
+    return scores(text)
 
 
 def tempered_shares(tokens: pd.Series, power: float) -> pd.Series:
