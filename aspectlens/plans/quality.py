@@ -83,19 +83,6 @@ def review_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
         t.review.select("review_id", text_length(F.col("text")).cast("int").alias("n_chars")))
 
 
-def ingest_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business rows flagged usable or not, with the first failing reason."""
-    t = Tables(spark, data_dir)
-    return audits.business_flags(t.business).select("business_id", "valid", "reason")
-
-
-def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct reviews flagged usable or not, with the first failing reason."""
-    t = Tables(spark, data_dir)
-    flags = audits.review_flags(t.review, t.business).select("review_id", "valid", "reason")
-    return distinct_reviews(flags)
-
-
 def import_aspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned hand labels: normalised aspect, valid labels, conflicts resolved."""
     t = Tables(spark, data_dir)
@@ -215,16 +202,6 @@ def edited_review_sentiment_shift(spark: SparkSession, data_dir: str) -> DataFra
                         .alias("composite_shift"))
 
 
-def refresh_scorecard_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard without score rows of deleted or unknown reviews."""
-    t = Tables(spark, data_dir)
-    current = edits.apply_review_edits(t.reviews, t.review_edit)
-    scores = edits.drop_deleted_review_rows(t.aspect_scores, current)
-    polarity = edits.drop_deleted_review_rows(t.polarity, current)
-    card = score_ops.business_scorecard(cohort_ops.select_cohort(t.business), scores, polarity)
-    return card.drop("name", "latitude", "longitude", "categories", "stars", "review_count")
-
-
 def business_lookup(spark: SparkSession, data_dir: str, name: str = "Lakeshore Noodle Hall") -> DataFrame:
     """Dashboard figures of one scorecard business found by exact name."""
     from aspectlens.operators.geo import lookup_by_name
