@@ -38,6 +38,9 @@ UNITS = frozenset(
 #: A word, a number with its decimals, a currency or percent sign, or the end of a sentence.
 _TOKEN = re.compile(r"\d+(?:[.,:]\d+)*|\w+|[%$£€°.!?\n]")
 _PLAIN, _NUMBER, _NAME, _UNIT, _END = range(5)
+#: By first character: what kind of token it starts, and whether it is a capital.
+_KINDS = np.array([_END if chr(c) in ".!?\n" else _NUMBER if chr(c).isdigit() else _PLAIN for c in range(1 << 16)], np.int8)
+_CAPITAL = np.array([chr(c).isupper() for c in range(1 << 16)])
 _HASHES = word_hashes(["", "<number>", "<name>", "<unit>", ""])
 
 
@@ -50,9 +53,9 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = _TOKEN.findall(text or "")
     lower = np.empty(len(words), dtype=object)
     lower[:] = [x.lower() for x in words]
-    first = [x[0] for x in words]
-    kinds = np.array([_END if x in ".!?\n" else _NUMBER if x.isdigit() else _PLAIN for x in first], dtype=np.int8)
-    capital = np.array([x.isupper() for x in first], dtype=bool)
+    first = np.frombuffer("".join([x[0] for x in words]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    first = np.where(first < len(_KINDS), first, 0)
+    kinds, capital = _KINDS[first], _CAPITAL[first]
     inside = np.concatenate([[False], kinds[:-1] != _END])[:len(kinds)]
     kinds[capital & inside & (kinds == _PLAIN)] = _NAME
     for number in np.flatnonzero(kinds == _NUMBER):
