@@ -96,6 +96,29 @@ def _template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Dat
         cut, "id long, spot long, window long, slots array<string>, n_words long")
 
 
+def _value_consistency(pairs: list[tuple[int, int, list[str], list[str]]]) -> float:
+    """Distinct item values over distinct (item value, document value) pairs, 1 without values.
+
+    ``pairs`` holds (item spot, document spot, item values, document values) of equal windows.
+    A phrase that an item repeats has equal windows at several spots. Each window of the item
+    is compared with the one in the document that continues the window before it, so that
+    the values of one repetition are not held against those of another. The first window may
+    begin at any of its spots; the best beginning counts.
+    """
+    spots: dict[int, list[tuple[int, list[str], list[str]]]] = {}
+    for item_spot, spot, item_slots, slots in pairs:
+        spots.setdefault(item_spot, []).append((spot - item_spot, item_slots, slots))
+    order = sorted(spots)
+    best = 0.0
+    for shift in sorted({x[0] for x in spots[order[0]]}):
+        values = set()
+        for item_spot in order:
+            shift, item_slots, slots = min(spots[item_spot], key=lambda x: (abs(x[0] - shift), x[0]))
+            values.update(zip(item_slots, slots))
+        best = max(best, len({x[0] for x in values}) / len(values) if values else 1.0)
+    return best
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE,
                     min_consistency: float = MIN_CONSISTENCY, id_col: str = "doc_id",
                     text_col: str = "text", item_col: str = "item_id") -> DataFrame:
@@ -124,14 +147,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
     place = F.explode(F.array(F.floor(shift / (2 * F.col("length"))) * 2,
                               F.floor((shift + F.col("length")) / (2 * F.col("length"))) * 2 + 1))
     lined = hits.join(items, "window").select(F.col("id").alias("doc_id"), "item_id", "n_windows", "window",
-                                              F.arrays_zip("item_slots", "slots").alias("values"), place.alias("place"))
+                                              F.struct("item_spot", "spot", "item_slots", "slots").alias("pair"),
+                                              place.alias("place"))
     found = (lined.groupBy("doc_id", "item_id", "place", "n_windows")
-             .agg(F.countDistinct("window").alias("n"),
-                  F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
+             .agg(F.countDistinct("window").alias("n"), F.collect_set("pair").alias("pairs"))
              .withColumn("share", F.col("n") / F.col("n_windows")).where(F.col("share") >= min_share))
-    named = F.size(F.array_distinct(F.col("values.item_slots")))
-    consistency = F.when(F.size("values") == 0, 1.0).otherwise(named / F.size("values"))
-    return (found.withColumn("consistency", consistency).where(F.col("consistency") >= min_consistency)
+    consistency = F.udf(_value_consistency, "double", useArrow=False)
+    return (found.withColumn("consistency", consistency("pairs")).where(F.col("consistency") >= min_consistency)
             .groupBy("doc_id", "item_id")
             .agg(F.max("share").alias("share"), F.max("consistency").alias("consistency")))
 

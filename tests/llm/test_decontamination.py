@@ -30,6 +30,14 @@ def test_values_without_one_counterpart_are_another_text(spark):
     assert _found(spark, [(1, MIXED), (2, item)], [(1, item)]) == {(2, 1)}
 
 
+def test_item_that_repeats_a_phrase(spark):
+    item = "Tom buys 3 bags of rice. Ann buys 5 bags of rice. How many bags do they have?"
+    changed = item.replace("3", "8").replace("5", "2")
+    filler = "Some other sentence about the weather in spring. "
+    rows = [(i, filler * i + item + " " + filler) for i in range(6)] + [(9, filler + changed), (10, filler * 9)]
+    assert _found(spark, rows, [(1, item)]) == {(i, 1) for i in (0, 1, 2, 3, 4, 5, 9)}
+
+
 def test_odd_benchmarks(spark):
     items = [(1, None), (2, ""), (None, ITEM), (3, ITEM), (4, ITEM), (3, ITEM), (5, "too short")]
     assert _found(spark, [(1, ITEM), (1, ITEM), (2, "far too short a text")], items) == {(1, 3), (1, 4)}
