@@ -5,6 +5,9 @@ other words stay. Windows of five template words are hashed and joined with the
 the benchmark items. Where enough windows of an item line up in one part of a document, the
 exchanged values are compared: a re-parameterised question puts one value for another
 throughout, while text that merely has the same shape does not.
+
+Items whose template says too little, such as bare arithmetic, lists of numbers or titles, are
+searched for by windows of their own lower-cased words.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from aspectlens.llm.shingles import windows, word_hashes
 from aspectlens.llm.storage import stored
 
 WIDTH = 5
-#: Windows with fewer plain words say too little and are left out.
+#: Template windows with fewer plain words say too little and are left out.
 PLAIN_WORDS = 3
 #: Share of an item's windows that must line up, and of its values that must agree.
 MIN_SHARE, MIN_CONSISTENCY = 0.5, 0.8
@@ -44,8 +47,8 @@ _CAPITAL = np.array([chr(c).isupper() for c in range(1 << 16)])
 _HASHES = word_hashes(["", "<number>", "<name>", "<unit>", ""])
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words, kinds, hashes) of a text; placeholders of one kind share a hash.
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(words, kinds, hashes, word hashes) of a text; placeholders of one kind share a hash.
 
     A number starts with a digit. A name is a capitalised word inside a sentence. A unit is
     a word of ``UNITS`` beside a number. A capitalised word that starts a sentence stays a word.
@@ -64,36 +67,80 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 kinds[at] = _UNIT
     kept = kinds != _END
     lower, kinds = lower[kept], kinds[kept]
-    return lower, kinds, np.where(kinds == _PLAIN, word_hashes(lower), _HASHES[kinds])
+    exact = word_hashes(lower)
+    return lower, kinds, np.where(kinds == _PLAIN, exact, _HASHES[kinds]), exact
+
+
+def _cut(parts: tuple[np.ndarray, ...], width: int, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(windows, which of them say enough) of a ``template``; with ``exact``, of its words as they are.
+
+    Windows of words never equal windows of templates.
+    """
+    _, kinds, hashes, words = parts
+    if exact:
+        found = ~windows(words, width).view(np.int64)
+        return found, np.ones(len(found), dtype=bool)
+    plain = np.concatenate([[0], np.cumsum(kinds == _PLAIN)])
+    return windows(hashes, width).view(np.int64), plain[width:] - plain[:-width] >= min(PLAIN_WORDS, width)
 
 
-def _template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, spot, window, slots, n_words) of the windows that say enough.
+def _slots(parts: tuple[np.ndarray, ...], at: int, width: int, exact: bool) -> list[str]:
+    """The values behind the placeholders of a window."""
+    words, kinds = parts[:2]
+    return [] if exact else [words[i] for i in range(at, at + width) if kinds[i] != _PLAIN]
 
-    ``spot`` is the window's place and ``slots`` holds the values behind its placeholders.
-    With a bitmap of ``wanted`` windows all others are dropped at once. A text shorter than
-    a window is one window.
+
+def _texts(table: DataFrame, key: str, text_col: str) -> DataFrame:
+    rows = table.select(F.col(key).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    return rows.where(F.col("id").isNotNull() & F.col("text").isNotNull())
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """(id, exact, width, spot, window, slots, n_words) of every item with a word.
+
+    An item shorter than a window is one window. Items with fewer than two template windows
+    that say enough are also cut into windows of their words.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for number, text in zip(batch["id"], batch["text"]):
-                words, kinds, hashes = template(text)
-                width = min(WIDTH, len(words))
+                parts = template(text)
+                length = len(parts[0])
+                width = min(WIDTH, length)
                 if not width:
                     continue
-                found = windows(hashes, width).view(np.int64)
-                plain = np.concatenate([[0], np.cumsum(kinds == _PLAIN)])
-                good = plain[width:] - plain[:-width] >= min(PLAIN_WORDS, width)
-                if wanted is not None:
-                    good &= in_bitmap(wanted, found)
-                for at in np.flatnonzero(good):
-                    slots = [words[i] for i in range(at, at + width) if kinds[i] != _PLAIN]
-                    rows.append((number, at, found[at], slots, len(words)))
-            yield pd.DataFrame(rows, columns=["id", "spot", "window", "slots", "n_words"])
+                few = _cut(parts, width, False)[1].sum() < 2
+                for exact in (False, True) if few else (False,):
+                    found, good = _cut(parts, width, exact)
+                    rows += [(number, exact, width, at, found[at], _slots(parts, at, width, exact), length)
+                             for at in np.flatnonzero(good)]
+            yield pd.DataFrame(rows, columns=["id", "exact", "width", "spot", "window", "slots", "n_words"])
+
+    return items.mapInPandas(cut, "id long, exact boolean, width int, spot long, window long, "
+                                  "slots array<string>, n_words long")
 
-    return texts.where(F.col("id").isNotNull() & F.col("text").isNotNull()).mapInPandas(
-        cut, "id long, spot long, window long, slots array<string>, n_words long")
+
+def _document_windows(docs: DataFrame, wanted: np.ndarray, kinds: list[tuple[int, bool]]) -> DataFrame:
+    """(id, spot, window, slots) of the windows in the bitmap ``wanted``.
+
+    ``kinds`` lists the (width, exact) of the items' windows. Short templates fit too much:
+    they are compared with documents of the same length only, as are one or two words.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for number, text in zip(batch["id"], batch["text"]):
+                parts = template(text)
+                length = len(parts[0])
+                for width, exact in kinds:
+                    if length == width or length > width >= (PLAIN_WORDS if exact else WIDTH):
+                        found, good = _cut(parts, width, exact)
+                        rows += [(number, at, found[at], _slots(parts, at, width, exact))
+                                 for at in np.flatnonzero(good & in_bitmap(wanted, found))]
+            yield pd.DataFrame(rows, columns=["id", "spot", "window", "slots"])
+
+    return docs.mapInPandas(cut, "id long, spot long, window long, slots array<string>")
 
 
 def _value_consistency(pairs: list[tuple[int, int, list[str], list[str]]]) -> float:
@@ -128,28 +175,27 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
     ``consistency`` is the part of the item's distinct values that have one counterpart each
     there, 1 if it has no values. Both must reach their bound.
 
+    Items of one or two words are found only in documents that hold nothing else.
     Null and empty texts hold nothing and rows without an id are left out, on both sides.
     Repeated items and documents count once per id. Empty tables give an empty result.
     """
-    def plain(table: DataFrame, key: str) -> DataFrame:
-        return table.select(F.col(key).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-
-    items = stored(_template_windows(plain(benchmark, item_col)), "benchmark-windows")
-    sizes = items.groupBy("id").agg(F.countDistinct("window").alias("n_windows"))
-    items = items.join(sizes, "id").select(
-        F.col("id").alias("item_id"), F.col("spot").alias("item_spot"), "window",
+    items = stored(_item_windows(_texts(benchmark, item_col, text_col)), "benchmark-windows")
+    kinds = sorted((row["width"], row["exact"]) for row in items.select("width", "exact").distinct().collect())
+    sizes = items.groupBy("id", "exact").agg(F.countDistinct("window").alias("n_windows"))
+    items = items.join(sizes, ["id", "exact"]).select(
+        F.col("id").alias("item_id"), "exact", F.col("spot").alias("item_spot"), "window",
         F.col("slots").alias("item_slots"), F.col("n_words").alias("length"), "n_windows")
-    hits = _template_windows(plain(docs, id_col), bitmap_of(items.select("window"))).drop("n_words")
+    hits = _document_windows(_texts(docs, id_col, text_col), bitmap_of(items.select("window")), kinds)
 
     # Places twice as long as the item, laid out twice with half a place between them: a passage
     # that was shortened or stretched a little still falls wholly into one.
     shift = F.col("spot") - F.col("item_spot")
     place = F.explode(F.array(F.floor(shift / (2 * F.col("length"))) * 2,
                               F.floor((shift + F.col("length")) / (2 * F.col("length"))) * 2 + 1))
-    lined = hits.join(items, "window").select(F.col("id").alias("doc_id"), "item_id", "n_windows", "window",
+    lined = hits.join(items, "window").select(F.col("id").alias("doc_id"), "item_id", "exact", "n_windows", "window",
                                               F.struct("item_spot", "spot", "item_slots", "slots").alias("pair"),
                                               place.alias("place"))
-    found = (lined.groupBy("doc_id", "item_id", "place", "n_windows")
+    found = (lined.groupBy("doc_id", "item_id", "exact", "place", "n_windows")
              .agg(F.countDistinct("window").alias("n"), F.collect_set("pair").alias("pairs"))
              .withColumn("share", F.col("n") / F.col("n_windows")).where(F.col("share") >= min_share))
     consistency = F.udf(_value_consistency, "double", useArrow=False)

@@ -38,6 +38,14 @@ def test_item_that_repeats_a_phrase(spark):
     assert _found(spark, rows, [(1, item)]) == {(i, 1) for i in (0, 1, 2, 3, 4, 5, 9)}
 
 
+def test_items_with_few_plain_words(spark):
+    items = ["What is 12 + 34?", "2, 3, 5, 7, 11, 13, 17", "The Old Man And The Sea", "Name the largest planet", "Compute 3 * 4"]
+    filler = "Some other sentence about the weather in spring. "
+    rows = [(i, f"{filler * i}Question: {item} {filler}") for i, item in enumerate(items)]
+    rows += [(7, filler), (8, filler + "What is 9 + 34? Name the largest city. The old man and a boat. 2, 3, 5, 8, 13, 21")]
+    assert _found(spark, rows, list(enumerate(items))) == {(i, i) for i in range(len(items))}
+
+
 def test_odd_benchmarks(spark):
     items = [(1, None), (2, ""), (None, ITEM), (3, ITEM), (4, ITEM), (3, ITEM), (5, "too short")]
     assert _found(spark, [(1, ITEM), (1, ITEM), (2, "far too short a text")], items) == {(1, 3), (1, 4)}
