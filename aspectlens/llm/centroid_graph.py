@@ -82,6 +82,11 @@ class CentroidGraph:
         order = np.argsort(-closeness, axis=1, kind="stable")
         return beam[rows, order], np.sqrt(np.maximum(2 - 2 * closeness[rows, order], 0))
 
+    def all(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(centroid numbers, distances) of all centroids per point, in their own order."""
+        distance = np.sqrt(np.maximum(2 - 2 * (points @ self.centroids.T), 0))
+        return np.broadcast_to(np.arange(len(self.centroids)), distance.shape), distance
+
     @staticmethod
     def _best(numbers: np.ndarray, closeness: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
         best = np.argpartition(-closeness, keep - 1, axis=1)[:, :keep]

@@ -4,7 +4,7 @@
   in-memory graph.
 * Every vector goes to the list of its nearest centroid, and also to others that are almost
   as near, so that neighbours across a boundary meet.
-* A query reads the lists whose centroids are within a ratio of its nearest distance. Well
+* A query reads all lists whose centroids are within a ratio of its nearest distance. Well
   separated data needs few lists, data without structure many.
 * Lists are read in blocks, each block returns its best rows, and the best of all blocks win.
 
@@ -29,10 +29,13 @@ from aspectlens.llm.storage import stored
 LIST_SIZE, MAX_LISTS, SAMPLE = 500, 4_096, 40_000
 #: A vector joins up to so many lists within this ratio of its nearest centroid's distance.
 COPIES, JOIN_RATIO = 4, 1.05
-#: A query reads up to so many lists within this ratio.
-PROBES, READ_RATIO = 256, 1.2
+#: A query reads every list within this ratio. The more lists there are, the closer is the nearest
+#: one; at 1.3 vectors without structure keep their neighbours with thousands of lists too.
+READ_RATIO = 1.3
 #: Vectors that one task compares with the queries of a list, on average.
 BLOCK = 4_096
+#: Rows handed to Spark at once.
+BATCH = 16_384
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -43,15 +46,18 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
                       & F.exists("vector", lambda x: x != 0))
 
 
-def _placed(rows: DataFrame, graph: CentroidGraph, keep: int, ratio: float, schema: str) -> DataFrame:
-    """``rows`` with a column ``list`` once for each list that the vector belongs to."""
+def _placed(rows: DataFrame, graph: CentroidGraph, keep: int | None, ratio: float, schema: str) -> DataFrame:
+    """``rows`` with a column ``list`` once for each list within ``ratio``, at most ``keep`` if given."""
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 2048):
                 part = batch.iloc[start:start + 2048]
-                lists, distance = graph.nearest(unit(np.stack(part["vector"])), keep)
-                row, column = np.nonzero(distance <= distance[:, :1] * ratio + 1e-9)
-                yield part.iloc[row].assign(list=lists[row, column])
+                points = unit(np.stack(part["vector"]))
+                lists, distance = graph.nearest(points, keep) if keep else graph.all(points)
+                row, column = np.nonzero(distance <= distance.min(axis=1, keepdims=True) * ratio + 1e-9)
+                for at in range(0, len(row), BATCH):
+                    some = slice(at, at + BATCH)
+                    yield part.iloc[row[some]].assign(list=lists[row[some], column[some]])
 
     return rows.mapInPandas(place, f"{schema}, list int")
 
@@ -109,7 +115,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     blocks = max(1, math.ceil(total / lists / BLOCK))
     indexed = _placed(distinct, graph, COPIES, JOIN_RATIO, "vector array<double>, members array<long>")
     indexed = indexed.withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int"))
-    asked = _placed(_usable(queries, id_col, vector_col).where(F.size("vector") == width), graph, PROBES, READ_RATIO,
+    asked = _placed(_usable(queries, id_col, vector_col).where(F.size("vector") == width), graph, None, READ_RATIO,
                     "id long, vector array<double>")
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     found = (asked.groupBy("list", "block").cogroup(indexed.groupBy("list", "block"))

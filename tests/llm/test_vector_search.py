@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from aspectlens.llm import vector_search
 from aspectlens.llm.vector_search import nearest_neighbours
 from tests.conftest import data_dir
 
@@ -59,3 +60,15 @@ def test_recall_on_stored_vectors(spark, folder):
     got, expected = _found(nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))), _brute(rows, queries)
     hits = sum(len({i for _, i in got[q]} & {i for _, i in expected[q]}) for q in queries)
     assert hits >= 0.9 * 5 * len(queries)
+
+
+def test_recall_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 25)
+    monkeypatch.setattr(vector_search, "SAMPLE", 4_000)
+    drawn = np.random.default_rng(3).normal(size=(20_000, 64)).astype(np.float32)
+    rows = [(i, [float(x) for x in v], None) for i, v in enumerate(drawn)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    queries = [i for i, *_ in rows if i % 500 == 0]
+    got, expected = _found(nearest_neighbours(vectors, vectors.where("vec_id % 500 = 0"))), _brute(rows, queries)
+    hits = sum(len({i for _, i in got[q]} & {i for _, i in expected[q]}) for q in queries)
+    assert hits >= 0.9 * 5 * len(queries), hits / 5 / len(queries)
