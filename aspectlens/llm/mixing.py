@@ -2,8 +2,9 @@
 
 Token counts are summed in cells of source, language and topic. Iterative proportional
 fitting rakes the cells: it scales them to the target shares of one dimension after the
-other until all three hold. A cell's fitted weight over its present one, scaled to waste as
-little text as possible, is the chance at which its documents are drawn.
+other until all three hold. A cell's fitted weight over its present one is the chance at which
+its documents are drawn. The most wanted cell is kept whole, so no chance is above 1 and the
+drawn tokens have the target shares.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ VALUES = 200
 #: How far present shares are kept where no target is given: 1 wholly, 0 not at all.
 POWER = 0.8
 OTHER = "(other)"
-#: Share of the tokens in cells that would be wanted more than once and are kept whole.
-SPARE = 0.02
 #: Topics are the sign patterns of this many word scores.
 TOPIC_BITS = 2
 
@@ -97,10 +96,7 @@ def fit_chances(cells: pd.DataFrame, targets: dict[str, dict[str, float]] | None
         goals.append((share / max(share.sum(), 1e-300)).to_numpy(dtype=float))
     fitted, _ = rake(tokens, goals)
     wanted = np.divide(fitted, tokens, out=np.zeros_like(fitted), where=tokens > 0).ravel()
-    order = np.argsort(wanted)
-    held = np.cumsum(tokens.ravel()[order])
-    full = wanted[order][np.searchsorted(held, (1 - SPARE) * held[-1])]
-    out = grid.reset_index()[list(DIMENSIONS)].assign(chance=np.minimum(wanted / max(full, 1e-300), 1.0))
+    out = grid.reset_index()[list(DIMENSIONS)].assign(chance=wanted / max(wanted.max(), 1e-300))
     return out[tokens.ravel() > 0]
 
 

@@ -42,6 +42,13 @@ def test_drawn_tokens_have_the_target_shares(spark):
     assert set(again["doc_id"]) == set(drawn["doc_id"])
 
 
+def test_rare_source_reaches_its_share(spark):
+    docs = _docs(spark, 60_000).withColumn("source", F.when(F.col("doc_id") % 100 == 0, "rare").otherwise("big"))
+    drawn = sample_mix(docs, {"source": {"big": 0.5, "rare": 0.5}}).toPandas()
+    tokens = drawn["text"].str.len()
+    assert tokens[drawn["source"] == "rare"].sum() / tokens.sum() == pytest.approx(0.5, abs=0.06)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, 5, "x"), (2, "", "s", "en", 5, "x"), (None, "a few words", None, "en", None, None),
             (4, "a few words", "s", None, 5, "x"), (4, "a few words", "s", None, 5, "x"), (5, "word " * 30_000, "s", "en", 5, "x")]
