@@ -18,11 +18,10 @@ from aspectlens.llm.shingles import word_hashes
 from aspectlens.llm.storage import stored
 
 DIMENSIONS = ("source", "lang", "topic")
-#: Values per dimension that get a share of their own; all rarer ones share one.
-VALUES = 200
+#: Up to so many cells are sent to every task; more are joined by a shuffle.
+BROADCAST_CELLS = 1_000_000
 #: How far present shares are kept where no target is given: 1 wholly, 0 not at all.
 POWER = 0.8
-OTHER = "(other)"
 #: Topics are the sign patterns of this many word scores.
 TOPIC_BITS = 2
 
@@ -52,27 +51,26 @@ def tempered_shares(tokens: pd.Series, power: float) -> pd.Series:
     return raised / max(raised.sum(), 1e-300)
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-6,
-         passes: int = 1_000) -> tuple[np.ndarray, float]:
+def rake(tokens: np.ndarray, targets: list[np.ndarray], places: list[np.ndarray] | None = None,
+         tolerance: float = 1e-6, passes: int = 1_000) -> tuple[np.ndarray, float]:
     """Cell weights, summing to 1, whose margins match ``targets``; and the largest gap left.
 
-    Empty cells stay empty. Targets that empty cells rule out are met as nearly as the last
-    pass leaves them, which the gap tells.
+    ``places`` holds the number of each cell's value per dimension. Without it ``tokens`` is
+    a full grid with one axis per dimension. Empty cells stay empty. Targets that empty cells
+    rule out are met as nearly as the last pass leaves them, which the gap tells.
     """
-    weights = tokens / max(tokens.sum(), 1e-300)
+    places = [x.ravel() for x in np.indices(tokens.shape)] if places is None else places
+    weights = tokens.ravel() / max(tokens.sum(), 1e-300)
     gap = np.inf
     for _ in range(passes):
-        for axis, target in enumerate(targets):
-            rest = tuple(i for i in range(weights.ndim) if i != axis)
-            have = weights.sum(axis=rest)
-            scale = np.divide(target, have, out=np.zeros_like(have), where=have > 0)
-            weights = weights * np.expand_dims(scale, rest)
-        gaps = [np.abs(weights.sum(axis=tuple(i for i in range(weights.ndim) if i != axis)) - target).max()
-                for axis, target in enumerate(targets)]
+        for place, target in zip(places, targets):
+            have = np.bincount(place, weights, len(target))
+            weights = weights * np.divide(target, have, out=np.zeros_like(have), where=have > 0)[place]
+        gaps = [np.abs(np.bincount(place, weights, len(target)) - target).max() for place, target in zip(places, targets)]
         if max(gaps) <= tolerance or abs(gap - max(gaps)) < tolerance * 1e-3:
-            return weights, max(gaps)
+            return weights.reshape(tokens.shape), max(gaps)
         gap = max(gaps)
-    return weights, gap
+    return weights.reshape(tokens.shape), gap
 
 
 def fit_chances(cells: pd.DataFrame, targets: dict[str, dict[str, float]] | None = None,
@@ -84,20 +82,18 @@ def fit_chances(cells: pd.DataFrame, targets: dict[str, dict[str, float]] | None
     A dimension without targets is tempered: its present shares are raised to ``power`` and
     scaled to 1, which lifts rare values. Values missing from given targets get none.
     """
-    sums = cells.groupby(list(DIMENSIONS))["tokens"].sum()
-    values = [sorted({key[i] for key in sums.index}) for i in range(3)]
-    grid = sums.reindex(pd.MultiIndex.from_product(values, names=DIMENSIONS), fill_value=0).astype(float)
-    tokens = grid.to_numpy().reshape([len(x) for x in values])
-    goals = []
-    for axis, name in enumerate(DIMENSIONS):
-        present = pd.Series(tokens.sum(axis=tuple(i for i in range(3) if i != axis)), index=values[axis])
+    held = cells[cells["tokens"] > 0].groupby(list(DIMENSIONS), as_index=False)["tokens"].sum()
+    tokens = held["tokens"].to_numpy(dtype=float)
+    places, goals = [], []
+    for name in DIMENSIONS:
+        place, values = pd.factorize(held[name])
+        present = pd.Series(np.bincount(place, tokens, len(values)), index=values)
         given = (targets or {}).get(name)
-        share = tempered_shares(present, power) if given is None else pd.Series(given).reindex(values[axis]).fillna(0.0)
+        share = tempered_shares(present, power) if given is None else pd.Series(given).reindex(values).fillna(0.0)
+        places.append(place)
         goals.append((share / max(share.sum(), 1e-300)).to_numpy(dtype=float))
-    fitted, _ = rake(tokens, goals)
-    wanted = np.divide(fitted, tokens, out=np.zeros_like(fitted), where=tokens > 0).ravel()
-    out = grid.reset_index()[list(DIMENSIONS)].assign(chance=wanted / max(wanted.max(), 1e-300))
-    return out[tokens.ravel() > 0]
+    wanted = rake(tokens, goals, places)[0] / tokens
+    return held[list(DIMENSIONS)].assign(chance=wanted / max(wanted.max(), 1e-300))
 
 
 def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = POWER,
@@ -108,40 +104,31 @@ def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = No
     within each language. Tokens are estimated as a quarter of the bytes of a text. The draw
     depends only on the id and text of a document, so a second run draws the same rows.
 
-    The ``VALUES`` largest sources and languages have a target of their own; all others
-    count as one, as do nulls among themselves. Null and empty texts weigh nothing and are
+    Every source and language has a target of its own; nulls count as one value. Null and empty texts weigh nothing and are
     always kept. A column named ``chance`` is replaced; an empty table stays empty.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     key = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("(none)"))
     facts = stored(docs.select(key("source").alias("source"), key("lang").alias("lang"), word_scores(text).alias("scores"),
                                (F.octet_length(text) / 4).alias("tokens")), "mixing-facts")
-    own_values = {}
-    for name in ("source", "lang"):
-        top = facts.groupBy(name).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), name).limit(VALUES)
-        own_values[name] = sorted(row[name] for row in top.collect())
-    held = lambda name, column: F.when(column.isin(own_values[name]), column).otherwise(F.lit(OTHER))
-    facts = facts.withColumns({name: held(name, F.col(name)) for name in own_values})
     middles = facts.groupBy("lang").agg(*[F.avg(F.col("scores")[bit]).alias(f"b{bit}") for bit in range(TOPIC_BITS)])
-    bounds = {row["lang"]: [row[f"b{bit}"] for bit in range(TOPIC_BITS)] for row in middles.collect()}
+    bits = ", ".join(f"_b{bit} double" for bit in range(TOPIC_BITS))
+    middles = F.broadcast(docs.sparkSession.createDataFrame([tuple(row) for row in middles.collect()], f"_lang string, {bits}"))
 
-    def topic(lang: Column, scores: Column) -> Column:
-        if not bounds:
-            return F.lit("0")
-        middle = F.create_map(*[x for name, values in bounds.items()
-                                for x in (F.lit(name), F.array(*[F.lit(float(v)) for v in values]))])[lang]
-        return F.concat(*[F.when(scores[bit] > middle[bit], "1").otherwise("0") for bit in range(TOPIC_BITS)])
+    def topic(scores: Column) -> Column:
+        return F.concat(*[F.when(scores[bit] > F.col(f"_b{bit}"), "1").otherwise("0") for bit in range(TOPIC_BITS)])
 
-    cells = (facts.withColumn("topic", topic(F.col("lang"), F.col("scores"))).groupBy(*DIMENSIONS)
-             .agg(F.sum("tokens").alias("tokens")).toPandas())
+    cells = (facts.join(middles, F.col("lang") == F.col("_lang")).withColumn("topic", topic(F.col("scores")))
+             .groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") > 0).toPandas())
     if cells.empty:
         return docs.withColumn("chance", F.lit(1.0))
     chances = docs.sparkSession.createDataFrame(
         fit_chances(cells, targets, power).rename(columns=lambda name: f"_{name}"),
         "_source string, _lang string, _topic string, _chance double")
-    placed = docs.withColumns({"_source": held("source", key("source")), "_lang": held("lang", key("lang"))})
-    placed = placed.withColumn("_topic", topic(F.col("_lang"), word_scores(text)))
+    chances = F.broadcast(chances) if len(cells) <= BROADCAST_CELLS else chances
+    placed = docs.withColumns({"_source": key("source"), "_lang": key("lang")}).join(middles, "_lang", "left")
+    placed = placed.withColumn("_topic", topic(word_scores(text))).drop(*[f"_b{bit}" for bit in range(TOPIC_BITS)])
     draw = F.pmod(F.xxhash64(F.col(id_col), text), F.lit(1 << 40)) / float(1 << 40)
-    return (placed.join(F.broadcast(chances), ["_source", "_lang", "_topic"], "left")
+    return (placed.join(chances, ["_source", "_lang", "_topic"], "left")
             .withColumn("chance", F.when(text == "", 1.0).otherwise(F.coalesce("_chance", F.lit(1.0))))
             .where(draw < F.col("chance")).drop("_source", "_lang", "_topic", "_chance"))

@@ -49,6 +49,14 @@ def test_rare_source_reaches_its_share(spark):
     assert tokens[drawn["source"] == "rare"].sum() / tokens.sum() == pytest.approx(0.5, abs=0.06)
 
 
+def test_each_of_many_sources_has_its_own_target(spark):
+    small = F.concat(F.lit("s"), (F.col("doc_id") % 299).cast("string"))
+    docs = _docs(spark, 30_000).withColumn("source", F.when(F.col("doc_id") % 50 == 0, "wanted").otherwise(small))
+    docs = docs.where("source != 'wanted' or doc_id % 1000 = 0")
+    drawn = sample_mix(docs, {"source": {"s1": 0.5, "wanted": 0.5}}).toPandas()
+    assert set(drawn["source"]) == {"s1", "wanted"}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, 5, "x"), (2, "", "s", "en", 5, "x"), (None, "a few words", None, "en", None, None),
             (4, "a few words", "s", None, 5, "x"), (4, "a few words", "s", None, 5, "x"), (5, "word " * 30_000, "s", "en", 5, "x")]
