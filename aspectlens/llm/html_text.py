@@ -3,7 +3,8 @@
 The standard library's parser streams through a page once and cuts it into lines, one per
 block of text, each with the number of tags in it. Lines inside menus, page headers,
 footers, sidebars, notices, adverts, forms, scripts and reader comments are set aside by
-the meaning of their elements. The text-to-tag ratios of the others are smoothed with a
+the meaning of their elements. An element that is only named like one of these, but holds the
+article or most of its text, is layout and stays. The text-to-tag ratios of the others are smoothed with a
 Gaussian within each region of the page. Regions whose text lies mostly in lines above a
 threshold are the content and are kept whole, so that short paragraphs of an article stay.
 """
@@ -28,6 +29,10 @@ MARKS = frozenset("nav navigation navbar menu menubar breadcrumb breadcrumbs hea
                   "promo promotion banner cookie cookies consent gdpr notice alert popup modal overlay newsletter "
                   "subscribe subscription signup login search share sharing social related recommended comment "
                   "comments commentlist disqus reply replies pagination pager toolbar widget".split())
+#: Marks of reader comments, which may well be longer than the article.
+READERS = frozenset("comment comments commentlist disqus reply replies".split())
+#: Words that make a class name tell of the page's layout or state, as in ``has-sidebar``.
+LAYOUT = frozenset("has with no without open closed enabled disabled".split())
 #: Elements that begin and end a line of text.
 BLOCKS = frozenset("address article aside blockquote body caption center dd details div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol optgroup option p pre "
@@ -42,19 +47,22 @@ _WORDS = re.compile(r"[a-z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects (region, tags, text) for each block of text outside of skipped elements."""
+    """Collects (region, tags, pieces) for each block of text outside of skipped elements.
+
+    A piece is a text and the number of the innermost article or marked element around it.
+    ``holders`` has (parent, tag, marked, by readers) of those elements; 0 is the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, int, str]] = []
-        self._open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, skipped, region
+        self.lines: list[tuple[int, int, list[tuple[int, str]]]] = []
+        self.holders: list[tuple[int, str, bool, bool]] = [(0, "", False, False)]
+        self._open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # tag, skipped, region, holder
         self._regions, self._pieces, self._tags, self._articles = 0, [], 0, 0
 
     def _end_line(self) -> None:
         if self._pieces:
-            text = " ".join("".join(self._pieces).split())
-            if text:
-                self.lines.append((self._open[-1][2], self._tags, text))
+            self.lines.append((self._open[-1][2], self._tags, self._pieces))
             self._pieces = []
         self._tags = 0
 
@@ -77,27 +85,30 @@ class _Lines(HTMLParser):
         self._tags += 1
         if tag in VOID:
             if tag == "br":
-                self._pieces.append(" ")
+                self._pieces.append((self._open[-1][3], " "))
             return
-        _, skipped, region = self._open[-1]
-        if not skipped:
-            skipped = tag in SKIPPED or (tag == "header" and not self._articles) or (
-                bool(attrs) and tag not in ("html", "body", "main") and self._marked(attrs))
+        _, skipped, region, holder = self._open[-1]
+        skipped = (skipped or tag in SKIPPED or tag == "header" and not self._articles
+                   or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs))
+        marks = self._marks(attrs) if attrs and tag not in ("html", "body", "main") else frozenset()
+        if self._articles:
+            marks -= {"header"}  # the headline of an article
+        if not skipped and (marks or tag in ("article", "main")):
+            self.holders.append((holder, tag, bool(marks), not marks.isdisjoint(READERS)))
+            holder = len(self.holders) - 1
         if tag in ("article", "main"):
             self._articles += 1
         if tag in REGIONS and not self._articles or tag in ("article", "main") and self._articles == 1:
             self._regions += 1
             region = self._regions
-        self._open.append((tag, skipped, region))
+        self._open.append((tag, skipped, region, holder))
 
     @staticmethod
-    def _marked(attrs: list[tuple[str, str | None]]) -> bool:
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name in ("class", "id", "role") and value and not MARKS.isdisjoint(_WORDS.findall(value.lower())):
-                return True
-        return False
+    def _marks(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        """The ``MARKS`` in the names that an element goes by, without names that tell of layout."""
+        names = [_WORDS.findall(part) for name, value in attrs if name in ("class", "id", "role") and value
+                 for part in value.lower().split()]
+        return MARKS.intersection(word for words in names if LAYOUT.isdisjoint(words) for word in words)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -111,7 +122,7 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][1]:
-            self._pieces.append(data)
+            self._pieces.append((self._open[-1][3], data))
 
     def close(self) -> None:
         if self.rawdata.startswith("<!--"):  # a comment that never ends is no text
@@ -120,14 +131,50 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
+def _surroundings(page: _Lines) -> list[bool]:
+    """Per holder of ``page``: whether its marks hold, so that its text is not the article's.
+
+    The article is the longest one not written by readers, or else the ``main`` element, or
+    else the page. Marks do not count on elements around it, nor on those with most of its text.
+    """
+    holders = page.holders
+    length = [0] * len(holders)
+    for _, _, pieces in page.lines:
+        for holder, text in pieces:
+            length[holder] += len(text.strip())
+    readers = [False] * len(holders)
+    for at, (parent, _, _, own) in enumerate(holders):
+        readers[at] = own or readers[parent]
+    for at in range(len(holders) - 1, 0, -1):
+        length[holders[at][0]] += length[at]
+    story = 0
+    for tag in ("main", "article"):
+        found = [at for at, x in enumerate(holders) if x[1] == tag and length[at] and not readers[at]]
+        story = max(found, key=length.__getitem__, default=story)
+    around, at = {0, story}, story
+    while at:
+        at = holders[at][0]
+        around.add(at)
+    inside, out = [False] * len(holders), [False] * len(holders)
+    for at, (parent, _, marked, _) in enumerate(holders):
+        inside[at] = at == story or inside[parent]
+        layout = at in around or inside[at] and not readers[at] and length[at] * 2 > length[story]
+        out[at] = out[parent] or marked and not layout
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty for null, empty and textless pages."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    if not parser.lines:
+    out = _surroundings(parser)
+    lines = [(region, tags, " ".join("".join([text for holder, text in pieces if not out[holder]]).split()))
+             for region, tags, pieces in parser.lines]
+    lines = [line for line in lines if line[2]]
+    if not lines:
         return ""
-    regions, tags, texts = zip(*parser.lines)
+    regions, tags, texts = zip(*lines)
     regions, length = np.array(regions), np.array([len(x) for x in texts])
     ratio = length / np.maximum(tags, 1)
     smooth = np.empty(len(ratio))

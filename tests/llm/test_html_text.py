@@ -28,6 +28,17 @@ def test_page_without_article_element():
     assert main_text(page) == f"{long.strip()}\nEnd."
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div class='has-sidebar'>", "</div>"), ("<div class='sidebar left'>", "</div>"), ("<main><div id='widget'>", "</div></main>"),
+])
+def test_marked_elements_around_the_article(before, after):
+    story = "<header class='entry-header'><h1>Headline</h1></header><p>The story itself, told in a sentence or two.</p>"
+    comments = "<div id='comments'><article class='comment'><p>" + "I liked it a lot. " * 20 + "</p></article></div>"
+    text = "Headline\nThe story itself, told in a sentence or two."
+    assert main_text(f"{before}<article class='comments-open'>{story}</article>{comments}{after}") == text
+    assert main_text(f"<article><div class='share content'>{story}</div><div class='ad'>Buy</div></article>") == text
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<p>", ""), ("plain", "plain"), ("<nav>only a menu</nav>", ""), ("a < b & c", "a < b & c"),
     ("</div></p>x", "x"), ("<article>" + "<p>word</p>" * 20_000, "\n".join(["word"] * 20_000)), ("<!-- gone", ""),
