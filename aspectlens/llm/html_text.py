@@ -7,6 +7,7 @@ the meaning of their elements. An element that is only named like one of these,
 article or most of its text, is layout and stays. The text-to-tag ratios of the others are smoothed with a
 Gaussian within each region of the page. Regions whose text lies mostly in lines above a
 threshold are the content and are kept whole, so that short paragraphs of an article stay.
+On pages without an article element, short regions between or directly before them stay too.
 """
 
 from __future__ import annotations
@@ -49,16 +50,18 @@ _WORDS = re.compile(r"[a-z]+")
 class _Lines(HTMLParser):
     """Collects (region, tags, pieces) for each block of text outside of skipped elements.
 
-    A piece is a text and the number of the innermost article or marked element around it.
+    A piece is the number of the innermost article or marked element around a text, the text,
+    and whether it is a link. ``parents`` has the region around each region.
     ``holders`` has (parent, tag, marked, by readers) of those elements; 0 is the page.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, int, list[tuple[int, str]]]] = []
+        self.lines: list[tuple[int, int, list[tuple[int, str, bool]]]] = []
         self.holders: list[tuple[int, str, bool, bool]] = [(0, "", False, False)]
-        self._open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # tag, skipped, region, holder
-        self._regions, self._pieces, self._tags, self._articles = 0, [], 0, 0
+        self._open: list[tuple[str, bool, int, int, bool]] = [("", False, 0, 0, False)]  # tag, skipped, region, holder, link
+        self.parents = [-1]
+        self._pieces, self._tags, self._articles = [], 0, 0
 
     def _end_line(self) -> None:
         if self._pieces:
@@ -85,9 +88,9 @@ class _Lines(HTMLParser):
         self._tags += 1
         if tag in VOID:
             if tag == "br":
-                self._pieces.append((self._open[-1][3], " "))
+                self._pieces.append((self._open[-1][3], " ", False))
             return
-        _, skipped, region, holder = self._open[-1]
+        _, skipped, region, holder, link = self._open[-1]
         skipped = (skipped or tag in SKIPPED or tag == "header" and not self._articles
                    or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs))
         marks = self._marks(attrs) if attrs and tag not in ("html", "body", "main") else frozenset()
@@ -99,9 +102,9 @@ class _Lines(HTMLParser):
         if tag in ("article", "main"):
             self._articles += 1
         if tag in REGIONS and not self._articles or tag in ("article", "main") and self._articles == 1:
-            self._regions += 1
-            region = self._regions
-        self._open.append((tag, skipped, region, holder))
+            self.parents.append(region)
+            region = len(self.parents) - 1
+        self._open.append((tag, skipped, region, holder, link or tag == "a"))
 
     @staticmethod
     def _marks(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
@@ -122,7 +125,7 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][1]:
-            self._pieces.append((self._open[-1][3], data))
+            self._pieces.append((self._open[-1][3], data, self._open[-1][4]))
 
     def close(self) -> None:
         if self.rawdata.startswith("<!--"):  # a comment that never ends is no text
@@ -140,7 +143,7 @@ def _surroundings(page: _Lines) -> list[bool]:
     holders = page.holders
     length = [0] * len(holders)
     for _, _, pieces in page.lines:
-        for holder, text in pieces:
+        for holder, text, _ in pieces:
             length[holder] += len(text.strip())
     readers = [False] * len(holders)
     for at, (parent, _, _, own) in enumerate(holders):
@@ -163,18 +166,36 @@ def _surroundings(page: _Lines) -> list[bool]:
     return out
 
 
+def _neighbours(regions: np.ndarray, parents: list[int], kept: set[int], menu: list[bool]) -> set[int]:
+    """Numbers of the lines between or directly before ``kept`` regions under one parent, without menus."""
+    families: dict[int, list[int]] = {}
+    for at, region in enumerate(regions.tolist()):
+        families.setdefault(region, []).append(at)
+        families.setdefault(parents[region], []).append(at)
+    stay = set()
+    for lines in families.values():
+        content = [place for place, at in enumerate(lines) if regions[at] in kept]
+        if content:
+            first = content[0]
+            while first and lines[first - 1] == lines[first] - 1 and not menu[lines[first - 1]]:
+                first -= 1
+            stay.update(at for at in lines[first:content[-1]] if not menu[at])
+    return stay
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty for null, empty and textless pages."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     out = _surroundings(parser)
-    lines = [(region, tags, " ".join("".join([text for holder, text in pieces if not out[holder]]).split()))
+    lines = [(region, tags, " ".join("".join([text for holder, text, _ in pieces if not out[holder]]).split()),
+              sum(len(text.strip()) for holder, text, link in pieces if link and not out[holder]))
              for region, tags, pieces in parser.lines]
     lines = [line for line in lines if line[2]]
     if not lines:
         return ""
-    regions, tags, texts = zip(*lines)
+    regions, tags, texts, linked = zip(*lines)
     regions, length = np.array(regions), np.array([len(x) for x in texts])
     ratio = length / np.maximum(tags, 1)
     smooth = np.empty(len(ratio))
@@ -185,7 +206,10 @@ def main_text(html: str | None) -> str:
     content = smooth >= THRESHOLD * np.average(smooth, weights=length)
     kept = {region for region in np.unique(regions)
             if length[(regions == region) & content].sum() * 2 >= length[regions == region].sum()}
-    return "\n".join(text for region, text in zip(regions, texts) if region in kept)
+    stay = set()
+    if not any(tag in ("article", "main") for _, tag, _, _ in parser.holders):
+        stay = _neighbours(regions, parser.parents, kept, [x * 2 > len(text) for x, text in zip(linked, texts)])
+    return "\n".join(text for at, (region, text) in enumerate(zip(regions, texts)) if region in kept or at in stay)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

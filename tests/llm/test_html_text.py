@@ -28,6 +28,14 @@ def test_page_without_article_element():
     assert main_text(page) == f"{long.strip()}\nEnd."
 
 
+def test_article_split_over_several_elements():
+    long = ("A sentence of the story that goes on for a while and says something. " * 8).strip()
+    menu = "<div><a>Home</a> <a>News</a></div>"
+    page = (f"<body>{menu}<div><h1>Headline</h1></div><div><p>{long}</p></div><section><p>A short part.</p></section>"
+            f"{menu}<div><p>{long}</p></div>{menu}</body>")
+    assert main_text(page) == f"Headline\n{long}\nA short part.\n{long}"
+
+
 @pytest.mark.parametrize("before, after", [
     ("<div class='has-sidebar'>", "</div>"), ("<div class='sidebar left'>", "</div>"), ("<main><div id='widget'>", "</div></main>"),
 ])
