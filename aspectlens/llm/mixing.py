@@ -3,8 +3,8 @@
 Token counts are summed in cells of source, language and topic. Iterative proportional
 fitting rakes the cells: it scales them to the target shares of one dimension after the
 other until all three hold. A cell's fitted weight over its present one is the chance at which
-its documents are drawn. The most wanted cell is kept whole, so no chance is above 1 and the
-drawn tokens have the target shares.
+its documents are drawn. No chance is above 1: where a cell has too little text, others with the
+same values make up for it. The mix is as large as the target shares allow.
 """
 
 from __future__ import annotations
@@ -52,12 +52,14 @@ def tempered_shares(tokens: pd.Series, power: float) -> pd.Series:
 
 
 def rake(tokens: np.ndarray, targets: list[np.ndarray], places: list[np.ndarray] | None = None,
-         tolerance: float = 1e-6, passes: int = 1_000) -> tuple[np.ndarray, float]:
+         tolerance: float = 1e-6, passes: int = 1_000,
+         most: np.ndarray | float = np.inf) -> tuple[np.ndarray, float]:
     """Cell weights, summing to 1, whose margins match ``targets``; and the largest gap left.
 
     ``places`` holds the number of each cell's value per dimension. Without it ``tokens`` is
     a full grid with one axis per dimension. Empty cells stay empty. Targets that empty cells
-    rule out are met as nearly as the last pass leaves them, which the gap tells.
+    rule out are met as nearly as the last pass leaves them, which the gap tells. No weight
+    exceeds ``most``.
     """
     places = [x.ravel() for x in np.indices(tokens.shape)] if places is None else places
     weights = tokens.ravel() / max(tokens.sum(), 1e-300)
@@ -65,7 +67,7 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], places: list[np.ndarray]
     for _ in range(passes):
         for place, target in zip(places, targets):
             have = np.bincount(place, weights, len(target))
-            weights = weights * np.divide(target, have, out=np.zeros_like(have), where=have > 0)[place]
+            weights = np.minimum(weights * np.divide(target, have, out=np.zeros_like(have), where=have > 0)[place], most)
         gaps = [np.abs(np.bincount(place, weights, len(target)) - target).max() for place, target in zip(places, targets)]
         if max(gaps) <= tolerance or abs(gap - max(gaps)) < tolerance * 1e-3:
             return weights.reshape(tokens.shape), max(gaps)
@@ -92,8 +94,18 @@ def fit_chances(cells: pd.DataFrame, targets: dict[str, dict[str, float]] | None
         share = tempered_shares(present, power) if given is None else pd.Series(given).reindex(values).fillna(0.0)
         places.append(place)
         goals.append((share / max(share.sum(), 1e-300)).to_numpy(dtype=float))
-    wanted = rake(tokens, goals, places)[0] / tokens
-    return held[list(DIMENSIONS)].assign(chance=wanted / max(wanted.max(), 1e-300))
+    present = tokens / tokens.sum()
+    fitted, gap = rake(tokens, goals, places)
+    low, high = 1 / max((fitted / present).max(), 1.0), 1.0
+    chance = fitted / present * low
+    for _ in range(10):  # the largest part of the tokens that can have the target shares
+        part = (low + high) / 2
+        fitted, left = rake(tokens, goals, places, passes=200, most=present / part)
+        if left <= gap + 1e-3:
+            low, chance = part, fitted / present * part
+        else:
+            high = part
+    return held[list(DIMENSIONS)].assign(chance=np.minimum(chance, 1.0))
 
 
 def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = POWER,
