@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aspectlens.llm import (compression_quality, decontamination, html_text, language_id, line_dedup, mixing,
-                            near_dedup, vector_search)
+from aspectlens.llm import (compression_quality, decontamination, fill_in_middle, html_text, importance, language_id,
+                            license_scan, line_dedup, mixing, near_dedup, vector_search)
 from aspectlens.sources.tables import table_path
 
 #: Documents scoring at least this much count as good.
@@ -75,3 +75,23 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit_language_model(docs.where(fold(4) != 2))
     return (language_id.identify_language(docs.select("doc_id", "text"), model)
             .select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth that is drawn by it."""
+    return importance.importance_ranks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document was rearranged for gap filling, with digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "fim.*")
+    return made.select("doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    found = license_scan.license_labels(read(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "license.*")
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+                        F.col("phrase_labels").alias("base_labels"), "labels", "score")
