@@ -7,7 +7,8 @@ the meaning of their elements. An element that is only named like one of these,
 article or most of its text, is layout and stays. The text-to-tag ratios of the others are smoothed with a
 Gaussian within each region of the page. Regions whose text lies mostly in lines above a
 threshold are the content and are kept whole, so that short paragraphs of an article stay.
-On pages without an article element, short regions between or directly before them stay too.
+Article elements always stay. On pages without one, short regions between, directly before or
+directly after the content stay too.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never part of an article.
-SKIPPED = frozenset("nav footer aside form script style noscript template iframe svg canvas object button select "
+SKIPPED = frozenset("nav footer aside script style noscript template iframe svg canvas object button select "
                     "textarea menu dialog head title".split())
+#: Elements that a page's head may hold; any other one begins the body.
+HEAD = frozenset("head title meta link style script base noscript template".split())
+#: Elements of running text, which only a whole name from ``MARKS`` marks.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd figcaption span a em strong b i".split())
 #: Words in a class, id or role that mark the same things.
 MARKS = frozenset("nav navigation navbar menu menubar breadcrumb breadcrumbs header masthead footer sidebar aside "
                   "complementary contentinfo ad ads advert advertisement advertising adsbygoogle sponsor sponsored "
@@ -61,7 +66,7 @@ class _Lines(HTMLParser):
         self.holders: list[tuple[int, str, bool, bool]] = [(0, "", False, False)]
         self._open: list[tuple[str, bool, int, int, bool]] = [("", False, 0, 0, False)]  # tag, skipped, region, holder, link
         self.parents = [-1]
-        self._pieces, self._tags, self._articles = [], 0, 0
+        self._pieces, self._tags, self._articles, self._head = [], 0, 0, False
 
     def _end_line(self) -> None:
         if self._pieces:
@@ -80,6 +85,9 @@ class _Lines(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._head and tag not in HEAD:
+            self._close("head")
+        self._head = tag == "head" or self._head and tag in HEAD
         if tag in BLOCKS:
             self._end_line()
             self._close("p", BLOCKS - {"p"})
@@ -93,11 +101,11 @@ class _Lines(HTMLParser):
         _, skipped, region, holder, link = self._open[-1]
         skipped = (skipped or tag in SKIPPED or tag == "header" and not self._articles
                    or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs))
-        marks = self._marks(attrs) if attrs and tag not in ("html", "body", "main") else frozenset()
+        marks = self._marks(tag, attrs) if attrs and tag not in ("html", "body", "main") else frozenset()
         if self._articles:
             marks -= {"header"}  # the headline of an article
-        if not skipped and (marks or tag in ("article", "main")):
-            self.holders.append((holder, tag, bool(marks), not marks.isdisjoint(READERS)))
+        if not skipped and (marks or tag in ("article", "main", "form")):
+            self.holders.append((holder, tag, bool(marks) or tag == "form", not marks.isdisjoint(READERS)))
             holder = len(self.holders) - 1
         if tag in ("article", "main"):
             self._articles += 1
@@ -107,11 +115,15 @@ class _Lines(HTMLParser):
         self._open.append((tag, skipped, region, holder, link or tag == "a"))
 
     @staticmethod
-    def _marks(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
-        """The ``MARKS`` in the names that an element goes by, without names that tell of layout."""
+    def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        """The ``MARKS`` in the names that an element goes by, without names that tell of layout.
+
+        Text may be named for its subject, as in ``social-impact``, so longer names don't mark it.
+        """
         names = [_WORDS.findall(part) for name, value in attrs if name in ("class", "id", "role") and value
                  for part in value.lower().split()]
-        return MARKS.intersection(word for words in names if LAYOUT.isdisjoint(words) for word in words)
+        return MARKS.intersection(word for words in names if LAYOUT.isdisjoint(words) for word in words
+                                  if len(words) == 1 or tag not in PROSE)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -134,8 +146,9 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
-def _surroundings(page: _Lines) -> list[bool]:
-    """Per holder of ``page``: whether its marks hold, so that its text is not the article's.
+def _surroundings(page: _Lines) -> tuple[list[bool], list[bool]]:
+    """Per holder of ``page``: whether its marks hold, so that its text is not the article's; and
+    whether it lies in an article element that readers did not write.
 
     The article is the longest one not written by readers, or else the ``main`` element, or
     else the page. Marks do not count on elements around it, nor on those with most of its text.
@@ -158,16 +171,17 @@ def _surroundings(page: _Lines) -> list[bool]:
     while at:
         at = holders[at][0]
         around.add(at)
-    inside, out = [False] * len(holders), [False] * len(holders)
-    for at, (parent, _, marked, _) in enumerate(holders):
+    inside, out, article = [False] * len(holders), [False] * len(holders), [False] * len(holders)
+    for at, (parent, tag, marked, _) in enumerate(holders):
+        article[at] = (tag == "article" or article[parent]) and not readers[at]
         inside[at] = at == story or inside[parent]
         layout = at in around or inside[at] and not readers[at] and length[at] * 2 > length[story]
         out[at] = out[parent] or marked and not layout
-    return out
+    return out, article
 
 
 def _neighbours(regions: np.ndarray, parents: list[int], kept: set[int], menu: list[bool]) -> set[int]:
-    """Numbers of the lines between or directly before ``kept`` regions under one parent, without menus."""
+    """Numbers of the lines between or directly beside ``kept`` regions under one parent, without menus."""
     families: dict[int, list[int]] = {}
     for at, region in enumerate(regions.tolist()):
         families.setdefault(region, []).append(at)
@@ -176,10 +190,12 @@ def _neighbours(regions: np.ndarray, parents: list[int], kept: set[int], menu: l
     for lines in families.values():
         content = [place for place, at in enumerate(lines) if regions[at] in kept]
         if content:
-            first = content[0]
+            first, last = content[0], content[-1]
             while first and lines[first - 1] == lines[first] - 1 and not menu[lines[first - 1]]:
                 first -= 1
-            stay.update(at for at in lines[first:content[-1]] if not menu[at])
+            while last + 1 < len(lines) and lines[last + 1] == lines[last] + 1 and not menu[lines[last + 1]]:
+                last += 1
+            stay.update(at for at in lines[first:last + 1] if not menu[at])
     return stay
 
 
@@ -188,14 +204,15 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    out = _surroundings(parser)
+    out, article = _surroundings(parser)
     lines = [(region, tags, " ".join("".join([text for holder, text, _ in pieces if not out[holder]]).split()),
-              sum(len(text.strip()) for holder, text, link in pieces if link and not out[holder]))
+              sum(len(text.strip()) for holder, text, link in pieces if link and not out[holder]),
+              any(article[holder] and not out[holder] for holder, _, _ in pieces))
              for region, tags, pieces in parser.lines]
     lines = [line for line in lines if line[2]]
     if not lines:
         return ""
-    regions, tags, texts, linked = zip(*lines)
+    regions, tags, texts, linked, articles = zip(*lines)
     regions, length = np.array(regions), np.array([len(x) for x in texts])
     ratio = length / np.maximum(tags, 1)
     smooth = np.empty(len(ratio))
@@ -206,7 +223,7 @@ def main_text(html: str | None) -> str:
     content = smooth >= THRESHOLD * np.average(smooth, weights=length)
     kept = {region for region in np.unique(regions)
             if length[(regions == region) & content].sum() * 2 >= length[regions == region].sum()}
-    stay = set()
+    stay = {at for at, own in enumerate(articles) if own}
     if not any(tag in ("article", "main") for _, tag, _, _ in parser.holders):
         stay = _neighbours(regions, parser.parents, kept, [x * 2 > len(text) for x, text in zip(linked, texts)])
     return "\n".join(text for at, (region, text) in enumerate(zip(regions, texts)) if region in kept or at in stay)

@@ -47,6 +47,25 @@ def test_marked_elements_around_the_article(before, after):
     assert main_text(f"<article><div class='share content'>{story}</div><div class='ad'>Buy</div></article>") == text
 
 
+STORY = "The story itself, told in a sentence or two."
+LONG = ("Another text that goes on for a while and says something of its own. " * 9).strip()
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<html><head><title>Site</title><meta name=x><body><article><p>{STORY}</article>", STORY),
+    (f"<head><link rel=x><p>{STORY}", STORY),
+    (f"<body><form action='/'><nav>Menu</nav><article><p>{STORY}</p><form>Your name</form></article></form>", STORY),
+    (f"<form><div><p>{LONG}</p></div></form>", LONG),
+    (f"<article><p>{STORY}</p></article><div><p>{LONG}</p></div>", f"{STORY}\n{LONG}"),
+    (f"<article><p>{LONG}</p></article><article><p>{STORY}</p></article>", f"{LONG}\n{STORY}"),
+    (f"<body><div><p>{LONG}</p></div><div><p>The end.</p></div><div><a>Home</a> <a>News</a></div>", f"{LONG}\nThe end."),
+    (f"<article><p class='social-impact'>{STORY}</p><p id='search-results-study'>{STORY}</p><p class='ad'>Buy</p></article>",
+     f"{STORY}\n{STORY}"),
+])
+def test_no_part_of_an_article_is_lost(page, text):
+    assert main_text(page) == text
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<p>", ""), ("plain", "plain"), ("<nav>only a menu</nav>", ""), ("a < b & c", "a < b & c"),
     ("</div></p>x", "x"), ("<article>" + "<p>word</p>" * 20_000, "\n".join(["word"] * 20_000)), ("<!-- gone", ""),
