@@ -6,8 +6,9 @@ the benchmark items. Where enough windows of an item line up in one part of a do
 exchanged values are compared: a re-parameterised question puts one value for another
 throughout, while text that merely has the same shape does not.
 
-Items whose template says too little, such as bare arithmetic, lists of numbers or titles, are
-searched for by windows of their own lower-cased words.
+Capitals decide what is a name, so a copy in other letter case has another template. Items are
+therefore also searched for by windows of their own lower-cased words. This also finds items whose
+template says too little, such as bare arithmetic, lists of numbers or titles.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aspectlens.llm.columns import spare_names
 from aspectlens.llm.membership import bitmap_of, in_bitmap
 from aspectlens.llm.shingles import windows, word_hashes
 from aspectlens.llm.storage import stored
@@ -98,8 +100,8 @@ def _texts(table: DataFrame, key: str, text_col: str) -> DataFrame:
 def _item_windows(items: DataFrame) -> DataFrame:
     """(id, exact, width, spot, window, slots, n_words) of every item with a word.
 
-    An item shorter than a window is one window. Items with fewer than two template windows
-    that say enough are also cut into windows of their words.
+    An item shorter than a window is one window. Every item is cut twice: by its template and by
+    its words.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -110,8 +112,7 @@ def _item_windows(items: DataFrame) -> DataFrame:
                 width = min(WIDTH, length)
                 if not width:
                     continue
-                few = _cut(parts, width, False)[1].sum() < 2
-                for exact in (False, True) if few else (False,):
+                for exact in (False, True):
                     found, good = _cut(parts, width, exact)
                     rows += [(number, exact, width, at, found[at], _slots(parts, at, width, exact), length)
                              for at in np.flatnonzero(good)]
@@ -198,7 +199,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
     found = (lined.groupBy("doc_id", "item_id", "exact", "place", "n_windows")
              .agg(F.countDistinct("window").alias("n"), F.collect_set("pair").alias("pairs"))
              .withColumn("share", F.col("n") / F.col("n_windows")).where(F.col("share") >= min_share))
-    consistency = F.udf(_value_consistency, "double", useArrow=False)
+    # Marked as nondeterministic so that the filter below does not compute it a second time.
+    consistency = F.udf(_value_consistency, "double", useArrow=False).asNondeterministic()
     return (found.withColumn("consistency", consistency("pairs")).where(F.col("consistency") >= min_consistency)
             .groupBy("doc_id", "item_id")
             .agg(F.max("share").alias("share"), F.max("consistency").alias("consistency")))
@@ -207,5 +209,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item. Rows without an id stay."""
     leaks = benchmark_leaks(docs, benchmark, id_col=id_col, text_col=text_col)
-    found = leaks.select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(found, docs[id_col].cast("long") == F.col("_leaking"), "left_anti")
+    leaking, = spare_names(docs, "leaking")
+    found = leaks.select(F.col("doc_id").alias(leaking)).distinct()
+    return docs.join(found, docs[id_col].cast("long") == F.col(leaking), "left_anti")

@@ -38,6 +38,13 @@ def test_item_that_repeats_a_phrase(spark):
     assert _found(spark, rows, [(1, item)]) == {(i, 1) for i in (0, 1, 2, 3, 4, 5, 9)}
 
 
+def test_items_in_other_letter_case(spark):
+    item = "Anna Berg and Carl Dahl met Eva Falk in Lund, where Gustav Holm sold them 3 tickets to Malmo."
+    filler = "Some other sentence about the weather in spring. " * 20
+    rows = [(1, filler + item.lower()), (2, item.upper() + filler), (3, item.title()), (4, filler.upper()), (5, filler)]
+    assert _found(spark, rows, [(1, item)]) == {(1, 1), (2, 1), (3, 1)}
+
+
 def test_items_with_few_plain_words(spark):
     items = ["What is 12 + 34?", "2, 3, 5, 7, 11, 13, 17", "The Old Man And The Sea", "Name the largest planet", "Compute 3 * 4"]
     filler = "Some other sentence about the weather in spring. "
