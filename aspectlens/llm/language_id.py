@@ -8,7 +8,6 @@ that the training did not see turns the outputs into calibrated probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,13 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
-#: Texts per language that the weights are fitted on, on average, and characters of each.
+#: Texts per language that the weights are fitted on, on average.
 EXAMPLES_PER_LANGUAGE = 2_000
-PASSAGE = 2_048
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """(buckets, counts) of the character n-grams of a text, case ignored."""
@@ -47,20 +43,19 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float = 1.0
 
-    def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        used, counts = gram_counts(text)
+    def features(self, used: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         values = (1 + np.log(counts)) * self.idf[used]
         return used, values / max(np.sqrt((values ** 2).sum()), 1e-12)
 
-    def outputs(self, text: str) -> np.ndarray:
-        used, values = self.features(text)
+    def outputs(self, used: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        used, values = self.features(used, counts)
         return values @ self.weights[used] + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without any letter."""
-        if text is None or not _LETTER.search(text) or not self.languages:
+        if text is None or not any(map(str.isalpha, text)) or not self.languages:
             return UNKNOWN, 0.0
-        chances = _softmax(self.outputs(text) / self.temperature)
+        chances = _softmax(self.outputs(*gram_counts(text)) / self.temperature)
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
@@ -70,7 +65,7 @@ def _softmax(outputs: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
-def _train(model: LanguageModel, texts: list[str], targets: np.ndarray, passes: int = 3,
+def _train(model: LanguageModel, grams: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, passes: int = 3,
            alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01) -> None:
     """Follow-the-regularised-leader over single examples, updating only the n-grams they hold."""
     classes = len(model.languages)
@@ -80,7 +75,7 @@ def _train(model: LanguageModel, texts: list[str], targets: np.ndarray, passes:
         shrunk = np.sign(pull[rows]) * np.maximum(np.abs(pull[rows]) - l1, 0)
         return -shrunk / ((beta + np.sqrt(squares[rows])) / alpha + l2)
 
-    examples = [model.features(x) for x in texts]
+    examples = [model.features(*x) for x in grams]
     order = np.random.default_rng(7)
     for _ in range(passes):
         for i in order.permutation(len(examples)):
@@ -129,12 +124,21 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return found[:BUCKETS], int(found[BUCKETS])
 
 
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows with the n-gram counts of their texts in place of the texts."""
+    for batch in batches:
+        grams = [gram_counts(text) for text in batch["text"]]
+        yield pd.DataFrame({"id": batch["id"], "lang": batch["lang"], "used": [x[0].astype(np.int16) for x in grams],
+                            "counts": [x[1].astype(np.int32) for x in grams]})
+
+
 def fit_language_model(docs: DataFrame, examples: int = EXAMPLES_PER_LANGUAGE, id_col: str = "doc_id",
                        text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn every language named in ``lang_col`` from the rows of ``docs``.
 
     Document frequencies cover all whole texts. The weights are fitted on about
-    ``examples`` rows per language, picked by a hash of the id, with one passage of each.
+    ``examples`` rows per language, picked by a hash of the id. Their whole texts are counted
+    in tasks, so the driver gets at most one number per n-gram bucket of each.
     Rows with a null language or text, or with a text without a letter, teach nothing. A
     table without any usable row gives a model that answers ``und``.
     """
@@ -149,20 +153,20 @@ def fit_language_model(docs: DataFrame, examples: int = EXAMPLES_PER_LANGUAGE, i
     seen, total = _document_frequencies(rows)
 
     draw = F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1_000_000))
-    start = F.pmod(F.xxhash64("id", F.lit("passage")), F.greatest(F.length("text") - PASSAGE, F.lit(1))).cast("int")
     sample = (rows.where(draw < _by_language(sizes, examples))
-              .select("id", "lang", F.substring("text", start + 1, F.lit(PASSAGE)).alias("text"))
+              .mapInPandas(_counted, "id string, lang string, used array<short>, counts array<int>")
               .toPandas().sort_values("id"))
     languages = sorted(set(sample["lang"]))
     model = LanguageModel(languages, np.log((1 + total) / (1 + seen)) + 1,
                           np.zeros((BUCKETS, len(languages))), np.zeros(len(languages)))
     if len(languages) < 2:
         return model
-    texts, targets = sample["text"].tolist(), sample["lang"].map(languages.index).to_numpy()
-    held = np.arange(len(texts)) % 5 == 4
-    _train(model, [x for x, h in zip(texts, held) if not h], targets[~held])
+    grams = [(used.astype(np.int64), counts) for used, counts in zip(sample["used"], sample["counts"])]
+    targets = sample["lang"].map(languages.index).to_numpy()
+    held = np.arange(len(grams)) % 5 == 4
+    _train(model, [x for x, h in zip(grams, held) if not h], targets[~held])
     if held.any():
-        model.temperature = _temperature(np.stack([model.outputs(x) for x, h in zip(texts, held) if h]), targets[held])
+        model.temperature = _temperature(np.stack([model.outputs(*x) for x, h in zip(grams, held) if h]), targets[held])
     return model
 
 
