@@ -25,8 +25,6 @@ LEVEL = 3
 MARGIN = 100
 #: Labelled documents of either class that the model is fitted on, at most.
 EXAMPLES_PER_CLASS = 4_000
-#: Characters taken from one labelled document.
-PASSAGE = 4_096
 
 
 def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
@@ -38,6 +36,11 @@ def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
                                              dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
+def _blocks(text: str | bytes) -> list[bytes]:
+    data = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else text
+    return [data[at:at + BLOCK] for at in range(0, len(data), BLOCK)]
+
+
 def _compressor(dictionary: bytes, kind: int) -> zstandard.ZstdCompressor:
     held = zstandard.ZstdCompressionDict(dictionary, dict_type=kind)
     held.precompute_compress(level=LEVEL)
@@ -53,6 +56,7 @@ class QualityModel:
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
+    empty: float = 0.5
 
     def sizes(self, texts: list[str | None]) -> np.ndarray:
         """(difference, compressed share) of each text; zeros for null and empty ones."""
@@ -61,7 +65,7 @@ class QualityModel:
         for row, text in enumerate(texts):
             data = (text or "").encode("utf-8", "surrogatepass")
             if data:
-                blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
+                blocks = _blocks(data)
                 with_good = sum(len(good.compress(x)) for x in blocks)
                 with_bad = sum(len(bad.compress(x)) for x in blocks)
                 out[row] = ((with_bad - with_good) / (max(with_bad, with_good) + MARGIN),
@@ -71,7 +75,7 @@ class QualityModel:
     def scores(self, texts: list[str | None]) -> np.ndarray:
         values = (_terms(self.sizes(texts)) - self.centre) / self.scale
         chance = 1 / (1 + np.exp(-np.clip(self.weights[0] + values @ self.weights[1:], -30, 30)))
-        return np.where([bool(x) for x in texts], chance, 0.0)
+        return np.where([bool(x) for x in texts], chance, self.empty)
 
 
 def _terms(sizes: np.ndarray) -> np.ndarray:
@@ -102,10 +106,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES_PER
     """Learn from ``labels`` (1 good, 0 bad) and the texts in ``docs`` that they name.
 
     At most ``examples`` documents per class are used, chosen by a hash of their id, with
-    one passage of each from a hashed position. Half of them make the dictionaries, the
-    other half the calibration. Labels other than 0 and 1, and labels of missing or empty
-    texts, are ignored. Without any usable label of one class every text gets the other
-    class's share.
+    their whole texts. Half of them make the dictionaries, the other half the calibration.
+    Labels other than 0 and 1, and labels of missing documents, are ignored. Those of null and
+    empty texts give the one score that all such texts share. Without any usable label of one
+    class every text gets the other class's share.
     """
     ids = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("good"))
     ids = ids.where(F.col("id").isNotNull() & F.col("good").isin(0, 1))
@@ -116,22 +120,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES_PER
         part = ids.where(F.col("good") == label).orderBy(order, "id").limit(examples)
         chosen = part if chosen is None else chosen.unionByName(part)
     text = F.col(text_col).cast("string")
-    start = F.pmod(order, F.greatest(F.length("text") - PASSAGE, F.lit(1))).cast("int") + 1
-    rows = (docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
-            .join(F.broadcast(chosen), "id").where(F.length("text") > 0)
-            .select("id", "good", F.substring("text", start, F.lit(PASSAGE)).alias("text")).toPandas())
-    rows = rows.sort_values(["good", "id"]).reset_index(drop=True)
+    rows = (docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+            .join(F.broadcast(chosen), "id").select("id", "good", "text").toPandas())
+    empty = rows["good"][rows["text"] == ""]
+    rows = rows[rows["text"] != ""].sort_values(["good", "id"]).reset_index(drop=True)
     good = rows["good"].to_numpy(dtype=bool)
     half = rows.groupby("good").cumcount().to_numpy() % 2 == 0
 
     def dictionary(which: np.ndarray) -> tuple[bytes, int]:
-        made = _dictionary([x.encode("utf-8", "surrogatepass")[:BLOCK] for x in rows["text"][which]])
+        made = _dictionary([block for x in rows["text"][which] for block in _blocks(x)])
         kind = zstandard.DICT_TYPE_FULLDICT if made.dict_id() else zstandard.DICT_TYPE_RAWCONTENT
         return made.as_bytes(), kind
 
     zero = np.zeros(5)
     model = QualityModel(dictionary(good & half), dictionary(~good & half), zero, zero + 1, np.zeros(6))
     prior = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
+    model.empty = float((empty.sum() + prior) / (len(empty) + 1))
     if good[~half].any() and not good[~half].all():
         return _calibrated(model, list(rows["text"][~half]), good[~half], prior)
     model.weights[0] = np.log(prior / (1 - prior))
@@ -142,7 +146,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
                   score_col: str = "quality_score") -> DataFrame:
     """``docs`` with the probability, from 0 to 1, that each whole text is good.
 
-    Null and empty texts hold nothing good and score 0. A column named ``score_col`` is
+    Null and empty texts all get the share of good labels that such texts had. A column named ``score_col`` is
     replaced.
     """
     @F.pandas_udf("double")

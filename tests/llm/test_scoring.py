@@ -30,11 +30,20 @@ def test_quality_of_odd_rows(spark):
     model = fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
     scored = score_quality(docs.withColumn("score", F.lit("old")), model, score_col="score").collect()
     assert len(scored) == len(rows) and all(0 <= r["score"] <= 1 for r in scored)
-    assert all(r["score"] == 0 for r in scored if not r["text"])
+    assert len({r["score"] for r in scored if not r["text"]}) == 1
     mean = lambda own: sum(r["score"] for r in scored if r["doc_id"] in own) / len(own)
     assert mean({r[0] for r in good}) > mean({r[0] for r in bad}) + 0.3
 
 
+def test_empty_texts_score_as_they_were_labelled(spark):
+    texts = [(i, f"words of text {i} " * 5, i % 2) for i in range(20)]
+    docs = lambda label: spark.createDataFrame(texts + [(100 + i, None if i % 2 else "", label) for i in range(20)],
+                                               "doc_id long, text string, quality int")
+    for label in (0, 1):
+        rows = score_quality(docs(label), fit_quality(docs(label), docs(label))).where("doc_id >= 100").collect()
+        assert len(rows) == 20 and all(abs(r["quality_score"] - label) < 0.05 for r in rows)
+
+
 def test_quality_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
@@ -55,11 +64,11 @@ def test_language_of_odd_rows(spark):
     texts = {"en": "the cat and the dog are in the house with the other cats", "de": "der Hund und die Katze sind nicht in dem Haus"}
     rows = [(i, texts[lang] + f" {i}", lang) for i, lang in enumerate(["en", "de"] * 10)]
     rows += [(50, None, "en"), (51, "", "de"), (52, "12 + 3 = !", "en"), (53, "und die", None), (None, "the and", "en"),
-             (54, texts["en"] * 2_000, None)]
+             (54, texts["en"] * 2_000, None), (55, "½ ² ① 12", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r["doc_id"]: r for r in identify_language(docs.withColumn("lang_pred", F.lit(1)), fit_language_model(docs)).collect()}
     assert all(got[i]["lang_pred"] == rows[i][2] for i in range(20)) and got[54]["lang_pred"] == "en"
-    assert [got[i]["lang_pred"] for i in (50, 51, 52)] == ["und"] * 3 and got[50]["lang_score"] == 0
+    assert [got[i]["lang_pred"] for i in (50, 51, 52, 55)] == ["und"] * 4 and got[50]["lang_score"] == 0
 
 
 def test_language_without_examples(spark):
