@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aspectlens.llm.columns import spare_names
 from aspectlens.llm.shingles import word_hashes
 from aspectlens.llm.storage import stored
 
@@ -82,7 +83,8 @@ def fit_chances(cells: pd.DataFrame, targets: dict[str, dict[str, float]] | None
     ``targets`` holds wanted shares per dimension and value.
 
     A dimension without targets is tempered: its present shares are raised to ``power`` and
-    scaled to 1, which lifts rare values. Values missing from given targets get none.
+    scaled to 1, which lifts rare values. Values missing from given targets get none. Given shares
+    are met within a twentieth, tempered ones within a thousandth of all tokens.
     """
     held = cells[cells["tokens"] > 0].groupby(list(DIMENSIONS), as_index=False)["tokens"].sum()
     tokens = held["tokens"].to_numpy(dtype=float)
@@ -95,13 +97,16 @@ def fit_chances(cells: pd.DataFrame, targets: dict[str, dict[str, float]] | None
         places.append(place)
         goals.append((share / max(share.sum(), 1e-300)).to_numpy(dtype=float))
     present = tokens / tokens.sum()
-    fitted, gap = rake(tokens, goals, places)
+    fitted, _ = rake(tokens, goals, places)
+    missed = lambda weights: [np.abs(np.bincount(place, weights, len(goal)) - goal) for place, goal in zip(places, goals)]
+    allowed = [gap + (1e-3 if (targets or {}).get(name) is None else 0.05 * goal)
+               for name, gap, goal in zip(DIMENSIONS, missed(fitted), goals)]
     low, high = 1 / max((fitted / present).max(), 1.0), 1.0
     chance = fitted / present * low
     for _ in range(10):  # the largest part of the tokens that can have the target shares
         part = (low + high) / 2
-        fitted, left = rake(tokens, goals, places, passes=200, most=present / part)
-        if left <= gap + 1e-3:
+        fitted, _ = rake(tokens, goals, places, passes=200, most=present / part)
+        if all((left <= most).all() for left, most in zip(missed(fitted), allowed)):
             low, chance = part, fitted / present * part
         else:
             high = part
@@ -124,23 +129,25 @@ def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = No
     facts = stored(docs.select(key("source").alias("source"), key("lang").alias("lang"), word_scores(text).alias("scores"),
                                (F.octet_length(text) / 4).alias("tokens")), "mixing-facts")
     middles = facts.groupBy("lang").agg(*[F.avg(F.col("scores")[bit]).alias(f"b{bit}") for bit in range(TOPIC_BITS)])
-    bits = ", ".join(f"_b{bit} double" for bit in range(TOPIC_BITS))
-    middles = F.broadcast(docs.sparkSession.createDataFrame([tuple(row) for row in middles.collect()], f"_lang string, {bits}"))
+    of = dict(zip((*DIMENSIONS, "chance"), spare_names(docs, *[f"_{name}" for name in (*DIMENSIONS, "chance")])))
+    middle = spare_names(docs, *[f"_b{bit}" for bit in range(TOPIC_BITS)])
+    bits = ", ".join(f"{name} double" for name in middle)
+    middles = F.broadcast(docs.sparkSession.createDataFrame([tuple(row) for row in middles.collect()], f"{of['lang']} string, {bits}"))
 
     def topic(scores: Column) -> Column:
-        return F.concat(*[F.when(scores[bit] > F.col(f"_b{bit}"), "1").otherwise("0") for bit in range(TOPIC_BITS)])
+        return F.concat(*[F.when(scores[bit] > F.col(middle[bit]), "1").otherwise("0") for bit in range(TOPIC_BITS)])
 
-    cells = (facts.join(middles, F.col("lang") == F.col("_lang")).withColumn("topic", topic(F.col("scores")))
+    cells = (facts.join(middles, F.col("lang") == F.col(of["lang"])).withColumn("topic", topic(F.col("scores")))
              .groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") > 0).toPandas())
     if cells.empty:
         return docs.withColumn("chance", F.lit(1.0))
     chances = docs.sparkSession.createDataFrame(
-        fit_chances(cells, targets, power).rename(columns=lambda name: f"_{name}"),
-        "_source string, _lang string, _topic string, _chance double")
+        fit_chances(cells, targets, power).rename(columns=of),
+        ", ".join(f"{name} {'double' if key == 'chance' else 'string'}" for key, name in of.items()))
     chances = F.broadcast(chances) if len(cells) <= BROADCAST_CELLS else chances
-    placed = docs.withColumns({"_source": key("source"), "_lang": key("lang")}).join(middles, "_lang", "left")
-    placed = placed.withColumn("_topic", topic(word_scores(text))).drop(*[f"_b{bit}" for bit in range(TOPIC_BITS)])
+    placed = docs.withColumns({of["source"]: key("source"), of["lang"]: key("lang")}).join(middles, of["lang"], "left")
+    placed = placed.withColumn(of["topic"], topic(word_scores(text))).drop(*middle)
     draw = F.pmod(F.xxhash64(F.col(id_col), text), F.lit(1 << 40)) / float(1 << 40)
-    return (placed.join(chances, ["_source", "_lang", "_topic"], "left")
-            .withColumn("chance", F.when(text == "", 1.0).otherwise(F.coalesce("_chance", F.lit(1.0))))
-            .where(draw < F.col("chance")).drop("_source", "_lang", "_topic", "_chance"))
+    return (placed.join(chances, [of[name] for name in DIMENSIONS], "left")
+            .withColumn("chance", F.when(text == "", 1.0).otherwise(F.coalesce(of["chance"], F.lit(1.0))))
+            .where(draw < F.col("chance")).drop(*of.values()))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from aspectlens.llm.mixing import rake, sample_mix
+from aspectlens.llm.mixing import fit_chances, rake, sample_mix
 
 
 def test_raked_margins_match_and_keep_odds():
@@ -49,6 +50,19 @@ def test_rare_source_reaches_its_share(spark):
     assert tokens[drawn["source"] == "rare"].sum() / tokens.sum() == pytest.approx(0.5, abs=0.06)
 
 
+def test_very_rare_source_reaches_a_small_share():
+    cells = pd.DataFrame({"source": ["rare", "big"], "lang": "en", "topic": "0", "tokens": [1.0, 9_999.0]})
+    chance = fit_chances(cells, {"source": {"rare": 0.001, "big": 0.999}}).set_index("source")["chance"]
+    assert chance["rare"] * 1 / (chance["rare"] * 1 + chance["big"] * 9_999) == pytest.approx(0.001, rel=0.1)
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = _docs(spark, 500).withColumns({name: F.lit("own") for name in ("_lang", "_source", "_topic", "_chance", "_b0")})
+    drawn = sample_mix(docs)
+    assert drawn.columns == [*docs.columns, "chance"]
+    assert {tuple(r) for r in drawn.select("_lang", "_source", "_topic", "_chance", "_b0").collect()} == {("own",) * 5}
+
+
 def test_each_of_many_sources_has_its_own_target(spark):
     small = F.concat(F.lit("s"), (F.col("doc_id") % 299).cast("string"))
     docs = _docs(spark, 30_000).withColumn("source", F.when(F.col("doc_id") % 50 == 0, "wanted").otherwise(small))
