@@ -29,8 +29,10 @@ from aspectlens.llm.storage import stored
 BANDS, ROWS = 32, 4
 #: Documents on either side of one block comparison.
 BLOCK = 512
-#: Signatures may understate a similarity by up to this much (four standard deviations).
-SLACK = 0.14
+#: Signatures may understate a similarity by up to this much (six standard deviations).
+SLACK = 0.22
+#: Parts that the members of one family are dealt over.
+SALTS = 32
 
 _draw = np.random.default_rng(20240229)
 _SCALE = (_draw.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -159,7 +161,9 @@ def _remaining_links(stars: DataFrame, links: DataFrame, sets: DataFrame, signat
                      .select("family", F.col("main.label").alias("main"),
                              F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
                              F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("loose_blocks")))
-    placed = (members.join(open_families, "family")
+    salt = F.pmod(F.hash("id", F.lit("salt")), F.lit(SALTS))
+    open_families = open_families.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    placed = (members.withColumn("salt", salt).join(open_families, ["family", "salt"])
               .withColumn("spot", F.abs(F.hash("id", F.lit("block")).cast("long"))))
     whole = placed.select("id", "family", "label", F.lit(False).alias("loose"),
                           _each_of("loose_blocks").alias("row"), (F.col("spot") % F.col("blocks")).cast("int").alias("col"))
