@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aspectlens.llm.cuckoo import CuckooFilter
+from aspectlens.llm.columns import spare_names
 from aspectlens.llm.storage import stored
 
 MIN_CHARS, MIN_DOCS = 40, 5
@@ -31,6 +32,8 @@ MIN_CHARS, MIN_DOCS = 40, 5
 LINES_PER_FILTER = 250_000
 #: Streams that share the lines of one shard, so that no single line fills one task.
 STREAMS = 16
+#: Lines of one stream; a larger corpus gets more streams.
+LINES_PER_STREAM = 200_000
 
 _BLANK = " \t\n\x0b\f\r"
 
@@ -115,17 +118,17 @@ def changed_filters(filters: DataFrame | None, before: DataFrame | None, after:
             .applyInPandas(change, "shard int, filter binary"))
 
 
-def possible_repeats(references: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
+def possible_repeats(references: DataFrame, filters: DataFrame, shards: int, streams: int = STREAMS) -> DataFrame:
     """The ``references`` whose line its shard's filter knows: all repeats and few others.
 
     Filters and lines travel together and each filter comes first in its stream, so a
     task holds one filter and one batch of lines at a time.
     """
     nothing = F.lit(None)
-    streams = filters.select("shard", F.explode(F.sequence(F.lit(0), F.lit(STREAMS - 1))).alias("stream"),
+    screens = filters.select("shard", F.explode(F.sequence(F.lit(0), F.lit(streams - 1))).alias("stream"),
                              "filter", nothing.cast("binary").alias("line"), nothing.cast("long").alias("doc_id"))
     lines = references.select(_shard(shards).alias("shard"),
-                              F.pmod(F.xxhash64("doc_id"), F.lit(STREAMS)).cast("int").alias("stream"),
+                              F.pmod(F.xxhash64("doc_id"), F.lit(streams)).cast("int").alias("stream"),
                               nothing.cast("binary").alias("filter"), "line", "doc_id")
 
     def screen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,7 +144,7 @@ def possible_repeats(references: DataFrame, filters: DataFrame, shards: int) ->
                 if held is not None and len(rows):
                     yield rows.loc[held.contains(_short(rows["line"])), ["line", "doc_id"]]
 
-    return (streams.unionByName(lines).repartition("shard", "stream")
+    return (screens.unionByName(lines).repartition("shard", "stream")
             .sortWithinPartitions("shard", F.col("filter").isNull())
             .mapInPandas(screen, "line binary, doc_id long"))
 
@@ -163,9 +166,11 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     repeated = stored(reference_counts(references).where(F.col("n_docs") >= min_docs), "repeated-lines")
     shards = max(1, math.ceil(repeated.count() / LINES_PER_FILTER))
     filters = changed_filters(None, None, repeated, shards, min_docs)
-    drops = (possible_repeats(references, filters, shards).join(repeated, "line")
+    streams = max(STREAMS, math.ceil(references.count() / shards / LINES_PER_STREAM))
+    doc, lost, kept_text = spare_names(docs, "lines_of", "lost_lines", "kept_text")
+    drops = (possible_repeats(references, filters, shards, streams).join(repeated, "line")
              .where(F.col("doc_id") < F.col("last_doc"))
-             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("line").alias("_lines")))
+             .groupBy(F.col("doc_id").alias(doc)).agg(F.collect_list("line").alias(lost)))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def without(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
@@ -177,8 +182,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
             rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(drops, docs[id_col].cast("long") == F.col("_doc"), "left")
-    return (joined.withColumn("_kept", without(F.col(text_col).cast("string"), "_lines"))
-            .withColumns({text_col: F.col("_kept.text"), "n_lines": F.col("_kept.n_lines"),
-                          "n_dropped": F.col("_kept.n_dropped")})
-            .drop("_doc", "_lines", "_kept"))
+    joined = docs.join(drops, docs[id_col].cast("long") == F.col(doc), "left")
+    return (joined.withColumn(kept_text, without(F.col(text_col).cast("string"), lost))
+            .withColumns({text_col: F.col(kept_text)["text"], "n_lines": F.col(kept_text)["n_lines"],
+                          "n_dropped": F.col(kept_text)["n_dropped"]})
+            .drop(doc, lost, kept_text))

@@ -91,3 +91,12 @@ def test_cuckoo_filter_loses_nothing_and_forgets_what_is_removed():
     assert crowded.contains(keys[:500]).all()
     crowded.remove(keys[:500])
     assert not crowded.slots.any() and not len(crowded.overflow)
+
+
+def test_columns_named_like_helpers_stay(spark):
+    line = "a line that is long enough to count as a repeated one"
+    docs = spark.createDataFrame([(i, f"{line}\nown {i}", "own", "own") for i in range(6)],
+                                 "doc_id long, text string, lines_of string, _doc string")
+    got = line_dedup.drop_repeated_lines(docs)
+    assert got.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert all(r["lines_of"] == r["_doc"] == "own" and r["n_dropped"] == (r["doc_id"] < 5) for r in got.collect())
