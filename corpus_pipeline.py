@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectlens.llm import compression_quality, decontamination, line_dedup, mixing, near_dedup
+from aspectlens.llm.columns import spare_names
 from aspectlens.llm.queries import GOOD, read
 from aspectlens.llm.storage import stored
 
@@ -19,8 +20,9 @@ from aspectlens.llm.storage import stored
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the labelled examples make look good."""
     model = compression_quality.fit_quality(docs, read(spark, sf_dir, "labels"))
-    scored = compression_quality.score_quality(docs, model, score_col="_quality")
-    return scored.where(F.col("_quality") >= GOOD).select(docs.columns)
+    score, = spare_names(docs, "quality")
+    scored = compression_quality.score_quality(docs, model, score_col=score)
+    return scored.where(F.col(score) >= GOOD).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    groups = near_dedup.near_duplicate_groups(docs)
+    groups = near_dedup.near_duplicate_groups(docs, width=4)
     copies = groups.where(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
