@@ -100,4 +100,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "star_drivers": insights.star_drivers,
     "praise_and_complaint_phrases": insights.praise_and_complaint_phrases,
     "next_reviews_to_label": insights.next_reviews_to_label,
+    "restaurant_recommendations": insights.restaurant_recommendations,
+    "leniency_adjusted_stars": insights.leniency_adjusted_stars,
+    "stream_complaint_waves": streams.stream_complaint_waves,
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectlens.operators import cohort as cohort_ops
-from aspectlens.operators import drivers, history, labels, words
+from aspectlens.operators import drivers, history, labels, leniency, recommend, words
 from aspectlens.operators import scores as score_ops
 from aspectlens.operators.scores import ASPECTS
 from aspectlens.session import scratch_path
@@ -140,3 +140,16 @@ def next_reviews_to_label(spark: SparkSession, data_dir: str, k: int = 1122) ->
         write_csv(chosen.where(F.col("aspect") == aspect).select("review_id", F.lit(None).cast("int").alias("label"), "text"),
                   f"{out}/{aspect}", header=True)
     return chosen
+
+
+def restaurant_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Toronto restaurants new to each reviewer and liked by people who share their taste."""
+    t = Tables(spark, data_dir)
+    reviews = t.review.select("review_id", "user_id", "business_id", "stars")
+    return recommend.recommend(cohort_ops.cohort_reviews(cohort_ops.select_cohort(t.business), reviews), k)
+
+
+def leniency_adjusted_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars each business would have if all its reviewers were equally generous."""
+    reviews = Tables(spark, data_dir).review.select("review_id", "user_id", "business_id", "stars")
+    return leniency.adjusted_stars(distinct_reviews(reviews))

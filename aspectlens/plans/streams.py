@@ -16,6 +16,7 @@ from aspectlens.operators.cohort import select_cohort
 from aspectlens.session import scratch_path
 from aspectlens.sources import schemas
 from aspectlens.sources.tables import Tables
+from aspectlens.streaming import complaints
 from aspectlens.streaming import reviews as review_streams
 from aspectlens.streaming import scorecard as scorecard_stream
 from aspectlens.streaming.sinks import read_latest
@@ -68,3 +69,10 @@ def stream_business_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/scorecard", f"{root}/checkpoint")
     query.awaitTermination()
     return _latest_or_empty(spark, f"{root}/scorecard", ["business_id"], STREAM_SCORECARD)
+
+
+def stream_complaint_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of low-star reviews per business, maintained from the review stream."""
+    root = scratch_path(spark, "stream_complaint_waves")
+    complaints.start_complaint_waves(table_stream(spark, data_dir, "review"), f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return complaints.read_waves(spark, f"{root}/table")

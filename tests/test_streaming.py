@@ -7,6 +7,7 @@ import glob
 import os
 import shutil
 import tempfile
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from aspectlens.operators.cohort import select_cohort
 from aspectlens.plans import relational, streams
 from aspectlens.sources import schemas
 from aspectlens.sources.tables import Tables
+from aspectlens.streaming import complaints
 from aspectlens.streaming import reviews as review_streams
 from aspectlens.streaming import scorecard as scorecard_stream
 from aspectlens.streaming.sinks import read_latest
@@ -126,3 +128,28 @@ def test_change_log_keeps_latest_row_per_key_and_replays_idempotently(spark, wor
     latest = [("a", 1), ("b", 2), ("c", 2)]
     assert _rows(read_latest(spark, path, ["k"])) == latest
     assert _rows(compact(spark, path, ["k"], f"{work}/snapshot")) == latest
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_complaint_waves_in_any_order_and_after_restarts(spark, work, seed):
+    t = Tables(spark, data_dir("sf0.01"))
+    files = _split_files(t.review, 6, f"{work}/staging")[::(-1) ** seed]
+    source, target, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
+    for number, batch in enumerate((files[:2], files[2:5], files[5:] + files[:1])):  # the last one repeats a file
+        _deliver(batch, source, f"{number}")
+        stream = read_stream(spark, source, schemas.REVIEW, max_files_per_trigger=2)
+        complaints.start_complaint_waves(stream, target, ckpt).awaitTermination()
+    expected = complaints.waves(complaints.complaint_periods(t.review))
+    assert _rows(complaints.read_waves(spark, target)) == _rows(expected) != []
+
+
+def test_late_review_joins_two_waves(spark, work):
+    day = lambda n, user: (f"r{n}", user, "b", 1.0, 0, 0, 0, "bad", datetime(2020, 1, 1) + timedelta(days=n))
+    early = [day(n, "u") for n in (0, 1, 2, 50, 51, 52)]
+    counts = []
+    for number, rows in enumerate((early, [day(26, None)], [day(82, "v"), day(81, "v")])):
+        spark.createDataFrame(rows, schemas.REVIEW).coalesce(1).write.parquet(f"{work}/in{number}")
+        _deliver(glob.glob(f"{work}/in{number}/part-*.parquet"), f"{work}/in", f"{number}")
+        complaints.start_complaint_waves(read_stream(spark, f"{work}/in", schemas.REVIEW), f"{work}/out", f"{work}/ckpt").awaitTermination()
+        counts.append(sorted((r["n_reviews"], r["n_reviewers"]) for r in complaints.read_waves(spark, f"{work}/out").collect()))
+    assert counts == [[(3, 1), (3, 1)], [(7, 1)], [(9, 2)]]
