@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aspectlens.operators.box_counts import box_counts
 from aspectlens.session import checkpointed
 
 # Generic category entries that say nothing about what a business competes on.
@@ -88,6 +89,37 @@ def competitor_pairs(businesses: DataFrame, degrees: float | None = 0.05,
             .select("target_id", "competitor_id", "competitor_name", "latitude", "longitude"))
 
 
+#: Parts that the businesses of one category in one cell are dealt over.
+CATEGORY_PARTS = 8
+
+
+def overlap_pairs(businesses: DataFrame, degrees: float = 0.05, generic=GENERIC_CATEGORIES) -> DataFrame:
+    """(target_id, competitor_id, competitor_name, latitude, longitude, n_shared) pairs.
+
+    A competitor has another name, lies within ``degrees`` in both latitude and longitude and
+    shares at least one specific category, wherever it stands in either list. Found through an
+    index of cell and category, in which a common category is split over several keys.
+    """
+    cats = F.explode(F.array_distinct(specific_category_list(F.col("categories"), generic)))
+    cx, cy = _cells(F.col("latitude"), F.col("longitude"), degrees * CELL_SLACK)
+    pts = located(businesses).select("business_id", "name", "latitude", "longitude", cx.alias("cx"), cy.alias("cy"),
+                                     cats.alias("category"))
+    part = F.pmod(F.xxhash64("business_id"), F.lit(CATEGORY_PARTS)).alias("part")
+    index = pts.select(F.col("business_id").alias("competitor_id"), F.col("name").alias("competitor_name"),
+                       "latitude", "longitude", "cx", "cy", "category", part)
+    to = F.explode(_neighbour_offsets()).alias("to")
+    targets = (pts.select(F.col("business_id").alias("target_id"), F.col("name").alias("own_name"),
+                          F.col("latitude").alias("own_lat"), F.col("longitude").alias("own_lon"), "cx", "cy", "category", to)
+               .withColumns({"cx": F.col("cx") + F.col("to.dx"), "cy": F.col("cy") + F.col("to.dy")}).drop("to")
+               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CATEGORY_PARTS - 1).cast("long")))))
+    return (targets.join(index, ["cx", "cy", "category", "part"])
+            .where((F.col("competitor_id") != F.col("target_id")) & (F.col("competitor_name") != F.col("own_name"))
+                   & (F.abs(F.col("latitude") - F.col("own_lat")) <= degrees)
+                   & (F.abs(F.col("longitude") - F.col("own_lon")) <= degrees))
+            .groupBy("target_id", "competitor_id", "competitor_name", "latitude", "longitude")
+            .agg(F.count(F.lit(1)).cast("int").alias("n_shared")))
+
+
 def competitor_geojson(pairs: DataFrame) -> DataFrame:
     """Per target: competitor count and a GeoJSON FeatureCollection string,
     features ordered by competitor_id. Names are JSON-escaped, never altered."""
@@ -143,25 +175,13 @@ def nearby_counts(businesses: DataFrame, degrees: float = 0.05) -> DataFrame:
     latitude and longitude (bounds included).
 
     Businesses at identical coordinates are first folded into one weighted
-    point, so a crowd at one address costs one point; the box test then runs
-    as a grid equi-join between distinct locations.
+    point, so a crowd at one address costs one point; see ``box_counts``.
     """
     pts = located(businesses)
     spots = pts.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("w"))
-    size = degrees * CELL_SLACK
-    cx, cy = _cells(F.col("latitude"), F.col("longitude"), size)
-    here = (spots.select(F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
-                         F.explode(_neighbour_offsets()).alias("_o"),
-                         cx.alias("_x"), cy.alias("_y"))
-            .select("a_lat", "a_lon", (F.col("_x") + F.col("_o.dx")).alias("cx"),
-                    (F.col("_y") + F.col("_o.dy")).alias("cy")))
-    there = spots.select("latitude", "longitude", "w", cx.alias("cx"), cy.alias("cy"))
-    within = (here.join(there, ["cx", "cy"])
-              .where((F.abs(F.col("latitude") - F.col("a_lat")) <= degrees)
-                     & (F.abs(F.col("longitude") - F.col("a_lon")) <= degrees))
-              .groupBy("a_lat", "a_lon").agg(F.sum("w").alias("n_box")))
-    return (pts.join(within, (pts.latitude == within.a_lat) & (pts.longitude == within.a_lon))
-            .select("business_id", (F.col("n_box") - 1).cast("long").alias("n_nearby")))
+    within = box_counts(spots, degrees)
+    return (pts.join(within, ["latitude", "longitude"])
+            .select("business_id", (F.col("n") - 1).cast("long").alias("n_nearby")))
 
 
 def nearest_neighbours(businesses: DataFrame, k: int = 5, cell: float = 0.01,

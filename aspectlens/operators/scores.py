@@ -7,10 +7,11 @@ The wide ``f_``, ``p_``, ``s_`` columns appear only in outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectlens.functions.numbers import mean_hundredths, parse_probability, ten_thousandths
+from aspectlens.operators.cohort import cohort_rows
 
 ASPECTS = ("food", "price", "service")
 ASPECT_PREFIX = {"food": "f", "price": "p", "service": "s"}
@@ -208,6 +209,33 @@ def review_detail(cohort: DataFrame, reviews: DataFrame, parsed_scores: DataFram
     return with_text.select(*cols)
 
 
+def keyless_review_detail(cohort: DataFrame, parsed_scores: DataFrame, aspects=ASPECTS) -> DataFrame:
+    """The detail table from predictions that carry no review id but the ``text`` they were made from.
+
+    Aspects are matched by business, text and occurrence: the first row of a text with the first
+    one in the other aspects, and so on, in order of (shard, row_index). So a text that came k times
+    gives k rows. Texts are compared through a digest, never by their length. Blank texts and rows
+    without a partner in every aspect are left out, as are those whose last aspect is not scored.
+    """
+    key = ["business_id", "digest", "occurrence"]
+    rows = cohort_rows(parsed_scores.where(F.col("text") != ""), cohort).withColumn("digest", F.sha2("text", 256))
+    in_order = Window.partitionBy("aspect", "business_id", "digest").orderBy("shard", "row_index")
+    fields = F.struct("rating", "prob_pos", "prob_neu", "prob_neg", "scored")
+    picked = (rows.withColumn("occurrence", F.row_number().over(in_order)).groupBy(*key)
+              .agg(F.any_value("text").alias("text"),
+                   *[F.max(F.when(F.col("aspect") == aspect, fields)).alias(aspect) for aspect in aspects]))
+    for aspect in aspects:
+        picked = picked.where(F.col(aspect).isNotNull())
+    placed = picked.where(F.col(aspects[-1])["scored"]).join(
+        cohort.select("business_id", "longitude", "latitude", "name"), "business_id")
+    columns = ["business_id", "text", "occurrence", "longitude", "latitude", "name"]
+    for aspect in aspects:
+        p = ASPECT_PREFIX.get(aspect, aspect[:1])
+        columns += [F.col(aspect)["rating"].alias(f"{aspect}_rating"),
+                    *[F.col(aspect)[name].alias(f"{p}_{name}") for name in ("prob_pos", "prob_neu", "prob_neg")]]
+    return placed.select(*columns)
+
+
 def polarity_rows(polarity: DataFrame) -> DataFrame:
     """Typed review-level lexicon rows with a ``valid`` flag for impossible scores."""
     shares = [F.col(c) for c in ("negative", "neutral", "positive")]

@@ -20,7 +20,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "aspect_rating_indicators": relational.aspect_rating_indicators,
     "aspect_counts": relational.aspect_counts,
     "mean_polarity": relational.mean_polarity,
-    "import_polarity_scores": relational.import_polarity_scores,
+    "import_polarity_scores": jobs.imported_polarity_scores,
     "business_scorecard": jobs.published_business_scorecard,
     "aspect_totals": relational.aspect_totals,
     "corpus_counts": relational.corpus_counts,
@@ -103,4 +103,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "restaurant_recommendations": insights.restaurant_recommendations,
     "leniency_adjusted_stars": insights.leniency_adjusted_stars,
     "stream_complaint_waves": streams.stream_complaint_waves,
+    "star_sentiment_all_languages": models.star_sentiment_all_languages,
+    "shared_category_competitors": geo.shared_category_competitors,
+    "keyless_review_detail": jobs.keyless_review_detail,
 }

@@ -38,6 +38,11 @@ def competitor_report(spark: SparkSession, data_dir: str, degrees: float = 0.05)
     return geo.competitor_pairs(business_scorecard(spark, data_dir).transform(checkpointed), degrees)
 
 
+def shared_category_competitors(spark: SparkSession, data_dir: str, degrees: float = 0.05) -> DataFrame:
+    """Per scorecard business: nearby, differently named businesses sharing any specific category."""
+    return geo.overlap_pairs(business_scorecard(spark, data_dir), degrees)
+
+
 def competitor_sentiment_gap(spark: SparkSession, data_dir: str, degrees: float = 0.05) -> DataFrame:
     """Per scorecard business with competitors: its sentiment and positive
     shares against its competitors' in the box, and the gaps."""

@@ -43,47 +43,86 @@ def read_input(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     raise ValueError(f"unknown input format {fmt!r}")
 
 
-def write_prediction_files(predictions: DataFrame, out_dir: str, aspects=ASPECTS) -> dict[str, str]:
+def write_prediction_files(predictions: DataFrame, out_dir: str, aspects=ASPECTS,
+                           schema: T.StructType = schemas.PREDICTION_FILE) -> dict[str, str]:
     """Predictions as CSV files with a header, one folder per aspect and in it one
     per ``shard``. Returns the folder of each aspect.
 
+    A large shard is split into files of the size that adaptive execution advises, so that
+    neither writing nor reading it falls to a single task.
+
     ``predictions`` holds the columns of the file layout, ``aspect`` and ``shard``.
     """
-    columns = [F.col(f.name).cast(f.dataType) for f in schemas.PREDICTION_FILE]
+    columns = [F.col(f.name).cast(f.dataType) for f in schema]
     for aspect in aspects:
-        rows = predictions.where(F.col("aspect") == aspect).select(*columns, "shard").repartition("shard")
+        rows = predictions.where(F.col("aspect") == aspect).select(*columns, "shard").hint("rebalance", F.col("shard"))
         (rows.write.options(**CSV_WRITE_OPTIONS).option("header", "true").partitionBy("shard")
          .csv(f"{out_dir}/{aspect}"))
     return {aspect: f"{out_dir}/{aspect}" for aspect in aspects}
 
 
-def read_prediction_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def read_prediction_files(spark: SparkSession, paths: dict[str, str],
+                          schema: T.StructType = schemas.PREDICTION_FILE) -> DataFrame:
     """Classifier output CSV files (header, declared schema, one folder per aspect)
     as one long table. ``shard`` names where each row came from: the shard it was
-    written under or, for files from elsewhere, the file."""
+    written under or, for files from elsewhere, the file. Names are text and stay as they are."""
     frames = None
     for aspect, path in paths.items():
-        df = read_csv(spark, path, schemas.PREDICTION_FILE, header=True)
-        source = F.col("shard").cast("string") if "shard" in df.columns else F.col("_metadata.file_name")
+        df, source = read_csv(spark, path, schema, header=True), F.col("_metadata.file_name")
+        if "shard" in df.columns:  # a folder name, whose type Spark would guess
+            df, source = read_csv(spark, path, T.StructType([*schema, T.StructField("shard", T.StringType())]), header=True), F.col("shard")
         df = df.withColumn("shard", source).withColumn("aspect", F.lit(aspect))
         frames = df if frames is None else frames.unionByName(df)
     return frames
 
 
-def prediction_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imported predictions written as the CSV files that other tools exchange, with
-    the words the classifier read, and imported again from those files."""
-    t = Tables(spark, data_dir)
+def predictions_with_text(t: Tables) -> DataFrame:
+    """Imported predictions with the words that the classifier read, '' where the review is unknown."""
     scores = distinct_aspect_scores(t.aspect_score)
     read_words = normalized_tokens(distinct_reviews(t.review.select("review_id", "text")), t.word_list)
     named = (scores.where(F.col("review_id").isNotNull())
              .join(read_words.select("review_id", F.col("tokens_text").alias("text")), "review_id", "left"))
     rows = named.unionByName(scores.where(F.col("review_id").isNull()), allowMissingColumns=True)
-    paths = write_prediction_files(rows.withColumn("text", F.coalesce("text", F.lit(""))),
-                                   scratch_path(spark, "prediction_files"))
+    return rows.withColumn("text", F.coalesce("text", F.lit("")))
+
+
+def prediction_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imported predictions written as the CSV files that other tools exchange, with
+    the words the classifier read, and imported again from those files."""
+    paths = write_prediction_files(predictions_with_text(Tables(spark, data_dir)), scratch_path(spark, "prediction_files"))
     return score_ops.parse_aspect_scores(read_prediction_files(spark, paths), extra=("text",))
 
 
+def keyless_detail_job(spark: SparkSession, business: DataFrame, paths: dict[str, str], out_dir: str) -> DataFrame:
+    """The review detail table made from prediction files without review ids (one folder per
+    aspect), written as header-less CSV."""
+    scores = read_prediction_files(spark, paths, schemas.KEYLESS_PREDICTION_FILE).withColumn("review_id", F.lit(None).cast("string"))
+    detail = score_ops.keyless_review_detail(cohort_ops.select_cohort(business), score_ops.parse_aspect_scores(scores, extra=("text",)))
+    detail.write.parquet(f"{out_dir}/detail.parquet")
+    stored = spark.read.schema(detail.schema).parquet(f"{out_dir}/detail.parquet")
+    write_csv(stored, f"{out_dir}/detail_csv", header=False)
+    return stored
+
+
+def keyless_review_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail table when the prediction files name no reviews: aspects are matched by business and text."""
+    t, out = Tables(spark, data_dir), scratch_path(spark, "keyless_detail")
+    paths = write_prediction_files(predictions_with_text(t), f"{out}/files", schema=schemas.KEYLESS_PREDICTION_FILE)
+    return keyless_detail_job(spark, t.business, paths, out)
+
+
+def import_polarity_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lexicon score files (JSON Lines) as a typed table, reloaded rows collapsed and impossible scores flagged."""
+    return score_ops.polarity_rows(distinct_polarity(read_json(spark, path, schemas.POLARITY_FILE)))
+
+
+def imported_polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon rows written as the JSON Lines files that scorers deliver, and imported from them."""
+    path = scratch_path(spark, "polarity_files")
+    write_json(Tables(spark, data_dir).polarity_score, path)
+    return import_polarity_files(spark, path)
+
+
 def review_corpus_job(spark: SparkSession, business_path: str, review_path: str, out_dir: str,
                       fmt: str = "json", city: str = "Toronto", category: str = "Restaurants") -> int:
     """Cohort reviews, cleaned, written as a Parquet stage, header-less CSV, JSON

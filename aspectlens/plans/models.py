@@ -3,6 +3,7 @@ unsupervised text encoders (word vectors, topics)."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer, Word2Vec
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aspectlens.functions.text import clean_text
 from aspectlens.operators import cohort as cohort_ops
-from aspectlens.operators import evaluation, labels as label_ops, language, models, words
+from aspectlens.operators import evaluation, labels as label_ops, language, models, star_sentiment, words
 from aspectlens.operators.scores import ASPECTS
 from aspectlens.session import checkpointed, scratch_path
 from aspectlens.sources.tables import Tables
@@ -102,6 +103,40 @@ def predict_aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_with_models(spark, data_dir, f"{out}/models", out)
 
 
+def learn_from_stars(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Rate every corpus review of a known language with a model learned from that language's stars.
+
+    Each language's model is stored under ``out_dir/models`` and loaded again to rate. The share of
+    ratings that equal the stars' class, on reviews held out from learning, is written to
+    ``out_dir/accuracy`` with the share of the commonest class.
+    """
+    t = Tables(spark, data_dir)
+    reviews = cohort_ops.cohort_reviews(cohort_ops.select_cohort(t.business), t.review.select("review_id", "business_id", "stars", "text"))
+    text = F.coalesce(clean_text(F.col("text")), F.lit("")).alias("text")
+    known = language.with_language(reviews, t.word_list).where(F.col("language") != "und").select("review_id", "stars", text, "language")
+    known.write.partitionBy("language").parquet(f"{out_dir}/reviews")
+    corpus = spark.read.schema(known.schema).parquet(f"{out_dir}/reviews")
+    rated = None
+    for lang in words.LANGUAGES:
+        own = corpus.where(F.col("language") == lang)
+        star_sentiment.fit_star_model(own.where(~star_sentiment.held_out(F.col("text")))).write().save(f"{out_dir}/models/{lang}")
+        part = star_sentiment.rate_by_stars(own, PipelineModel.load(f"{out_dir}/models/{lang}"))
+        rated = part if rated is None else rated.unionByName(part)
+    rated.write.parquet(f"{out_dir}/ratings")
+    stored = spark.read.schema(rated.schema).parquet(f"{out_dir}/ratings")
+    actual = star_sentiment.star_class(F.col("stars"))
+    tested = stored.where(star_sentiment.held_out(F.col("text")) & F.col("stars").isNotNull()).withColumn("actual", actual)
+    (tested.groupBy("language").agg(F.count(F.lit(1)).alias("n_held_out"), F.avg((F.col("rating") == F.col("actual")).cast("int")).alias("accuracy"),
+                                    (F.greatest(*[F.count_if(F.col("actual") == x) for x in (1, 2, 3)]) / F.count(F.lit(1))).alias("majority_rate"))
+     .write.parquet(f"{out_dir}/accuracy"))
+    return stored.select("review_id", "language", "rating", "prob_pos", "prob_neu", "prob_neg")
+
+
+def star_sentiment_all_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment of corpus reviews in every language, learned from the stars reviewers gave."""
+    return learn_from_stars(spark, data_dir, scratch_path(spark, "star_sentiment"))
+
+
 def tune_aspect_classifier(spark: SparkSession, data_dir: str, grid=TUNING_GRID,
                            aspects=ASPECTS) -> DataFrame:
     """Validation accuracy of each classifier setting per aspect, and the best.

@@ -82,12 +82,6 @@ def mean_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_ops.mean_polarity(t.polarity)
 
 
-def import_polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lexicon rows, reloads collapsed, with a flag for impossible scores."""
-    t = Tables(spark, data_dir)
-    return score_ops.polarity_rows(t.polarity)
-
-
 def cohort_score_rows(t: Tables, cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Classifier and lexicon rows of cohort businesses, repeated rows collapsed
     after the narrowing so only cohort rows are shuffled."""

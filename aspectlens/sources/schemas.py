@@ -51,6 +51,9 @@ PREDICTION_FILE = _struct(
     ("row_index", S), ("business_id", S), ("text", S), ("rating", I),
     ("prob_pos", S), ("prob_neu", S), ("prob_neg", S), ("review_id", S))
 
+# The same files from tools that keep no review ids.
+KEYLESS_PREDICTION_FILE = T.StructType(PREDICTION_FILE.fields[:-1])
+
 # Lexicon score file as written by the polarity job; ``id`` is the business id.
 POLARITY_FILE = _struct(
     ("id", S), ("review_id", S), ("negative", D), ("neutral", D), ("positive", D),
