@@ -82,10 +82,28 @@ class CentroidGraph:
         order = np.argsort(-closeness, axis=1, kind="stable")
         return beam[rows, order], np.sqrt(np.maximum(2 - 2 * closeness[rows, order], 0))
 
-    def all(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(centroid numbers, distances) of all centroids per point, in their own order."""
-        distance = np.sqrt(np.maximum(2 - 2 * (points @ self.centroids.T), 0))
-        return np.broadcast_to(np.arange(len(self.centroids)), distance.shape), distance
+    def within(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """(point numbers, centroid numbers) of all pairs within ``ratio`` of the point's nearest distance.
+
+        A walk finds the nearest centroids. From there the search spreads along the links of every
+        centroid inside the bound, until all links lead outside of it.
+        """
+        count = len(self.centroids)
+        start, distance = self.nearest(points, 16)
+        known = np.full((len(points), count), np.inf)
+        np.put_along_axis(known, start, distance, axis=1)
+        opened = np.zeros(known.shape, dtype=bool)
+        while True:
+            inside = known <= known.min(axis=1, keepdims=True) * ratio + 1e-9
+            owner, at = np.nonzero(inside & ~opened)
+            if not len(owner):
+                return np.nonzero(inside)
+            opened[owner, at] = True
+            seen = np.zeros(known.shape, dtype=bool)
+            seen[owner[:, None], self.links[at]] = True
+            owner, target = np.nonzero(seen & np.isinf(known))
+            closeness = np.einsum("ij,ij->i", points[owner], self.centroids[target])
+            known[owner, target] = np.sqrt(np.maximum(2 - 2 * closeness, 0))
 
     @staticmethod
     def _best(numbers: np.ndarray, closeness: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@
   as near, so that neighbours across a boundary meet.
 * A query reads all lists whose centroids are within a ratio of its nearest distance. Well
   separated data needs few lists, data without structure many.
+* The graph also finds these lists, spreading from the nearest centroid to its neighbours.
 * Lists are read in blocks, each block returns its best rows, and the best of all blocks win.
 
 Equal vectors are indexed once with their smallest ids. Their similarity to any query is the
@@ -32,8 +33,8 @@ COPIES, JOIN_RATIO = 4, 1.05
 #: A query reads every list within this ratio. The more lists there are, the closer is the nearest
 #: one; at 1.3 vectors without structure keep their neighbours with thousands of lists too.
 READ_RATIO = 1.3
-#: Vectors that one task compares with the queries of a list, on average.
-BLOCK = 4_096
+#: Vectors of a list that one task compares, on average, and queries that it compares them with.
+BLOCK, QUERIES = 4_096, 65_536
 #: Rows handed to Spark at once.
 BATCH = 16_384
 
@@ -50,14 +51,19 @@ def _placed(rows: DataFrame, graph: CentroidGraph, keep: int | None, ratio: floa
     """``rows`` with a column ``list`` once for each list within ``ratio``, at most ``keep`` if given."""
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 2048):
-                part = batch.iloc[start:start + 2048]
+            size = 2048 if keep else 256
+            for start in range(0, len(batch), size):
+                part = batch.iloc[start:start + size]
                 points = unit(np.stack(part["vector"]))
-                lists, distance = graph.nearest(points, keep) if keep else graph.all(points)
-                row, column = np.nonzero(distance <= distance.min(axis=1, keepdims=True) * ratio + 1e-9)
+                if keep:
+                    lists, distance = graph.nearest(points, keep)
+                    row, column = np.nonzero(distance <= distance.min(axis=1, keepdims=True) * ratio + 1e-9)
+                    number = lists[row, column]
+                else:
+                    row, number = graph.within(points, ratio)
                 for at in range(0, len(row), BATCH):
                     some = slice(at, at + BATCH)
-                    yield part.iloc[row[some]].assign(list=lists[row[some], column[some]])
+                    yield part.iloc[row[some]].assign(list=number[some])
 
     return rows.mapInPandas(place, f"{schema}, list int")
 
@@ -115,10 +121,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     blocks = max(1, math.ceil(total / lists / BLOCK))
     indexed = _placed(distinct, graph, COPIES, JOIN_RATIO, "vector array<double>, members array<long>")
     indexed = indexed.withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int"))
-    asked = _placed(_usable(queries, id_col, vector_col).where(F.size("vector") == width), graph, None, READ_RATIO,
-                    "id long, vector array<double>")
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = (asked.groupBy("list", "block").cogroup(indexed.groupBy("list", "block"))
+    questions = _usable(queries, id_col, vector_col).where(F.size("vector") == width)
+    parts = max(1, math.ceil(questions.count() / QUERIES))
+    each_of = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+    indexed = indexed.withColumn("part", each_of(parts))
+    asked = _placed(questions, graph, None, READ_RATIO, "id long, vector array<double>")
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).withColumn("block", each_of(blocks))
+    key = ["list", "block", "part"]
+    found = (asked.groupBy(*key).cogroup(indexed.groupBy(*key))
              .applyInPandas(_block_neighbours(k), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

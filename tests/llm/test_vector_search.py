@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from aspectlens.llm import vector_search
+from aspectlens.llm.centroid_graph import CentroidGraph, balanced_centroids, unit
 from aspectlens.llm.vector_search import nearest_neighbours
 from tests.conftest import data_dir
 
@@ -62,6 +63,24 @@ def test_recall_on_stored_vectors(spark, folder):
     assert hits >= 0.9 * 5 * len(queries)
 
 
+def test_graph_finds_nearly_all_lists_within_the_ratio():
+    draw = np.random.default_rng(6)
+    points = unit(np.concatenate([draw.normal(size=(4_000, 32)), draw.normal(size=(4_000, 32)) * 0.2 + 3 * np.eye(32)[np.arange(4_000) % 32]]))
+    graph = CentroidGraph(balanced_centroids(points, 512))
+    asked = points[::40]
+    distance = np.sqrt(np.maximum(2 - 2 * asked @ graph.centroids.T, 0))
+    wanted = set(zip(*np.nonzero(distance <= distance.min(axis=1, keepdims=True) * 1.3)))
+    found = set(zip(*graph.within(asked, 1.3)))
+    assert len(found & wanted) > 0.98 * len(wanted) and len(found) < 1.05 * len(wanted)
+
+
+def test_queries_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES", 7)
+    rows = [(i, [float(x) for x in v], None) for i, v in enumerate(np.random.default_rng(7).normal(size=(60, 4)).astype(np.float32))]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    assert _found(nearest_neighbours(vectors, vectors)) == _brute(rows, range(60))
+
+
 def test_recall_with_many_lists(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "LIST_SIZE", 25)
     monkeypatch.setattr(vector_search, "SAMPLE", 4_000)
