@@ -116,15 +116,15 @@ def license_labels(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, no
         F.count(own).alias("n_phrases"), F.min(own).alias("first_word"), F.max(own).alias("last_word"),
         joined(F.collect_set(F.when(F.col("phrase"), F.col("label")))).alias("phrase_labels"),
         joined(F.collect_set("label")).alias("labels"), F.max("score").alias("score"))
-    key, text_hash, n_words, found = spare_names(docs, "span_id", "span_hash", "n_words", "found")
+    own_hash, key, text_hash, n_words, found = spare_names(docs, "text_hash", "span_id", "span_hash", "n_words", "found")
     facts = facts.select(F.col("id").alias(key), F.col("text_hash").alias(text_hash), F.struct(*facts.columns[2:]).alias(found))
     text = F.col(text_col).cast("string")
-    counted = docs.withColumn(n_words, F.size(scanned_words(text)).cast("long"))
+    counted = docs.withColumns({n_words: F.size(scanned_words(text)).cast("long"), own_hash: F.xxhash64(text)})
     fact = F.col(found)
-    return (counted.join(facts, F.col(id_col).eqNullSafe(F.col(key)) & (F.xxhash64(text) == F.col(text_hash)), "left")
+    return (counted.join(facts, F.col(id_col).eqNullSafe(F.col(key)) & (F.col(own_hash) == F.col(text_hash)), "left")
             .withColumn("license", F.struct(
                 F.col(n_words).alias("n_words"), F.coalesce(fact["n_phrases"], F.lit(0)).alias("n_phrases"),
                 fact["first_word"].alias("first_word"), fact["last_word"].alias("last_word"),
                 F.coalesce(fact["phrase_labels"], F.lit("")).alias("phrase_labels"),
                 F.coalesce(fact["labels"], F.lit("")).alias("labels"), F.coalesce(fact["score"], F.lit(0.0)).alias("score")))
-            .drop(key, text_hash, n_words, found))
+            .drop(own_hash, key, text_hash, n_words, found))
