@@ -128,8 +128,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows with the n-gram counts of their texts in place of the texts."""
     for batch in batches:
         grams = [gram_counts(text) for text in batch["text"]]
-        yield pd.DataFrame({"id": batch["id"], "lang": batch["lang"], "used": [x[0].astype(np.int16) for x in grams],
-                            "counts": [x[1].astype(np.int32) for x in grams]})
+        yield pd.DataFrame({"id": batch["id"], "lang": batch["lang"], "used": [x[0].astype(np.int16).tobytes() for x in grams],
+                            "counts": [x[1].astype(np.int32).tobytes() for x in grams]})
 
 
 def fit_language_model(docs: DataFrame, examples: int = EXAMPLES_PER_LANGUAGE, id_col: str = "doc_id",
@@ -154,14 +154,15 @@ def fit_language_model(docs: DataFrame, examples: int = EXAMPLES_PER_LANGUAGE, i
 
     draw = F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1_000_000))
     sample = (rows.where(draw < _by_language(sizes, examples))
-              .mapInPandas(_counted, "id string, lang string, used array<short>, counts array<int>")
+              .mapInPandas(_counted, "id string, lang string, used binary, counts binary")
               .toPandas().sort_values("id"))
     languages = sorted(set(sample["lang"]))
     model = LanguageModel(languages, np.log((1 + total) / (1 + seen)) + 1,
                           np.zeros((BUCKETS, len(languages))), np.zeros(len(languages)))
     if len(languages) < 2:
         return model
-    grams = [(used.astype(np.int64), counts) for used, counts in zip(sample["used"], sample["counts"])]
+    grams = [(np.frombuffer(used, np.int16).astype(np.int64), np.frombuffer(counts, np.int32))
+             for used, counts in zip(sample["used"], sample["counts"])]
     targets = sample["lang"].map(languages.index).to_numpy()
     held = np.arange(len(grams)) % 5 == 4
     _train(model, [x for x, h in zip(grams, held) if not h], targets[~held])
