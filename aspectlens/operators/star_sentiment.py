@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aspectlens.functions.numbers import argmax_class
 
-FEATURES = 1 << 17
+FEATURES = 1 << 16
 #: One text in so many is held out from learning; equal texts stay together.
 HOLD_OUT = 10
 
@@ -37,13 +37,13 @@ def fit_star_model(reviews: DataFrame) -> PipelineModel:
     language without any stars, still gives a model with all three.
     """
     taught = reviews.select("text", (star_class(F.col("stars")) - 1).cast("double").alias("star_label"), F.lit(1.0).alias("weight"))
-    blanks = reviews.sparkSession.range(3).select(F.lit("").alias("text"), F.col("id").cast("double").alias("star_label"),
+    blanks = reviews.sparkSession.range(0, 3, 1, 1).select(F.lit("").alias("text"), F.col("id").cast("double").alias("star_label"),
                                                   F.lit(1e-3).alias("weight"))
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="star_words", pattern=r"\p{L}+", gaps=False),
         HashingTF(inputCol="star_words", outputCol="star_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="star_features", labelCol="star_label", weightCol="weight", family="multinomial",
-                           regParam=0.02, maxIter=40, standardization=False, probabilityCol="star_probability",
+                           regParam=0.02, maxIter=20, standardization=False, probabilityCol="star_probability",
                            predictionCol="star_prediction", rawPredictionCol="star_raw"),
     ]).fit(taught.where(F.col("star_label").isNotNull()).unionByName(blanks))
 
