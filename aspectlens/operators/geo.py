@@ -21,6 +21,10 @@ PREFIX_KEY_LENGTH = 3
 # Cells are a hair wider than the search radius so that pairs exactly on the
 # boundary never fall two cells apart through floating-point error.
 CELL_SLACK = 1.000001
+# A nearest-neighbour search starts on a grid with at most this many points in any cell.
+CELL_POINTS = 256
+# Degrees below which a cell is not divided further, about a millimetre.
+SMALLEST_CELL = 1e-8
 
 
 def specific_category_list(categories: Column, generic=GENERIC_CATEGORIES) -> Column:
@@ -184,6 +188,17 @@ def nearby_counts(businesses: DataFrame, degrees: float = 0.05) -> DataFrame:
             .select("business_id", (F.col("n") - 1).cast("long").alias("n_nearby")))
 
 
+def _uncrowded_cell(points: DataFrame, cell: float, growth: float) -> float:
+    """``cell``, divided by ``growth`` until no grid cell holds more than ``CELL_POINTS`` points."""
+    while cell > SMALLEST_CELL:
+        cx, cy = _cells(F.col("latitude"), F.col("longitude"), cell)
+        fullest = points.groupBy(cx.alias("cx"), cy.alias("cy")).count().agg(F.max("count")).first()[0]
+        if fullest is None or fullest <= CELL_POINTS:
+            break
+        cell /= growth
+    return cell
+
+
 def nearest_neighbours(businesses: DataFrame, k: int = 5, cell: float = 0.01,
                        growth: float = 4.0) -> DataFrame:
     """The ``k`` closest other businesses of each business (Euclidean degrees,
@@ -203,6 +218,11 @@ def nearest_neighbours(businesses: DataFrame, k: int = 5, cell: float = 0.01,
     a spot that saw every candidate. The rest repeat on a grid ``growth`` times
     coarser, which ends once a cell spans all points. Finished rounds are
     checkpointed so the loop's lineage stays short.
+
+    The first grid is so fine that no cell is crowded. Spots in a dense district
+    are final there. A spot left for a coarser grid has fewer than ``k + 1``
+    candidates within the finer width, so only a few such spots fit in a cell,
+    and no round compares all pairs of a crowded cell.
     """
     keep = k + 1
     pts = businesses.select("business_id", "latitude", "longitude")
@@ -218,7 +238,7 @@ def nearest_neighbours(businesses: DataFrame, k: int = 5, cell: float = 0.01,
     spot_results = pts.sparkSession.createDataFrame(
         [], "s_lat double, s_lon double, rank int, neighbour_id string, distance double")
     pending = spots
-    size = cell
+    size = _uncrowded_cell(cands, cell, growth)
     while True:
         cx, cy = _cells(F.col("latitude"), F.col("longitude"), size)
         here = (pending.select(F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"),

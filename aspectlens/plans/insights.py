@@ -9,7 +9,8 @@ from aspectlens.operators import cohort as cohort_ops
 from aspectlens.operators import drivers, history, labels, leniency, recommend, words
 from aspectlens.operators import scores as score_ops
 from aspectlens.operators.scores import ASPECTS
-from aspectlens.session import scratch_path
+from aspectlens.session import checkpointed, scratch_path
+from aspectlens.sources.buckets import BUCKETS, changed_buckets, rewrite_buckets, write_buckets
 from aspectlens.sources.files import publish_table, write_csv
 from aspectlens.sources.tables import Tables, distinct_aspect_scores, distinct_reviews
 
@@ -17,68 +18,70 @@ from aspectlens.sources.tables import Tables, distinct_aspect_scores, distinct_r
 def extend_review_history(spark: SparkSession, path: str, reviews: DataFrame, edits: DataFrame) -> DataFrame:
     """Bring the history stored at ``path`` up to date with ``edits``, all edits known by now.
 
-    Only reviews with an edit get new rows; their earlier versions are closed. The same
-    edits again change nothing.
+    Only reviews with an edit get new rows; their earlier versions are closed, and only the
+    folders that hold them are rewritten. The same edits again change nothing.
     """
     named = reviews.join(edits.select("review_id").distinct(), "review_id", "left_semi")
-    return publish_table(history.review_versions(named, edits), path, ["review_id"], mode="upsert")
+    return publish_table(history.review_versions(named, edits), path, ["review_id"], mode="upsert", buckets=BUCKETS)
 
 
 def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each review with the period in which it was current."""
     t, path = Tables(spark, data_dir), f"{scratch_path(spark, 'review_history')}/versions"
     reviews = t.reviews.select("review_id", "date", "stars", "text")
-    publish_table(history.review_versions(reviews, t.review_edit.limit(0)), path, ["review_id"], mode="overwrite")
+    publish_table(history.review_versions(reviews, t.review_edit.limit(0)), path, ["review_id"], mode="overwrite",
+                  buckets=BUCKETS)
     return extend_review_history(spark, path, reviews, t.review_edit)
 
 
+# What the tables that hold a reviewer's data are cut into folders by. One reviewer's reviews
+# share a folder, and so do the score rows of one file position.
+ERASABLE = {"review": ["user_id"], "aspect_label": ["review_id"], "aspect_score": ["shard", "row_index"],
+            "polarity_score": ["review_id"], "review_edit": ["review_id"]}
+
+
 def erase_reviewer(spark: SparkSession, tables: dict[str, str], user_id: str) -> DataFrame:
-    """Rewrite the stored ``tables`` (name to path) without anything made from one reviewer.
+    """Remove all that was made from one reviewer from the stored ``tables`` (name to path).
 
+    The tables are stored by ``write_buckets``; only folders that hold such rows are rewritten.
     Returns table_name, rows_removed and rows_kept. Score rows without a review id go when
     another aspect's row of the same file position goes, because both describe one review.
     """
     held = {name: spark.read.parquet(path) for name, path in tables.items()}
-    theirs = held["review"].where(F.col("user_id") == F.lit(user_id)).select("review_id").distinct()
-    theirs = theirs.transform(_settled)
+    theirs = (held["review"].where(F.col("user_id") == F.lit(user_id)).select("review_id").distinct()
+              .transform(checkpointed))
     spots = (held["aspect_score"].join(theirs, "review_id", "left_semi").select("shard", "row_index").distinct()
-             .transform(_settled))
-    counts = None
-    for name, rows in held.items():
+             .transform(checkpointed))
+
+    def parted(name: str, rows: DataFrame, how: str) -> DataFrame:
+        """Their rows (``left_semi``) or all others (``left_anti``)."""
         if name == "review":
-            kept = rows.where(~F.col("user_id").eqNullSafe(F.lit(user_id)))
-        else:
-            unnamed = rows.where(F.col("review_id").isNull())
-            if name == "aspect_score":
-                unnamed = unnamed.join(spots, ["shard", "row_index"], "left_anti").select(rows.columns)
-            named = rows.where(F.col("review_id").isNotNull()).join(theirs, "review_id", "left_anti")
-            kept = named.select(rows.columns).unionByName(unnamed)
-        total = rows.count()
-        stored = publish_table(kept.transform(_settled), tables[name], [], mode="overwrite")
-        one = stored.agg(F.count(F.lit(1)).alias("rows_kept")).select(
-            F.lit(name).alias("table_name"), (F.lit(total) - F.col("rows_kept")).alias("rows_removed"), "rows_kept")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
-
-
-def _settled(df: DataFrame) -> DataFrame:
-    """``df`` stored elsewhere, so that the files it is read from may be replaced."""
-    path = scratch_path(df.sparkSession, "settled")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+            own = F.col("user_id").eqNullSafe(F.lit(user_id))
+            return rows.where(own if how == "left_semi" else ~own)
+        named = rows.where(F.col("review_id").isNotNull()).join(theirs, "review_id", how).select(rows.columns)
+        unnamed = rows.where(F.col("review_id").isNull())
+        if name == "aspect_score":
+            return named.unionByName(unnamed.join(spots, ["shard", "row_index"], how).select(rows.columns))
+        return named if how == "left_semi" else named.unionByName(unnamed)
+
+    counts = []
+    for name, rows in held.items():
+        total, gone = rows.count(), changed_buckets(parted(name, rows, "left_semi"))
+        rewrite_buckets(spark, tables[name], gone, lambda part: parted(name, part, "left_anti"))
+        counts.append((name, sum(gone.values()), total - sum(gone.values())))
+    return spark.createDataFrame(counts, "table_name string, rows_removed long, rows_kept long")
 
 
 def erase_reviewer_data(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """Erase one reviewer, by default the most active one, from copies of the five tables."""
     t, out = Tables(spark, data_dir), scratch_path(spark, "erase_reviewer")
-    names = ("review", "aspect_label", "aspect_score", "polarity_score", "review_edit")
-    for name in names:
-        t.raw(name).write.parquet(f"{out}/{name}")
+    for name, keys in ERASABLE.items():
+        write_buckets(t.raw(name), f"{out}/{name}", keys)
     if user_id is None:
         busiest = (t.review.where(F.col("user_id").isNotNull()).groupBy("user_id")
                    .agg(F.countDistinct("review_id").alias("n")).orderBy(F.desc("n"), "user_id").first())
         user_id = busiest["user_id"] if busiest else ""
-    return erase_reviewer(spark, {name: f"{out}/{name}" for name in names}, user_id)
+    return erase_reviewer(spark, {name: f"{out}/{name}" for name in ERASABLE}, user_id)
 
 
 def rating_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ from aspectlens.operators import scores as score_ops
 from aspectlens.operators.scores import ASPECTS
 from aspectlens.session import checkpointed, scratch_path
 from aspectlens.sources import schemas
+from aspectlens.sources.buckets import changed_buckets, rewrite_buckets, write_buckets
 from aspectlens.operators.words import normalized_tokens
-from aspectlens.sources.files import (CSV_WRITE_OPTIONS, publish_table, read_csv, read_json, write_csv, write_json,
+from aspectlens.sources.files import (BUCKET_COLUMN, CSV_WRITE_OPTIONS, publish_table, read_csv, read_json, write_csv, write_json,
                                       write_text_pairs)
 from aspectlens.sources.tables import (Tables, distinct_aspect_scores, distinct_polarity, distinct_reviews,
                                         table_path)
@@ -216,9 +217,17 @@ def polarity_job(spark: SparkSession, corpus: DataFrame, word_list: DataFrame, o
 def merge_review_edits(spark: SparkSession, table_path: str, review_edit: DataFrame) -> DataFrame:
     """Merge edits into the stored review table at ``table_path`` by review_id:
     edited reviews are updated, deleted ones removed and all columns kept. The
-    merged table is checkpointed before it replaces the stored files, and running
-    the same edits again leaves the table unchanged."""
-    merged = edit_ops.merge_edits(spark.read.parquet(table_path), review_edit).transform(checkpointed)
+    merged rows are checkpointed before they replace the stored files, and running
+    the same edits again leaves the table unchanged.
+
+    Of a table stored by ``write_buckets`` with a ``last_edited_at`` column, only the
+    folders that hold an edited review are rewritten."""
+    stored = spark.read.parquet(table_path)
+    if {BUCKET_COLUMN, "last_edited_at"} <= set(stored.columns):
+        edited = stored.join(review_edit.select("review_id"), "review_id", "left_semi")
+        rewrite_buckets(spark, table_path, changed_buckets(edited), lambda rows: edit_ops.merge_edits(rows, review_edit))
+        return spark.read.schema(stored.schema).parquet(table_path).drop(BUCKET_COLUMN)
+    merged = edit_ops.merge_edits(stored, review_edit).transform(checkpointed)
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 
@@ -286,7 +295,7 @@ def edited_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every review after edits and deletions were merged into a stored
     copy of the review table."""
     t, stored = Tables(spark, data_dir), f"{scratch_path(spark, 'apply_review_edits')}/review"
-    t.reviews.write.parquet(stored)
+    write_buckets(t.reviews.withColumn("last_edited_at", F.lit(None).cast("timestamp")), stored, ["review_id"])
     return merge_review_edits(spark, stored, t.review_edit).select(
         "review_id", "business_id", "user_id", "stars", "text", "date", "last_edited_at")
 

@@ -105,3 +105,23 @@ def test_nearest_neighbours_with_crowds_equal_brute_force(spark):
         got = sorted(tuple(r) for r in nearest_neighbours(df, k=k).collect())
         assert [g[:3] for g in got] == [e[:3] for e in sorted(expected)]
         assert all(abs(g[3] - e[3]) < 1e-12 for g, e in zip(got, sorted(expected)))
+
+
+def test_nearest_neighbours_in_a_dense_district_equal_brute_force(spark):
+    import numpy as np
+
+    from aspectlens.operators.geo import nearest_neighbours
+    # Made-up locations: 20,000 businesses in one hundredth of a degree, and a few far apart.
+    rng = np.random.default_rng(4)
+    spots = np.vstack([rng.random((20_000, 2)) * 0.009 + [43.651, -79.389], rng.random((40, 2)) * 3 + [42, -80]])
+    ids = [f"b{i:05d}" for i in range(len(spots))]
+    df = spark.createDataFrame([(b, float(x), float(y)) for b, (x, y) in zip(ids, spots)],
+                               "business_id string, latitude double, longitude double")
+    got = {}
+    for r in nearest_neighbours(df, k=3).collect():
+        got.setdefault(r["business_id"], {})[r["rank"]] = r["neighbour_id"]
+    for i, b in enumerate(ids):
+        apart = ((spots - spots[i]) ** 2).sum(axis=1)
+        apart[i] = np.inf
+        near = np.argpartition(apart, 3)[:3]
+        assert [got[b][rank] for rank in (1, 2, 3)] == [ids[j] for j in near[np.argsort(apart[near])]]
