@@ -1,4 +1,4 @@
-"""Reviews over time: every version of a review, and turning points of a business's stars."""
+"""Reviews over time: versions of a review, stars month by month, turning points and returning guests."""
 
 from __future__ import annotations
 
@@ -64,3 +64,39 @@ def star_turning_points(reviews: DataFrame, min_side: int = 10) -> DataFrame:
     return (sides.withColumns({"whole": whole, "rest": rest}).withColumn("at", F.row_number().over(best)).where("at = 1")
             .select("business_id", "month", F.col("n1").alias("n_before"), F.col("n2").alias("n_after"),
                     (F.col("s1") / F.col("n1") / 2).alias("mean_before"), (F.col("s2") / F.col("n2") / 2).alias("mean_after")))
+
+
+def star_history(versions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(business_id, month, n_reviews, mean_stars) at the end of each month with a change.
+
+    ``versions`` come from ``review_versions``; ``reviews`` name each review's business. A
+    version enters in the month of its start and leaves in that of its end. Both are summed
+    per business and month before the running totals, so a business costs one row a month.
+    """
+    placed = versions.join(reviews.select("review_id", "business_id"), "review_id")
+    moves = placed.select("business_id", "stars", F.inline(F.array(
+        F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("step"))))).where(F.col("at").isNotNull())
+    monthly = moves.groupBy("business_id", month_of("at").alias("month")).agg(
+        F.sum("step").alias("n"), F.sum(F.when(F.col("stars").isNotNull(), F.col("step")).otherwise(0)).alias("starred"),
+        F.sum(F.coalesce(F.col("step") * F.col("stars"), F.lit(0.0))).alias("stars"))
+    so_far = Window.partitionBy("business_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    starred = F.sum("starred").over(so_far)
+    return monthly.select("business_id", "month", F.sum("n").over(so_far).alias("n_reviews"),
+                          F.when(starred > 0, F.sum("stars").over(so_far) / starred).alias("mean_stars"))
+
+
+def guest_returns(ratings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(aspect, rating, n_reviews, n_returned, return_share): how often guests came back.
+
+    ``ratings`` holds review_id, aspect and rating. A guest came back when ``reviews`` has a
+    later review by the same reviewer of the same business. The last visit of each guest to
+    each business tells that; repeated rows don't change it.
+    """
+    known = reviews.where(F.col("user_id").isNotNull()).select("review_id", "user_id", "business_id", "date")
+    last = known.groupBy("user_id", "business_id").agg(F.max("date").alias("last"))
+    rated = ratings.where(F.col("rating").isin(1, 2, 3)).join(known.dropDuplicates(["review_id"]), "review_id")
+    back = F.coalesce(F.col("date") < F.col("last"), F.lit(False))
+    return (rated.join(last, ["user_id", "business_id"]).groupBy("aspect", "rating")
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.count_if(back).alias("n_returned"))
+            .withColumn("return_share", F.col("n_returned") / F.col("n_reviews")))

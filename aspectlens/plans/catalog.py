@@ -106,4 +106,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "star_sentiment_all_languages": models.star_sentiment_all_languages,
     "shared_category_competitors": geo.shared_category_competitors,
     "keyless_review_detail": jobs.keyless_review_detail,
+    "star_history": insights.star_history,
+    "guest_return_by_rating": insights.guest_return_by_rating,
+    "coordinated_reviewers": insights.coordinated_reviewers,
+    "rating_confidence": insights.rating_confidence,
+    "search_reviews": insights.search_reviews,
+    "rating_evidence": models.rating_evidence,
 }

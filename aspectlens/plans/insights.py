@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aspectlens.functions.text import clean_text
 from aspectlens.operators import cohort as cohort_ops
-from aspectlens.operators import drivers, history, labels, leniency, recommend, words
+from aspectlens.operators import confidence, coordination, drivers, history, labels, leniency, recommend, search, words
 from aspectlens.operators import scores as score_ops
 from aspectlens.operators.scores import ASPECTS
 from aspectlens.session import checkpointed, scratch_path
@@ -111,6 +112,12 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.review_detail_table(spark, data_dir)
 
 
+def _detail_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, aspect, rating) of the detail table."""
+    return _detail(spark, data_dir).select("review_id", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("aspect"), F.col(f"{a}_rating").alias("rating")) for a in ASPECTS])))
+
+
 def star_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly food, price and service ratings move the stars, per kind of restaurant."""
     t = Tables(spark, data_dir)
@@ -123,9 +130,7 @@ def star_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def praise_and_complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-word phrases that mark praise and complaints about each aspect."""
-    t = Tables(spark, data_dir)
-    ratings = _detail(spark, data_dir).select("review_id", F.inline(F.array(*[
-        F.struct(F.lit(a).alias("aspect"), F.col(f"{a}_rating").alias("rating")) for a in ASPECTS])))
+    t, ratings = Tables(spark, data_dir), _detail_ratings(spark, data_dir)
     reviews = cohort_ops.cohort_rows(t.review, cohort_ops.select_cohort(t.business))
     tokens = words.with_tokens(distinct_reviews(reviews.select("review_id", "text")), t.word_list)
     return drivers.telling_phrases(ratings, tokens.where(F.col("tokens").isNotNull()))
@@ -156,3 +161,40 @@ def leniency_adjusted_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stars each business would have if all its reviewers were equally generous."""
     reviews = Tables(spark, data_dir).review.select("review_id", "user_id", "business_id", "stars")
     return leniency.adjusted_stars(distinct_reviews(reviews))
+
+
+def star_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's number of reviews and mean stars as they stood month by month."""
+    t = Tables(spark, data_dir)
+    reviews = t.reviews.select("review_id", "business_id", "date", "stars", "text")
+    return history.star_history(history.review_versions(reviews, t.review_edit), reviews)
+
+
+def guest_return_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often guests came back after praising or criticising food, price or service."""
+    return history.guest_returns(_detail_ratings(spark, data_dir), Tables(spark, data_dir).review)
+
+
+def coordinated_reviewers(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
+    """Groups of reviewers who repeatedly rate the same businesses alike within days."""
+    return coordination.coordinated_groups(Tables(spark, data_dir).review, min_shared)
+
+
+def rating_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each imported rating is to be right, as checked against the hand labels."""
+    t = Tables(spark, data_dir)
+    return confidence.chance_right(score_ops.parse_aspect_scores(t.aspect_scores), labels.clean_labels(t.aspect_label))
+
+
+# Searched for when no questions are given.
+QUESTIONS = ("cold food", "rude staff", "great value for the money")
+
+
+def search_reviews(spark: SparkSession, data_dir: str, questions: tuple[str, ...] = QUESTIONS, k: int = 20) -> DataFrame:
+    """The Toronto restaurant reviews that best match each question, with their text."""
+    t = Tables(spark, data_dir)
+    reviews = cohort_ops.cohort_reviews(cohort_ops.select_cohort(t.business), t.review.select("review_id", "business_id", "text"))
+    asked = words.with_tokens(spark.createDataFrame([(q,) for q in questions], "question string"), t.word_list, "question")
+    best = search.best_matches(words.with_tokens(reviews, t.word_list), asked, k)
+    return best.join(reviews, "review_id").select("question", "rank", "review_id", "business_id", "score",
+                                                  clean_text(F.col("text")).alias("text"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aspectlens.functions.text import clean_text
 from aspectlens.operators import cohort as cohort_ops
-from aspectlens.operators import evaluation, labels as label_ops, language, models, star_sentiment, words
+from aspectlens.operators import evaluation, evidence, labels as label_ops, language, models, star_sentiment, words
 from aspectlens.operators.scores import ASPECTS
 from aspectlens.session import checkpointed, scratch_path
 from aspectlens.sources.tables import Tables
@@ -103,6 +103,13 @@ def predict_aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_with_models(spark, data_dir, f"{out}/models", out)
 
 
+def rating_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentence that moved each review's food, price and service rating most."""
+    out = scratch_path(spark, "rating_evidence")
+    train_models(spark, data_dir, out).collect()
+    return evidence.telling_sentences(corpus_for_scoring(Tables(spark, data_dir)).where("scored"), models.load_models(f"{out}/models"))
+
+
 def learn_from_stars(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Rate every corpus review of a known language with a model learned from that language's stars.
 
