@@ -4,7 +4,7 @@ unsupervised text encoders (word vectors, topics)."""
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, Word2Vec
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aspectlens.functions.text import clean_text
 from aspectlens.operators import cohort as cohort_ops
-from aspectlens.operators import evaluation, evidence, labels as label_ops, language, models, star_sentiment, words
+from aspectlens.operators import embeddings, evaluation, evidence, labels as label_ops, language, models, star_sentiment, words
 from aspectlens.operators.scores import ASPECTS
 from aspectlens.session import checkpointed, scratch_path
 from aspectlens.sources.tables import Tables
@@ -28,9 +28,6 @@ TUNING_GRID = [
 ]
 
 
-REVIEWS_PER_PART = 20_000
-
-
 def labelled_splits(t: Tables) -> DataFrame:
     """Cleaned labels with their stratified 80/20 split (seed 2), materialised
     once in the checkpoint folder: every aspect's fit and evaluation reads it."""
@@ -177,14 +174,9 @@ def tune_aspect_classifier(spark: SparkSession, data_dir: str, grid=TUNING_GRID,
 
 def word_embeddings(spark: SparkSession, data_dir: str, size: int = 50, min_count: int = 2,
                     seed: int = 11) -> DataFrame:
-    """Word vectors learned from the corpus tokens (MLlib Word2Vec): word, vector."""
+    """Word vectors learned from the company that words keep in the corpus: word, vector."""
     from aspectlens.plans.text import corpus_documents
-    docs = corpus_documents(Tables(spark, data_dir)).where(F.size("tokens") > 0)
-    # One part per so many reviews: the vectors depend on the corpus, not on the cluster.
-    parts = 1 + docs.count() // REVIEWS_PER_PART
-    model = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="tokens",
-                     outputCol="vec", numPartitions=parts, maxIter=1).fit(docs)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    return embeddings.word_vectors(corpus_documents(Tables(spark, data_dir)), size, min_count, seed=seed)
 
 
 def review_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 10,
