@@ -22,25 +22,56 @@ def _first_per_call(rows: DataFrame, values: list[str]) -> DataFrame:
     return rows.groupBy(*KEY).agg(held).select(*KEY, "_first.*")
 
 
+def chain_ends(single: DataFrame) -> DataFrame:
+    """(conv_id, call_id, to, steps): the end of each chain of calls that need one other each.
+
+    ``single`` has the same columns, with the call needed in ``to`` and 1 in ``steps``. Every pass
+    doubles the steps that a call looks ahead, so a chain of a thousand calls takes ten passes.
+    A call that leads into a circle keeps pointing at a call of ``single``.
+    """
+    waiting = None
+    while True:
+        ahead = single.select("conv_id", F.col("call_id").alias("to"), F.col("to").alias("_to"), F.col("steps").alias("_steps"))
+        moved = stored(single.join(ahead, ["conv_id", "to"], "left").select(
+            *KEY, F.coalesce("_to", "to").alias("to"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
+            F.col("_to").isNotNull().alias("moved")), "call-chains")
+        single, before, waiting = moved.drop("moved"), waiting, moved.where("moved").count()
+        if waiting in (0, before):
+            return single
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): 0 for calls that need no other, else one above all they need.
 
     Calls that wait for each other, directly or in a circle, have no order and are left out.
-    Needed calls that do not exist are ignored. One pass settles one level.
+    Needed calls that do not exist are ignored. Chains of calls with one need each are followed
+    to their ends first. What is left are calls with several needs, settled one level a pass.
     """
     known = calls.select(*KEY)
-    needs = (calls.select(*KEY, F.explode(F.array_distinct("needs")).alias("need"))
-             .join(known.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"], "left_semi"))
-    needs, rest, level, levels = stored(needs, "call-needs"), known, 0, None
+    needs = stored(calls.select(*KEY, F.explode(F.array_distinct("needs")).alias("need"))
+                   .join(known.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"], "left_semi"), "call-needs")
+    counted = needs.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.min("need").alias("to"))
+    chains = chain_ends(counted.where("n = 1").select(*KEY, "to", F.lit(1).cast("long").alias("steps")))
+    settled = stored(known.join(needs.select(*KEY).distinct(), KEY, "left_anti").withColumn("level", F.lit(0).cast("long")), "call-level")
+
+    ends = chains.select("conv_id", F.col("call_id").alias("need"), "to", "steps")
+    open_needs = (needs.join(counted.where("n > 1").select(*KEY), KEY, "left_semi").join(ends, ["conv_id", "need"], "left")
+                  .select(*KEY, F.coalesce("to", "need").alias("to"), (F.coalesce("steps", F.lit(0)) + 1).alias("steps"),
+                          F.lit(None).cast("long").alias("above")))
+    ready = settled
     while True:
-        waiting = needs.select(*KEY).distinct()
-        ready = stored(rest.join(waiting, KEY, "left_anti").withColumn("level", F.lit(level)), "call-level")
-        levels = ready if levels is None else levels.unionByName(ready)
-        if ready.isEmpty() or needs.isEmpty():
-            return levels
-        done = ready.select("conv_id", F.col("call_id").alias("need"))
-        rest, level = waiting, level + 1
-        needs = stored(needs.join(done, ["conv_id", "need"], "left_anti"), "call-needs")
+        found = ready.select("conv_id", F.col("call_id").alias("to"), "level")
+        open_needs = stored(open_needs.join(found, ["conv_id", "to"], "left").select(
+            *KEY, "to", "steps", F.coalesce("above", F.col("level") + F.col("steps")).alias("above")), "call-needs")
+        ready = stored(open_needs.groupBy(*KEY).agg(F.max("above").alias("level"), F.count_if(F.col("above").isNull()).alias("n"))
+                       .where("n = 0").drop("n"), "call-level")
+        if ready.isEmpty():
+            break
+        settled = settled.unionByName(ready)
+        open_needs = open_needs.join(ready.select(*KEY), KEY, "left_anti")
+    along = (chains.join(settled.select("conv_id", F.col("call_id").alias("to"), "level"), ["conv_id", "to"])
+             .select(*KEY, (F.col("level") + F.col("steps")).alias("level")))
+    return settled.unionByName(along).withColumn("level", F.col("level").cast("int"))
 
 
 def _json_type(value_type: Column) -> Column:

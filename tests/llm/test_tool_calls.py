@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import random
 
-from aspectlens.llm.tool_calls import link_tool_calls
+import pytest
+
+from aspectlens.llm.tool_calls import call_levels, link_tool_calls
 
 CALLS = "conv_id long, turn long, call_id string, name string, arguments string, level string"
 RESULTS = "conv_id long, turn long, call_id string, content string"
@@ -55,3 +58,29 @@ def test_circles_missing_ids_and_repeated_rows(spark):
 
 def test_empty_tables(spark):
     assert _linked(spark, []) == {}
+
+
+def _plain_levels(needs):
+    """Levels by going over all calls until nothing changes."""
+    levels, changed = {}, True
+    while changed:
+        ready = {call: 1 + max([levels[n] for n in wanted if n in needs], default=-1) for call, wanted in needs.items()
+                 if call not in levels and all(n in levels for n in wanted if n in needs)}
+        levels.update(ready)
+        changed = bool(ready)
+    return levels
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_levels_equal_a_plain_search(spark, seed):
+    # Made-up needs: a long chain, several needs a call, some circles and some missing calls.
+    draw = random.Random(seed)
+    needs = {(1, f"c{i}"): [(1, f"c{i - 1}")] if i else [] for i in range(200)}
+    for i in range(150):
+        needs[2, f"c{i}"] = [(2, f"c{draw.randrange(max(0, i - 12), i + (draw.random() < 0.03) + 1)}")
+                             for _ in range(draw.choice([0, 1, 1, 1, 2, 3]))]
+        needs[2, f"c{i}"] = [n for n in needs[2, f"c{i}"] if n != (2, f"c{i}") or i % 40 == 39] + [(2, "missing")] * (i % 7 == 0)
+    rows = [(conv, call, [n for _, n in wanted]) for (conv, call), wanted in needs.items()]
+    got = call_levels(spark.createDataFrame(rows, "conv_id long, call_id string, needs array<string>")).collect()
+    assert len(got) == len({(r["conv_id"], r["call_id"]) for r in got})
+    assert {(r["conv_id"], r["call_id"]): r["level"] for r in got} == _plain_levels(needs)
