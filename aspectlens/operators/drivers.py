@@ -115,17 +115,18 @@ def least_sure_reviews(scores: DataFrame, reviews: DataFrame, labels: DataFrame,
 
     The margin between the two likeliest classes tells how sure the classifier was. Reviews
     with a usable label for the aspect, or without a text, are left out, and of equal texts
-    only the least sure stays.
+    only the least sure stays. Texts are compared by digest and fetched for the chosen reviews alone.
     """
     usable = scores.where(F.col("scored") & F.col("review_id").isNotNull() & F.col("prob_pos").isNotNull()
                           & F.col("prob_neu").isNotNull() & F.col("prob_neg").isNotNull())
     order = F.sort_array(F.array("prob_pos", "prob_neu", "prob_neg"), asc=False)
     first = (usable.groupBy("aspect", "review_id")
              .agg(F.min_by((order[0] - order[1]), F.struct("shard", "row_index")).alias("margin")))
+    texts = reviews.where(F.col("text").isNotNull()).select("review_id", "text")
     open_rows = (first.join(labels.where(F.col("review_id").isNotNull()).select("aspect", "review_id"),
                             ["aspect", "review_id"], "left_anti")
-                 .join(reviews.where(F.col("text").isNotNull()).select("review_id", "text"), "review_id"))
-    same_text = open_rows.groupBy("aspect", "text").agg(F.min(F.struct("margin", "review_id")).alias("_m"))
+                 .join(texts.select("review_id", F.sha2("text", 256).alias("digest")), "review_id"))
+    same_text = open_rows.groupBy("aspect", "digest").agg(F.min(F.struct("margin", "review_id")).alias("_m"))
     ranked = Window.partitionBy("aspect").orderBy("margin", "review_id")
-    return (same_text.select("aspect", "_m.*", "text").withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-            .select("aspect", F.col("rank").cast("int"), "review_id", "margin", "text"))
+    chosen = (same_text.select("aspect", "_m.*").withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k))
+    return chosen.join(texts, "review_id").select("aspect", F.col("rank").cast("int"), "review_id", "margin", "text")
