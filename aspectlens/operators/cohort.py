@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aspectlens.functions.text import clean_text
+from aspectlens.operators.language import with_language
 from aspectlens.sources.tables import distinct_reviews
 
 DEFAULT_CITY = "Toronto"
@@ -49,14 +50,18 @@ def cohort_reviews(cohort: DataFrame, reviews: DataFrame) -> DataFrame:
     return distinct_reviews(cohort_rows(reviews, cohort))
 
 
-def review_corpus(cohort: DataFrame, reviews: DataFrame) -> DataFrame:
+def review_corpus(cohort: DataFrame, reviews: DataFrame, language: str | None = None,
+                  word_list: DataFrame | None = None) -> DataFrame:
     """Cleaned reviews of cohort businesses: business_id, review_id, text.
 
     ``reviews`` may hold repeated rows; they are collapsed after the cohort
-    semi-join.
+    semi-join. With a ``language`` only reviews written in it stay, as the stop
+    words of ``word_list`` tell from the original text.
     """
-    return (cohort_reviews(cohort, reviews)
-            .select("business_id", "review_id", clean_text(F.col("text")).alias("text")))
+    found = cohort_reviews(cohort, reviews)
+    if language is not None:
+        found = with_language(found, word_list).where(F.col("language") == language)
+    return found.select("business_id", "review_id", clean_text(F.col("text")).alias("text"))
 
 
 def reviewed_businesses(cohort: DataFrame, review: DataFrame) -> DataFrame:

@@ -30,8 +30,10 @@ def collect_words(word_list: DataFrame, kind: str, lang: str | None = None) -> d
     return {r["word"]: r["weight"] for r in got if r["word"] is not None}
 
 
-def stop_words(word_list: DataFrame, lang: str = "en") -> list[str]:
-    return sorted(collect_words(word_list, "stop", lang))
+def stop_words(word_list: DataFrame, lang: str = "en", keep_negations: bool = False) -> list[str]:
+    """The stop words of a language; ``keep_negations`` takes "not" and its like off the list."""
+    kept = collect_words(word_list, "negator", lang) if keep_negations else {}
+    return sorted(set(collect_words(word_list, "stop", lang)) - set(kept))
 
 
 def classifier_tokens(text: Column, stops: list[str]) -> Column:
@@ -40,8 +42,8 @@ def classifier_tokens(text: Column, stops: list[str]) -> Column:
 
 
 def with_tokens(df: DataFrame, word_list: DataFrame, text_col: str = "text",
-                out: str = "tokens") -> DataFrame:
-    return df.withColumn(out, classifier_tokens(F.col(text_col), stop_words(word_list, "en")))
+                out: str = "tokens", keep_negations: bool = False) -> DataFrame:
+    return df.withColumn(out, classifier_tokens(F.col(text_col), stop_words(word_list, "en", keep_negations)))
 
 
 def normalized_tokens(reviews: DataFrame, word_list: DataFrame) -> DataFrame:

@@ -37,12 +37,14 @@ def labelled_splits(t: Tables) -> DataFrame:
 
 
 def train_models(spark: SparkSession, data_dir: str, out_dir: str,
-                 setting: dict | None = None, aspects=ASPECTS) -> DataFrame:
+                 setting: dict | None = None, aspects=ASPECTS, keep_negations: bool = False) -> DataFrame:
     """Fit and persist one pipeline per aspect from the training part only, write
-    each aspect's validation confusion matrix, and return quality per split."""
+    each aspect's validation confusion matrix, and return quality per split.
+
+    With ``keep_negations`` the classifiers also read words such as "not"."""
     t = Tables(spark, data_dir)
     split = labelled_splits(t)
-    stops = words.stop_words(t.word_list, "en")
+    stops = words.stop_words(t.word_list, "en", keep_negations)
     scored_parts = None
     for aspect in aspects:
         rows = split.where(F.col("aspect") == aspect)

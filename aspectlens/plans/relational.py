@@ -40,10 +40,11 @@ def business_reviews(spark: SparkSession, data_dir: str, business_id: str | None
             .select("review_id", "user_id", "stars", "text", "date"))
 
 
-def review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned reviews of Toronto restaurants: business_id, review_id, text."""
+def review_corpus(spark: SparkSession, data_dir: str, language: str | None = None) -> DataFrame:
+    """Cleaned reviews of Toronto restaurants, in one ``language`` or all: business_id, review_id, text."""
     t = Tables(spark, data_dir)
-    return cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.review)
+    return cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.review, language,
+                                    t.word_list if language else None)
 
 
 def review_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -90,16 +91,21 @@ def cohort_score_rows(t: Tables, cohort: DataFrame) -> tuple[DataFrame, DataFram
     return scores, polarity
 
 
-def business_scorecard(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+def business_scorecard(spark: SparkSession, data_dir: str, name: str | None = None,
+                       include_unscored: bool = True) -> DataFrame:
     """Per Toronto restaurant: aspect rating counts and mean lexicon sentiment.
 
-    With a ``name`` only restaurants of exactly that name are computed.
+    With a ``name`` only restaurants of exactly that name are computed. Reviews that the
+    classifier could not read count as neutral, unless ``include_unscored`` is false.
     """
     t = Tables(spark, data_dir)
     cohort = cohort_ops.select_cohort(t.business)
     if name is not None:
         cohort = cohort.where(F.col("name") == F.lit(name))
-    return score_ops.business_scorecard(cohort, *cohort_score_rows(t, cohort))
+    scores, polarity = cohort_score_rows(t, cohort)
+    if not include_unscored:
+        scores = score_ops.parse_aspect_scores(scores).where("scored")
+    return score_ops.business_scorecard(cohort, scores, polarity)
 
 
 def aspect_totals(spark: SparkSession, data_dir: str) -> DataFrame:

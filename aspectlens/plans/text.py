@@ -58,10 +58,10 @@ def neutral_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.neutral_fallback_audit(score_ops.parse_aspect_scores(t.aspect_scores), expected)
 
 
-def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lexicon sentiment of every corpus review."""
+def lexicon_polarity(spark: SparkSession, data_dir: str, language: str | None = None) -> DataFrame:
+    """Lexicon sentiment of every corpus review, or of those in one ``language``."""
     t = Tables(spark, data_dir)
-    corpus = cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.review)
+    corpus = cohort_ops.review_corpus(cohort_ops.select_cohort(t.business), t.review, language, t.word_list)
     return (lexicon.polarity_scores(corpus, t.word_list)
             .select("review_id", "business_id", "negative", "neutral", "positive", "composite"))
 
