@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from aspectlens.streaming.reviews import AVAILABLE_NOW, distinct_review_stream
-from aspectlens.streaming.sinks import BATCH_COLUMN, read_latest, write_changes
+from aspectlens.streaming.sinks import BATCH_COLUMN, SNAPSHOT_EVERY, upsert_state, write_changes
 
 LOW_STARS = 2
 GAP_DAYS = 30
@@ -49,23 +49,23 @@ def waves(periods: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
             .where(F.col("n_reviews") >= min_reviews).drop("wave"))
 
 
-def _publish_batch(path: str):
+def _publish_batch(path: str, snapshot_every: int):
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_changes(batch, batch_id, f"{path}/periods")
+        periods = upsert_state(batch, batch_id, f"{path}/periods", PERIOD_KEY, snapshot_every)
         changed = spark.read.schema(batch.schema).parquet(f"{path}/periods/{BATCH_COLUMN}={batch_id}")
         touched = changed.select("business_id").distinct()
-        periods = read_latest(spark, f"{path}/periods", PERIOD_KEY)
         write_changes(waves(periods.join(touched, "business_id", "left_semi")), batch_id, f"{path}/waves")
     return publish
 
 
-def start_complaint_waves(reviews: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
+def start_complaint_waves(reviews: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None,
+                          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Maintain the waves of a review stream under ``path``, to be read with :func:`read_waves`.
 
     A batch that is replayed after a failure writes the same rows to the same place.
     """
-    return (complaint_periods(reviews).writeStream.outputMode("update").foreachBatch(_publish_batch(path))
+    return (complaint_periods(reviews).writeStream.outputMode("update").foreachBatch(_publish_batch(path, snapshot_every))
             .option("checkpointLocation", checkpoint_path).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 

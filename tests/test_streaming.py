@@ -19,7 +19,7 @@ from aspectlens.sources.tables import Tables
 from aspectlens.streaming import complaints
 from aspectlens.streaming import reviews as review_streams
 from aspectlens.streaming import scorecard as scorecard_stream
-from aspectlens.streaming.sinks import read_latest
+from aspectlens.streaming.sinks import compact, read_latest, upsert_state, write_changes
 from aspectlens.streaming.sources import read_stream
 from tests.conftest import data_dir
 
@@ -118,7 +118,6 @@ def test_stream_queries_over_stored_tables(spark):
 
 
 def test_change_log_keeps_latest_row_per_key_and_replays_idempotently(spark, work):
-    from aspectlens.streaming.sinks import compact, write_changes
     path = f"{work}/log"
     first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int")
     second = spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int")
@@ -138,7 +137,7 @@ def test_complaint_waves_in_any_order_and_after_restarts(spark, work, seed):
     for number, batch in enumerate((files[:2], files[2:5], files[5:] + files[:1])):  # the last one repeats a file
         _deliver(batch, source, f"{number}")
         stream = read_stream(spark, source, schemas.REVIEW, max_files_per_trigger=2)
-        complaints.start_complaint_waves(stream, target, ckpt).awaitTermination()
+        complaints.start_complaint_waves(stream, target, ckpt, snapshot_every=2).awaitTermination()
     expected = complaints.waves(complaints.complaint_periods(t.review))
     assert _rows(complaints.read_waves(spark, target)) == _rows(expected) != []
 
@@ -153,3 +152,17 @@ def test_late_review_joins_two_waves(spark, work):
         complaints.start_complaint_waves(read_stream(spark, f"{work}/in", schemas.REVIEW), f"{work}/out", f"{work}/ckpt").awaitTermination()
         counts.append(sorted((r["n_reviews"], r["n_reviewers"]) for r in complaints.read_waves(spark, f"{work}/out").collect()))
     assert counts == [[(3, 1), (3, 1)], [(7, 1)], [(9, 2)]]
+
+
+def test_state_reads_only_what_came_after_the_last_snapshot(spark, work):
+    path, expected = f"{work}/state", {}
+    for batch_id in range(8):
+        rows = [(k, batch_id) for k in (batch_id % 3, 10 + batch_id)]
+        expected.update(rows)
+        for _ in range(2):  # the second time stands for a replay after a failure
+            current = upsert_state(spark.createDataFrame(rows, "k int, v int"), batch_id, path, ["k"], snapshot_every=3)
+        assert dict(tuple(r) for r in current.select("k", "v").collect()) == expected
+    assert dict(tuple(r) for r in read_latest(spark, path, ["k"]).select("k", "v").collect()) == expected
+    write_changes(spark.createDataFrame([(99, 2)], "k int, v int"), 2, path)  # seen only if an old folder is read
+    current = upsert_state(spark.createDataFrame([(0, 8)], "k int, v int"), 8, path, ["k"], snapshot_every=3)
+    assert dict(tuple(r) for r in current.select("k", "v").collect()) == expected | {0: 8}
