@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aspectlens.operators.overlap import shared_counts
 from aspectlens.session import checkpointed
 
 
@@ -30,59 +31,12 @@ def shared_reviewer_pairs(edges: DataFrame, min_shared: int = 3,
                           heavy_degree: int = HEAVY_REVIEWER_DEGREE) -> DataFrame:
     """Pairs business_a < business_b with at least ``min_shared`` common reviewers.
 
-    Exact, without forming every pair of a very active reviewer's businesses.
-    Reviewers are split by how many businesses they reviewed:
-
-    * light reviewers (at most ``heavy_degree`` businesses) emit their business
-      pairs, so one reviewer adds at most ``heavy_degree**2 / 2`` rows, and the
-      pair counts are combined inside each task before the shuffle;
-    * heavy reviewers never emit pairs. Their share of a light pair's count is
-      found by joining the pair with the heavy links of both businesses.
-      Pairs with no light reviewer in common need ``min_shared`` heavy ones:
-      businesses are grouped by their set of heavy reviewers, overlapping
-      sets are paired through the few heavy reviewers, and only the member
-      pairs of qualifying sets are emitted, each of which is a result row.
+    Exact, and only pairs that are results leave a task: see ``shared_counts``.
+    ``heavy_degree`` is the number of businesses from which a reviewer is heavy.
     """
-    edges = edges.transform(checkpointed)
-    degree = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
-    tagged = edges.join(degree, "user_id")
-    light = tagged.where(F.col("degree") <= heavy_degree).select("user_id", "business_id")
-    heavy = tagged.where(F.col("degree") > heavy_degree).select("user_id", "business_id")
-
-    a = light.select("user_id", F.col("business_id").alias("business_a"))
-    b = light.select("user_id", F.col("business_id").alias("business_b"))
-    light_pairs = (a.join(b, "user_id").where(F.col("business_a") < F.col("business_b"))
-                   .groupBy("business_a", "business_b").agg(F.count(F.lit(1)).alias("n_light")))
-
-    ha = heavy.select("user_id", F.col("business_id").alias("business_a"))
-    hb = heavy.select("user_id", F.col("business_id").alias("business_b"))
-    heavy_on_light = (light_pairs.select("business_a", "business_b").join(ha, "business_a")
-                      .join(hb, ["user_id", "business_b"])
-                      .groupBy("business_a", "business_b").agg(F.count(F.lit(1)).alias("n_heavy")))
-    with_light = (light_pairs.join(heavy_on_light, ["business_a", "business_b"], "left")
-                  .select("business_a", "business_b",
-                          (F.col("n_light") + F.coalesce("n_heavy", F.lit(0))).alias("n_shared")))
-
-    sets = (heavy.groupBy("business_id").agg(F.array_sort(F.collect_set("user_id")).alias("users"))
-            .where(F.size("users") >= min_shared)
-            .withColumn("set_id", F.sha2(F.array_join("users", "\u0001"), 256)))
-    set_users = sets.select("set_id", "users").distinct().select(
-        "set_id", F.explode("users").alias("user_id"))
-    s1 = set_users.select(F.col("set_id").alias("set_a"), "user_id")
-    s2 = set_users.select(F.col("set_id").alias("set_b"), "user_id")
-    set_pairs = (s1.join(s2, "user_id").where(F.col("set_a") <= F.col("set_b"))
-                 .groupBy("set_a", "set_b").agg(F.count(F.lit(1)).alias("n_shared"))
-                 .where(F.col("n_shared") >= min_shared))
-    ma = sets.select(F.col("set_id").alias("set_a"), F.col("business_id").alias("x"))
-    mb = sets.select(F.col("set_id").alias("set_b"), F.col("business_id").alias("y"))
-    heavy_only = (set_pairs.join(ma, "set_a").join(mb, "set_b")
-                  .where(F.when(F.col("set_a") == F.col("set_b"), F.col("x") < F.col("y"))
-                         .otherwise(F.col("x") != F.col("y")))
-                  .select(F.least("x", "y").alias("business_a"), F.greatest("x", "y").alias("business_b"),
-                          "n_shared")
-                  .join(light_pairs, ["business_a", "business_b"], "left_anti"))
-    return (with_light.unionByName(heavy_only)
-            .where(F.col("n_shared") >= min_shared))
+    links = edges.select(F.col("user_id").alias("member"), F.col("business_id").alias("item"))
+    return shared_counts(links, min_shared, heavy_degree).select(
+        F.col("item_a").alias("business_a"), F.col("item_b").alias("business_b"), "n_shared")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

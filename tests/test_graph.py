@@ -58,6 +58,29 @@ def test_shared_pairs_match_sql_with_heavy_reviewers(spark, heavy_degree):
     assert_same_rows(rows_of_spark(df), rows_of_sql(folder, reference_sql("shared_reviewer_pairs")))
 
 
+def test_shared_counts_of_several_blocks_equal_brute_force(spark):
+    from aspectlens.operators.overlap import shared_counts
+    # Made-up links: 60 items with letters beyond ASCII, members of 1 to 50 items.
+    links = {(f"m{m}", f"{'aZ\u00e9\U0001f600'[i % 4]}{i}") for m in range(40) for i in range(60) if (i * 7 + m * m) % 50 < m + 1}
+    members = defaultdict(set)
+    for m, i in links:
+        members[i].add(m)
+    expected = {(a, b): n for a, b in itertools.combinations(sorted(members), 2) if (n := len(members[a] & members[b])) >= 2}
+    df = spark.createDataFrame(sorted(links), "member string, item string")
+    for heavy_degree in (0, 20, 100):
+        got = shared_counts(df, 2, heavy_degree, block_items=16).collect()
+        assert len(got) == len(expected) and {(r[0], r[1]): r[2] for r in got} == expected
+
+
+def test_pairs_of_busy_reviewers_are_not_shuffled(spark):
+    # Made-up reviewers: 3 of 900 businesses each. 404,550 pairs are results and leave their task once.
+    df = spark.createDataFrame([(f"u{u}", f"b{b}") for u in range(3) for b in range(900)], "user_id string, business_id string")
+    pairs = graph.shared_reviewer_pairs(df)
+    assert pairs.count() == 900 * 899 // 2
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner, (user_id" not in plan and "Aggregate [business_a" not in plan
+
+
 def test_components_equal_union_find(spark):
     parent = {}
 
