@@ -22,6 +22,19 @@ def _percent(scores: Column, rating: Column) -> Column:
     return 100 / F.aggregate(scores, F.lit(0.0), lambda total, s: total + F.exp(s - own))
 
 
+def _rated(rows: DataFrame, aspect: str, model: PipelineModel, read: PipelineModel) -> DataFrame:
+    """``rows`` with the outputs of ``model``. Their ``tokens`` come from the first two stages of
+    ``read``; a model with other words is run whole."""
+    if model.stages[1].getStopWords() != read.stages[1].getStopWords() or model.stages[0].getPattern() != read.stages[0].getPattern():
+        return model.transform(rows)
+    return PipelineModel(model.stages[2:]).transform(rows.withColumn(model.stages[1].getOutputCol(), F.col("tokens")))
+
+
+def _read(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """``rows`` with the words that ``model`` counts, as ``tokens``."""
+    return PipelineModel(model.stages[:2]).transform(rows).select(*rows.columns, F.col(model.stages[1].getOutputCol()).alias("tokens"))
+
+
 def telling_sentences(reviews: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
     """(review_id, aspect, rating, sentence, position, drop) of each review with a sentence.
 
@@ -32,19 +45,20 @@ def telling_sentences(reviews: DataFrame, models: dict[str, PipelineModel]) -> D
     without a sentence is thus the text's score less what the sentence adds, so each text is
     scored once whole and once in sentences, however many it has.
     """
+    read = next(iter(models.values()))
     blank = reviews.sparkSession.createDataFrame([("",)], "text string")
-    whole = reviews.select("review_id", "text")
+    whole = _read(reviews.select("review_id", "text"), read)
     for aspect, model in models.items():
-        scored = aspect_outputs(model.transform(whole), aspect)
+        scored = aspect_outputs(_rated(whole, aspect, model, read), aspect)
         own = F.struct(F.col(f"{aspect}_rating").cast("int").alias("rating"), vector_to_array(f"{aspect}_raw").alias("scores"))
         whole = scored.select(*whole.columns, own.alias(f"whole_{aspect}"))
     kept = ["review_id", *[f"whole_{aspect}" for aspect in models]]
     parts = (whole.select(*kept, F.posexplode(sentences(F.col("text"))).alias("position", "text"))
-             .withColumn("position", F.col("position") + 1))
+             .withColumn("position", F.col("position") + 1)).transform(_read, read)
     entries = []
     for aspect, model in models.items():
         bias = model.transform(blank).select(vector_to_array(f"{aspect}_raw")).first()[0]
-        parts = model.transform(parts).withColumn(f"part_{aspect}", vector_to_array(f"{aspect}_raw")).select(
+        parts = _rated(parts, aspect, model, read).withColumn(f"part_{aspect}", vector_to_array(f"{aspect}_raw")).select(
             *parts.columns, f"part_{aspect}")
         full = F.col(f"whole_{aspect}")
         added = F.zip_with(f"part_{aspect}", F.array(*map(F.lit, bias)), lambda s, b: s - b)

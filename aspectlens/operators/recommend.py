@@ -50,6 +50,15 @@ def business_similarity(likes: DataFrame, block: int = BLOCK) -> DataFrame:
     return rated.select(both_ways.alias("pair"), "similarity").select("pair.*", "similarity")
 
 
+def _numbers(rows: DataFrame, name: str) -> DataFrame:
+    """(name, name_number): the distinct ids of a column with numbers in their order.
+
+    Pairs of numbers take a third of the room of pairs of ids when they are shuffled.
+    """
+    return (rows.select(name).distinct().orderBy(name)
+            .withColumn(f"{name}_number", F.monotonically_increasing_id()).transform(checkpointed))
+
+
 def recommend(reviews: DataFrame, k: int = 10, block: int = BLOCK) -> DataFrame:
     """(user_id, rank, business_id, score): up to ``k`` businesses new to each reviewer.
 
@@ -57,12 +66,18 @@ def recommend(reviews: DataFrame, k: int = 10, block: int = BLOCK) -> DataFrame:
     after rounding to nine decimals; ties go to the smaller id. ``reviews`` must not repeat rows.
     Reviews without a reviewer count nowhere; those without stars only make a business known.
     """
-    tastes = reviewer_tastes(reviews).transform(checkpointed)
+    named = reviewer_tastes(reviews).transform(checkpointed)
+    users, businesses = _numbers(named, "user_id"), _numbers(named, "business_id")
+    tastes = (named.join(users, "user_id").join(businesses, "business_id")
+              .select(F.col("user_id_number").alias("user_id"), F.col("business_id_number").alias("business_id"), "likes")
+              .transform(checkpointed))
     likes = tastes.where("likes").select("user_id", "business_id")
     similar = business_similarity(likes, block).transform(checkpointed)
     scored = (likes.join(similar, "business_id").groupBy("user_id", F.col("other_id").alias("business_id"))
               .agg(F.sum("similarity").alias("score"))
               .join(tastes.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti"))
     best = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), "business_id")
-    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    top = (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+           .withColumnsRenamed({"user_id": "user_id_number", "business_id": "business_id_number"}))
+    return (top.join(users, "user_id_number").join(businesses, "business_id_number")
             .select("user_id", "rank", "business_id", "score"))

@@ -40,7 +40,7 @@ def competitor_report(spark: SparkSession, data_dir: str, degrees: float = 0.05)
 
 def shared_category_competitors(spark: SparkSession, data_dir: str, degrees: float = 0.05) -> DataFrame:
     """Per scorecard business: nearby, differently named businesses sharing any specific category."""
-    return geo.overlap_pairs(business_scorecard(spark, data_dir), degrees)
+    return geo.overlap_pairs(business_scorecard(spark, data_dir).transform(checkpointed), degrees)
 
 
 def competitor_sentiment_gap(spark: SparkSession, data_dir: str, degrees: float = 0.05) -> DataFrame:

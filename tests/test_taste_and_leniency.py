@@ -56,6 +56,11 @@ def test_recommendations_equal_brute_force(spark, block):
     assert recommend(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_recommendations_shuffle_numbers_not_ids(spark):
+    plan = recommend(spark.createDataFrame(_reviews(5, 200, 20, 20), SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "user_id_number" in plan and "business_id_number" in plan
+
+
 def test_adjusted_stars_equal_dense_solution(spark):
     rows = _reviews(8, 3_000, 150, 80) + [(f"h{i}", f"u{i % 150}", "hot", float(1 + i % 5)) for i in range(1_500)]
     rows += [(f"g{i}", "generous", f"b{i % 80}", 5.0) for i in range(300)] + [("o", "only", "alone", 1.0)]
