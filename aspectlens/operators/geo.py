@@ -102,26 +102,27 @@ def overlap_pairs(businesses: DataFrame, degrees: float = 0.05, generic=GENERIC_
 
     A competitor has another name, lies within ``degrees`` in both latitude and longitude and
     shares at least one specific category, wherever it stands in either list. Found through an
-    index of cell and category, in which a common category is split over several keys.
+    index of cell and category, in which a common category is split over several keys. A pair meets
+    once for each category it shares and is kept at the smallest one, so pairs are never grouped.
     """
-    cats = F.explode(F.array_distinct(specific_category_list(F.col("categories"), generic)))
+    cats = F.array_distinct(specific_category_list(F.col("categories"), generic))
     cx, cy = _cells(F.col("latitude"), F.col("longitude"), degrees * CELL_SLACK)
     pts = located(businesses).select("business_id", "name", "latitude", "longitude", cx.alias("cx"), cy.alias("cy"),
-                                     cats.alias("category"))
+                                     cats.alias("cats")).withColumn("category", F.explode("cats"))
     part = F.pmod(F.xxhash64("business_id"), F.lit(CATEGORY_PARTS)).alias("part")
     index = pts.select(F.col("business_id").alias("competitor_id"), F.col("name").alias("competitor_name"),
-                       "latitude", "longitude", "cx", "cy", "category", part)
+                       "latitude", "longitude", "cx", "cy", "category", "cats", part)
     to = F.explode(_neighbour_offsets()).alias("to")
     targets = (pts.select(F.col("business_id").alias("target_id"), F.col("name").alias("own_name"),
-                          F.col("latitude").alias("own_lat"), F.col("longitude").alias("own_lon"), "cx", "cy", "category", to)
+                          F.col("latitude").alias("own_lat"), F.col("longitude").alias("own_lon"), F.col("cats").alias("own_cats"), "cx", "cy", "category", to)
                .withColumns({"cx": F.col("cx") + F.col("to.dx"), "cy": F.col("cy") + F.col("to.dy")}).drop("to")
                .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CATEGORY_PARTS - 1).cast("long")))))
+    shared = F.array_intersect("own_cats", "cats")
     return (targets.join(index, ["cx", "cy", "category", "part"])
             .where((F.col("competitor_id") != F.col("target_id")) & (F.col("competitor_name") != F.col("own_name"))
                    & (F.abs(F.col("latitude") - F.col("own_lat")) <= degrees)
-                   & (F.abs(F.col("longitude") - F.col("own_lon")) <= degrees))
-            .groupBy("target_id", "competitor_id", "competitor_name", "latitude", "longitude")
-            .agg(F.count(F.lit(1)).cast("int").alias("n_shared")))
+                   & (F.abs(F.col("longitude") - F.col("own_lon")) <= degrees) & (F.array_min(shared) == F.col("category")))
+            .select("target_id", "competitor_id", "competitor_name", "latitude", "longitude", F.size(shared).alias("n_shared")))
 
 
 def competitor_geojson(pairs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from aspectlens.operators import models
 from aspectlens.operators.confidence import chance_right
 from aspectlens.operators.coordination import coordinated_groups
 from aspectlens.operators.evidence import sentences, telling_sentences
+from aspectlens.operators.geo import overlap_pairs
 from aspectlens.plans import insights
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 
@@ -124,3 +125,12 @@ def test_star_history_ends_at_the_current_reviews(spark):
         "business_id", "x.*").where("n_reviews > 0")
     now = jobs.edited_review_table(spark, folder).groupBy("business_id").agg(F.count(F.lit(1)), F.avg("stars"))
     assert_same_rows(rows_of_spark(latest), rows_of_spark(now))
+
+
+def test_competitors_of_several_shared_categories_need_no_grouping(spark):
+    rows = [("a", "A", 43.0, -79.0, "Restaurants, Pizza, Bars, Pizza"), ("b", "B", 43.01, -79.0, "Bars, Food, Pizza, Sushi Bars"),
+            ("c", "C", 43.02, -79.0, "Sushi Bars"), ("d", "A", 43.0, -79.0, "Pizza"), ("e", "E", 44.0, -79.0, "Pizza"), ("f", "F", 43.0, -79.0, None)]
+    pairs = overlap_pairs(spark.createDataFrame(rows, "business_id string, name string, latitude double, longitude double, categories string"))
+    got = sorted((r["target_id"], r["competitor_id"], r["competitor_name"], r["n_shared"]) for r in pairs.collect())
+    assert got == [("a", "b", "B", 2), ("b", "a", "A", 2), ("b", "c", "C", 1), ("b", "d", "A", 1), ("c", "b", "B", 1), ("d", "b", "B", 1)]
+    assert "Aggregate" not in pairs._jdf.queryExecution().optimizedPlan().toString()
