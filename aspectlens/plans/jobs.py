@@ -87,10 +87,18 @@ def predictions_with_text(t: Tables) -> DataFrame:
     return rows.withColumn("text", F.coalesce("text", F.lit("")))
 
 
+def staged_predictions(t: Tables, out_dir: str) -> DataFrame:
+    """``predictions_with_text`` stored by aspect, so that the words are read once and not for every aspect's files."""
+    rows = predictions_with_text(t)
+    rows.write.partitionBy("aspect").parquet(f"{out_dir}/predictions.parquet")
+    return t.spark.read.schema(rows.schema).parquet(f"{out_dir}/predictions.parquet")
+
+
 def prediction_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imported predictions written as the CSV files that other tools exchange, with
     the words the classifier read, and imported again from those files."""
-    paths = write_prediction_files(predictions_with_text(Tables(spark, data_dir)), scratch_path(spark, "prediction_files"))
+    out = scratch_path(spark, "prediction_files")
+    paths = write_prediction_files(staged_predictions(Tables(spark, data_dir), out), f"{out}/files")
     return score_ops.parse_aspect_scores(read_prediction_files(spark, paths), extra=("text",))
 
 
@@ -108,7 +116,7 @@ def keyless_detail_job(spark: SparkSession, business: DataFrame, paths: dict[str
 def keyless_review_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table when the prediction files name no reviews: aspects are matched by business and text."""
     t, out = Tables(spark, data_dir), scratch_path(spark, "keyless_detail")
-    paths = write_prediction_files(predictions_with_text(t), f"{out}/files", schema=schemas.KEYLESS_PREDICTION_FILE)
+    paths = write_prediction_files(staged_predictions(t, out), f"{out}/files", schema=schemas.KEYLESS_PREDICTION_FILE)
     return keyless_detail_job(spark, t.business, paths, out)
 
 

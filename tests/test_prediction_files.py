@@ -76,3 +76,13 @@ def test_stars_teach_every_language(spark):
     assert rows["review_id"].is_unique and set(rows["language"]) == {"en", "fr", "es", "de"}
     quality = {r["language"]: r for r in spark.read.parquet(f"{out}/accuracy").collect()}
     assert quality["en"]["accuracy"] > quality["en"]["majority_rate"] + 0.03
+
+
+def test_words_are_read_once_for_all_aspects(spark, monkeypatch):
+    written, write = [], jobs.write_prediction_files
+    monkeypatch.setattr(jobs, "write_prediction_files", lambda rows, *args, **more: written.append(rows) or write(rows, *args, **more))
+    jobs.prediction_file_exchange(spark, data_dir("sf0.001"))
+    jobs.keyless_review_detail(spark, data_dir("sf0.001"))
+    for rows in written:
+        assert "regexp_extract_all" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert len(written) == 2
