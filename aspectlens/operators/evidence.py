@@ -52,21 +52,22 @@ def telling_sentences(reviews: DataFrame, models: dict[str, PipelineModel]) -> D
         scored = aspect_outputs(_rated(whole, aspect, model, read), aspect)
         own = F.struct(F.col(f"{aspect}_rating").cast("int").alias("rating"), vector_to_array(f"{aspect}_raw").alias("scores"))
         whole = scored.select(*whole.columns, own.alias(f"whole_{aspect}"))
-    kept = ["review_id", *[f"whole_{aspect}" for aspect in models]]
+    before = {f"before_{aspect}": _percent(F.col(f"whole_{aspect}")["scores"], F.col(f"whole_{aspect}")["rating"]) for aspect in models}
+    whole = whole.withColumns(before)
+    kept = ["review_id", *[f"whole_{aspect}" for aspect in models], *before]
     parts = (whole.select(*kept, F.posexplode(sentences(F.col("text"))).alias("position", "text"))
              .withColumn("position", F.col("position") + 1)).transform(_read, read)
-    entries = []
+    least, entries = [], []
     for aspect, model in models.items():
         bias = model.transform(blank).select(vector_to_array(f"{aspect}_raw")).first()[0]
         parts = _rated(parts, aspect, model, read).withColumn(f"part_{aspect}", vector_to_array(f"{aspect}_raw")).select(
             *parts.columns, f"part_{aspect}")
         full = F.col(f"whole_{aspect}")
         added = F.zip_with(f"part_{aspect}", F.array(*map(F.lit, bias)), lambda s, b: s - b)
-        rest = F.zip_with(full["scores"], added, lambda s, p: s - p)
-        entries.append(F.struct(F.lit(aspect).alias("aspect"), full["rating"].alias("rating"),
-                                _percent(full["scores"], full["rating"]).alias("before"),
-                                _percent(rest, full["rating"]).alias("after")))
-    least = F.min(F.struct("after", "position", "text", "before", "rating")).alias("least")
-    return (parts.select("review_id", "position", "text", F.inline(F.array(*entries))).groupBy("review_id", "aspect").agg(least)
-            .select("review_id", "aspect", "least.rating", F.col("least.text").alias("sentence"), "least.position",
-                    (F.col("least.before") - F.col("least.after")).alias("drop")))
+        parts = parts.withColumn(f"rest_{aspect}", F.zip_with(full["scores"], added, lambda s, p: s - p))
+        after = _percent(F.col(f"rest_{aspect}"), full["rating"]).alias("after")
+        least.append(F.min(F.struct(after, "position", "text", F.col(f"before_{aspect}").alias("before"), full["rating"].alias("rating"))).alias(aspect))
+        found = F.col(aspect)
+        entries.append(F.struct(F.lit(aspect).alias("aspect"), found["rating"].alias("rating"), found["text"].alias("sentence"),
+                                found["position"].alias("position"), (found["before"] - found["after"]).alias("drop")))
+    return parts.groupBy("review_id").agg(*least).select("review_id", F.inline(F.array(*entries)))

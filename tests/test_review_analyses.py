@@ -16,6 +16,7 @@ from aspectlens.operators.coordination import coordinated_groups
 from aspectlens.operators.evidence import sentences, telling_sentences
 from aspectlens.operators.geo import overlap_pairs
 from aspectlens.plans import insights
+from aspectlens.plans import models as model_plans
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 
 
@@ -127,6 +128,15 @@ def test_star_history_ends_at_the_current_reviews(spark):
     assert_same_rows(rows_of_spark(latest), rows_of_spark(now))
 
 
+def test_evidence_detects_each_language_once(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(model_plans, "train_models", lambda spark, *_: spark.range(1))
+    monkeypatch.setattr(model_plans.models, "load_models", lambda _: {})
+    monkeypatch.setattr(model_plans.evidence, "telling_sentences", lambda reviews, _: read.append(reviews))
+    model_plans.rating_evidence(spark, data_dir("sf0.001"))
+    assert "array_intersect" not in read[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_competitors_of_several_shared_categories_need_no_grouping(spark):
     rows = [("a", "A", 43.0, -79.0, "Restaurants, Pizza, Bars, Pizza"), ("b", "B", 43.01, -79.0, "Bars, Food, Pizza, Sushi Bars"),
             ("c", "C", 43.02, -79.0, "Sushi Bars"), ("d", "A", 43.0, -79.0, "Pizza"), ("e", "E", 44.0, -79.0, "Pizza"), ("f", "F", 43.0, -79.0, None)]
