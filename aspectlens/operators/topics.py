@@ -109,11 +109,11 @@ def _next_prior(prior: np.ndarray, mean_logs: np.ndarray) -> np.ndarray:
 def fit_topics(texts: DataFrame, n_terms: int, k: int, passes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """(topics, prior): the Dirichlet weight of every term in each of ``k`` topics, and of the topics in a text.
 
-    The first topics differ widely, as mixtures of topics that are nearly alike take very long to settle.
+    The first topics differ by about a third: nearer ones settle slower, and wider ones end as worse topics.
     ``texts`` has ``tf``, the sparse vector of a text's term counts. Every pass reads all texts.
     """
     context = texts.sparkSession.sparkContext
-    topics, prior = np.random.default_rng(seed).exponential(size=(k, n_terms)), np.full(k, 1 / k)
+    topics, prior = np.random.default_rng(seed).gamma(10, 0.1, (k, n_terms)), np.full(k, 1 / k)
     names = [f"t{i}" for i in range(k)]
     for _ in range(passes):
         shared = context.broadcast(term_weights(topics))
