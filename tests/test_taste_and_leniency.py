@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from aspectlens.operators.leniency import adjusted_stars
-from aspectlens.operators.recommend import recommend
+from aspectlens.operators.recommend import recommend, score_factors
 
 SCHEMA = "review_id string, user_id string, business_id string, stars double"
 
@@ -56,6 +56,20 @@ def test_recommendations_equal_brute_force(spark, block):
     assert recommend(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+@pytest.mark.parametrize("tile_most", [300, 2_000_000])
+@pytest.mark.parametrize(("users", "businesses"), [(600, 25), (25, 600)])
+def test_recommendations_of_many_reviewers_or_businesses(spark, users, businesses, tile_most):
+    rows = _reviews(6, 1_200, users, businesses)
+    got = recommend(spark.createDataFrame(rows, SCHEMA), k=4, tile_most=tile_most).collect()
+    assert {(r["user_id"], r["rank"]): (r["business_id"], r["score"]) for r in got} == _recommended(rows, k=4)
+
+
+def test_reviewers_of_everything_make_no_pairs_of_all_businesses(spark):
+    likes = spark.createDataFrame([(u, b) for u in range(6) for b in range(u, 400)], "user_id long, business_id long")
+    left, _, right, _ = score_factors(likes)
+    assert (left.count(), right.count()) == (6 * 5, likes.count())
+
+
 def test_recommendations_shuffle_numbers_not_ids(spark):
     plan = recommend(spark.createDataFrame(_reviews(5, 200, 20, 20), SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
     assert "user_id_number" in plan and "business_id_number" in plan
