english_reviews: split each text into words once

Symptom: keeping the English reviews took 2,798 JVM CPU seconds a GB, nearly all in the filter on the language.
Evidence: Spark copies the expression behind a column into a filter on that column. The language named the text's words eight times, so the filter split every text eight times and looked up the stop words as often.
Fix: the stop words of all languages are now counted in one pass over the words of a text, in one expression that names the text once. All queries that detect languages share it. Counts and languages are the same, also for empty and missing texts and for ties.
Effect: at 1 GB of input CPU 1145 -> 269 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 113 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5844 -> 1177 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 78 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1061 -> 291 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 80 -> 19 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -14,22 +14,29 @@ def with_language(reviews: DataFrame, word_list: DataFrame, languages=LANGUAGES)
 
     The language with the most distinct stop words wins, ties in the order of
     ``languages``; 'und' when none is found (including NULL or empty text).
-    Every list is a literal array, so detection is a per-row expression.
+    Every list is a literal, so detection is a per-row expression. Spark copies that
+    expression into filters on ``language``, so it names the text only once: each
+    text is split into words once, however its language is used.
     """
-    distinct_tokens = F.array_distinct(letter_words(F.col("text")))
-    counts = {}
-    for lang in languages:
-        words = stop_words(word_list, lang)
-        counts[lang] = (F.size(F.array_intersect(distinct_tokens, F.array(*[F.lit(w) for w in words])))
-                        if words else F.lit(0))
-    out = reviews.withColumn("_toks", distinct_tokens)
-    out = out.select("*", *[counts[l].cast("int").alias(f"n_{l}") for l in languages])
-    # Highest count first, then the earliest language in the tie order.
-    ranked = F.array(*[F.struct((-F.col(f"n_{l}")).alias("c"), F.lit(i).alias("o"), F.lit(l).alias("lang"))
-                       for i, l in enumerate(languages)])
-    best = F.array_min(ranked)
-    language = F.when(best["c"] < 0, best["lang"]).otherwise(F.lit("und"))
-    return out.withColumn("language", language).drop("_toks")
+    stops = {lang: stop_words(word_list, lang) for lang in languages}
+    known = sorted(set().union(*stops.values()))
+    stops_in_text = F.array_distinct(F.filter(letter_words(F.col("text")), lambda word: word.isin(known)))
+
+    def add_word(counts, word):
+        return F.struct(*[(counts[f"n_{lang}"] + word.isin(stops[lang]).cast("int")).alias(f"n_{lang}") for lang in languages])
+
+    def with_best(counts):
+        # Highest count first, then the earliest language in the tie order; 'und' is ahead of languages without a word.
+        ranked = [F.struct(F.lit(0).alias("c"), F.lit(-1).alias("o"), F.lit("und").alias("lang"))]
+        ranked += [F.struct((-counts[f"n_{lang}"]).alias("c"), F.lit(i).alias("o"), F.lit(lang).alias("lang"))
+                   for i, lang in enumerate(languages)]
+        return F.struct(*[counts[f"n_{lang}"].alias(f"n_{lang}") for lang in languages],
+                        F.array_min(F.array(*ranked))["lang"].alias("language"))
+
+    none = F.struct(*[F.lit(0).alias(f"n_{lang}") for lang in languages])
+    out = reviews.withColumn("_found", F.aggregate(stops_in_text, none, add_word, with_best))
+    out = out.select("*", *[F.col("_found")[f"n_{lang}"].alias(f"n_{lang}") for lang in languages])
+    return out.withColumn("language", F.col("_found")["language"]).drop("_found")
 
 
 def expected_scored(language_col: str = "language", text_col: str = "text"):

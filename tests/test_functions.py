@@ -9,6 +9,7 @@ from aspectlens.functions.numbers import argmax_class, mean_hundredths, parse_pr
 from aspectlens.functions.text import ascii_words, city_key, clean_text
 from aspectlens.operators.cohort import select_cohort
 from aspectlens.operators.geo import lookup_by_name, specific_category_list
+from aspectlens.operators.language import with_language
 
 
 def _one(spark, expr, value, ddl):
@@ -100,3 +101,26 @@ def test_spread_only_repartitions_narrow_inputs(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
     assert spread(wide) is wide
     assert sorted(r[0] for r in spread(narrow).collect()) == list(range(100))
+
+
+WORDS = [("the", "en"), ("was", "en"), ("the", "en"), ("la", "fr"), ("était", "fr"), ("la", "es"), (None, "es")]
+
+
+def _detected(spark, texts, words=WORDS):
+    word_list = spark.createDataFrame([(word, "stop", lang, None) for word, lang in words], "word string, kind string, lang string, weight double")
+    return with_language(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), word_list)
+
+
+def test_language_of_odd_texts(spark):
+    texts = ["The soup was THE best", "la la soupe", "Était-ce la soupe, the soup", "the la", "soup", "", None, "12 !"]
+    got = _detected(spark, texts)
+    assert got.columns == ["id", "text", "n_en", "n_fr", "n_es", "n_de", "language"]
+    assert [tuple(r)[2:] for r in got.orderBy("id").collect()] == [
+        (2, 0, 0, 0, "en"), (0, 1, 1, 0, "fr"), (1, 2, 1, 0, "fr"), (1, 1, 1, 0, "en"), *[(0, 0, 0, 0, "und")] * 4]
+    assert {r["language"] for r in _detected(spark, texts, []).collect()} == {"und"}
+
+
+def test_filter_on_language_splits_each_text_once(spark):
+    english = _detected(spark, ["the soup", "la soupe"]).where(F.col("language") == "en").select("id")
+    assert english._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert [r["id"] for r in english.collect()] == [0]

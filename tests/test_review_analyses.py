@@ -134,7 +134,7 @@ def test_evidence_detects_each_language_once(spark, monkeypatch):
     monkeypatch.setattr(model_plans.models, "load_models", lambda _: {})
     monkeypatch.setattr(model_plans.evidence, "telling_sentences", lambda reviews, _: read.append(reviews))
     model_plans.rating_evidence(spark, data_dir("sf0.001"))
-    assert "array_intersect" not in read[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in read[0]._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_competitors_of_several_shared_categories_need_no_grouping(spark):
