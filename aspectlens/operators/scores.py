@@ -219,10 +219,12 @@ def keyless_review_detail(cohort: DataFrame, parsed_scores: DataFrame, aspects=A
     """
     key = ["business_id", "digest", "occurrence"]
     rows = cohort_rows(parsed_scores.where(F.col("text") != ""), cohort).withColumn("digest", F.sha2("text", 256))
+    # Matched rows have one text, so only those of the last aspect carry it through the shuffles.
+    rows = rows.withColumn("text", F.when(F.col("aspect") == aspects[-1], F.col("text")))
     in_order = Window.partitionBy("aspect", "business_id", "digest").orderBy("shard", "row_index")
     fields = F.struct("rating", "prob_pos", "prob_neu", "prob_neg", "scored")
     picked = (rows.withColumn("occurrence", F.row_number().over(in_order)).groupBy(*key)
-              .agg(F.any_value("text").alias("text"),
+              .agg(F.max("text").alias("text"),
                    *[F.max(F.when(F.col("aspect") == aspect, fields)).alias(aspect) for aspect in aspects]))
     for aspect in aspects:
         picked = picked.where(F.col(aspect).isNotNull())

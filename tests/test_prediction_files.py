@@ -69,6 +69,16 @@ def test_repeated_texts_give_one_row_per_copy(spark):
         ("good food", 1, 3, 1, 1), ("good food", 2, 1, 2, 2), ("good food", 3, 2, 3, 3)]
 
 
+def test_only_one_aspect_carries_the_text(spark):
+    scores = spark.createDataFrame([(aspect, "s", "1", "b", "good food", 1, 90.0, 5.0, 5.0, True) for aspect in ("food", "price", "service")],
+                                   "aspect string, shard string, row_index string, business_id string, text string, "
+                                   "rating int, prob_pos double, prob_neu double, prob_neg double, scored boolean")
+    cohort = spark.createDataFrame([("b", 1.0, 2.0, "Name")], "business_id string, longitude double, latitude double, name string")
+    detail = keyless_review_detail(cohort, scores)
+    assert [r["text"] for r in detail.collect()] == ["good food"]
+    assert "= service) THEN text" in detail._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stars_teach_every_language(spark):
     out = scratch_path(spark, "stars")
     rows = models.learn_from_stars(spark, data_dir("sf0.1"), out).toPandas()
