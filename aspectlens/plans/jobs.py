@@ -70,8 +70,10 @@ def read_prediction_files(spark: SparkSession, paths: dict[str, str],
     frames = None
     for aspect, path in paths.items():
         df, source = read_csv(spark, path, schema, header=True), F.col("_metadata.file_name")
-        if "shard" in df.columns:  # a folder name, whose type Spark would guess
-            df, source = read_csv(spark, path, T.StructType([*schema, T.StructField("shard", T.StringType())]), header=True), F.col("shard")
+        if "shard" in df.columns:
+            source = F.col("shard")
+            if not isinstance(df.schema["shard"].dataType, T.StringType):  # Spark took all names for numbers or dates
+                df = read_csv(spark, path, T.StructType([*schema, T.StructField("shard", T.StringType())]), header=True)
         df = df.withColumn("shard", source).withColumn("aspect", F.lit(aspect))
         frames = df if frames is None else frames.unionByName(df)
     return frames

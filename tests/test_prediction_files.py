@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aspectlens.operators.scores import keyless_review_detail
@@ -16,7 +18,7 @@ def _predictions(spark, n, shard):
     return spark.range(n, numPartitions=16).select(
         F.col("id").cast("string").alias("row_index"), F.lit("b").alias("business_id"), F.sha2(F.col("id").cast("string"), 512).alias("text"),
         F.lit(1).alias("rating"), *[F.lit("1").alias(f"prob_{x}") for x in ("pos", "neu", "neg")],
-        F.lit("r").alias("review_id"), F.lit("food").alias("aspect"), F.lit(shard).alias("shard"))
+        F.lit("r").alias("review_id"), F.lit("food").alias("aspect"), F.lit(shard).cast("string").alias("shard"))
 
 
 def test_large_shard_becomes_several_files(spark):
@@ -35,6 +37,16 @@ def test_shard_names_stay_text(spark):
     assert Counter(r["shard"] for r in back.collect()) == {"007": 3, "0010": 2}
 
 
+def test_shard_folders_are_listed_once(spark, monkeypatch):
+    names = ["007", "10", "a b:1%2F/é=.json", None]
+    rows = reduce(DataFrame.unionByName, [_predictions(spark, n, name) for n, name in enumerate(names, 1)])
+    paths = jobs.write_prediction_files(rows, scratch_path(spark, "files"), ["food"])
+    listed, read = [], jobs.read_csv
+    monkeypatch.setattr(jobs, "read_csv", lambda spark, path, *args, **more: listed.append(path) or read(spark, path, *args, **more))
+    assert Counter(r["shard"] for r in jobs.read_prediction_files(spark, paths).collect()) == {name: n for n, name in enumerate(names, 1)}
+    assert listed == [paths["food"]]
+
+
 def test_keyless_detail_pairs_copies_one_to_one(spark):
     got = jobs.keyless_review_detail(spark, data_dir("sf0.01")).collect()
     rows = jobs.prediction_file_exchange(spark, data_dir("sf0.01")).where("text != ''").collect()
